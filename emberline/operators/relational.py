@@ -55,11 +55,13 @@ def sort_spread(df: DataFrame, order: Sequence[Column], spread: Sequence[Column]
     return df.orderBy(*order, *spread)
 
 
-def distinct_rows(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """Rows of ``df`` with repeats removed.
-
-    With ``key`` -- columns known to identify a row, so that rows equal in
-    the key are copies -- only the key is hashed and compared; otherwise
-    whole rows are.
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Rows of ``df`` with repeats removed, NULLs comparing equal.
+
+    Planned as a hash aggregation keyed by every column, so it runs as a
+    map-side partial distinct plus one shuffle. When rows are known to be
+    copies whenever they agree on a key, select the needed columns plus
+    that key first: the result is the same as de-duplicating whole rows and
+    the shuffle carries only the projection.
     """
-    return df.dropDuplicates(list(key)) if key else df.dropDuplicates()
+    return df.distinct()

@@ -80,7 +80,7 @@ def call_type_group_classifier(calls: DataFrame, holdout_year: int = 2017,
              .select("RowID", "CallTypeGroup", "OriginalPriority", "UnitType",
                      _type_key().alias("type_key"),
                      F.year(parse_datetime("ReceivedDtTm")).alias("year"))
-             .dropDuplicates(["RowID"]))
+             .distinct())
     train = feats.filter(F.coalesce(F.col("year") != holdout_year, F.lit(False)))
     tables, fallback = fit_group_model(train, min_support=min_support)
     scored = apply_group_model(feats.drop("CallTypeGroup"), tables, fallback)

@@ -4,8 +4,9 @@ Input: the 34-column call records (``emberline.sources.FIRE_CALLS_SCHEMA``),
 one row per unit dispatched to a call, date fields still strings. Group keys
 are compared exactly as written and NULL is a group of its own. Repeated
 rows count as they are unless an analysis says "distinct rows": then rows
-equal in ``RowID`` -- which identifies a dispatch -- are copies, so only that
-key is shuffled and compared.
+equal in ``RowID`` -- which identifies a dispatch -- are copies, so the
+analysis projects the columns it needs plus ``RowID`` and de-duplicates that
+narrow projection instead of whole rows.
 
 Each analysis parses only the date columns it uses; Catalyst drops the
 rest, and the Parquet scan reads only the referenced columns.
@@ -20,9 +21,6 @@ from emberline.functions.timeparse import DATE_COLUMNS, DATETIME_COLUMNS, parse_
 from emberline.operators.relational import count_rows, distinct_count, distinct_rows, group_count, top_k
 from emberline.operators.sketches import approx_distinct, approx_quantiles
 
-ROW_KEY = ["RowID"]
-
-
 def calls_preview(calls: DataFrame, n: int = 5) -> DataFrame:
     """Any ``n`` records, unchanged: reads only as many rows as it needs."""
     return calls.limit(n)
@@ -128,7 +126,7 @@ def _interval_stats(calls: DataFrame, group: str, start_col: str, end_col: str)
     start, end = parse_datetime(start_col), parse_datetime(end_col)
     valid = (calls.select(group, "RowID", seconds_between(start, end).alias("seconds"))
              .filter(F.col("seconds") >= 0))
-    return (distinct_rows(valid, ROW_KEY)
+    return (distinct_rows(valid)
             .groupBy(group)
             .agg(F.count(F.lit(1)).alias("n"), F.avg("seconds").alias("avg_seconds"),
                  F.min("seconds").alias("min_seconds"), F.max("seconds").alias("max_seconds")))
@@ -152,7 +150,7 @@ def response_time_percentiles(calls: DataFrame, accuracy: int = 10000) -> DataFr
     seconds = seconds_between(parse_datetime("ReceivedDtTm"), parse_datetime("OnSceneDtTm"))
     valid = calls.select("CallType", "RowID", seconds.alias("seconds")).filter(F.col("seconds") >= 0)
     q = approx_quantiles("seconds", [0.5, 0.9], accuracy)
-    return (distinct_rows(valid, ROW_KEY).groupBy("CallType").agg(q.alias("q"))
+    return (distinct_rows(valid).groupBy("CallType").agg(q.alias("q"))
             .select("CallType", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
 
 
@@ -166,7 +164,7 @@ def transport_times(calls: DataFrame) -> DataFrame:
                          seconds_between(on_scene, transport).alias("scene"),
                          seconds_between(transport, hospital).alias("hospital"))
             .filter(F.col("t").isNotNull()))
-    return (distinct_rows(rows, ROW_KEY).groupBy("UnitType")
+    return (distinct_rows(rows).groupBy("UnitType")
             .agg(F.count(F.lit(1)).alias("transports"),
                  F.avg("scene").alias("avg_scene_seconds"),
                  F.avg("hospital").alias("avg_hospital_seconds")))
