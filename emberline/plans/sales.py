@@ -74,13 +74,14 @@ def duplicate_transactions(records: DataFrame) -> DataFrame:
 
 # DuckDB statements over the ``purchase_json`` table, used as oracles. A line
 # that is not valid JSON, or not an object, is a record of NULLs.
-_DUCKDB_RECORDS = """
+DUCKDB_RECORDS = """
 WITH lines AS (
   SELECT value, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS j
   FROM purchase_json WHERE trim(value) <> ''
 ), records AS (
   SELECT TRY_CAST(j->>'$.transactionId' AS BIGINT) AS transactionId,
          TRY_CAST(j->>'$.customerId' AS BIGINT) AS customerId,
+         TRY_CAST(j->>'$.itemId' AS BIGINT) AS itemId,
          j->>'$.itemName' AS itemName,
          TRY_CAST(j->>'$.amountPaid' AS DOUBLE) AS amountPaid,
          TRY_CAST(j->>'$.amountPaid' AS DECIMAL(38,10)) AS amountExact
@@ -88,22 +89,22 @@ WITH lines AS (
 )
 """
 
-SALES_TOTAL_SQL = _DUCKDB_RECORDS + "SELECT sum(amountPaid) AS total_paid FROM records"
-SALES_TOTAL_CENTS_SQL = _DUCKDB_RECORDS + (
+SALES_TOTAL_SQL = DUCKDB_RECORDS + "SELECT sum(amountPaid) AS total_paid FROM records"
+SALES_TOTAL_CENTS_SQL = DUCKDB_RECORDS + (
     "SELECT CAST(sum(round(amountExact, 2)) AS DECIMAL(28,2)) AS total_paid FROM records")
-SALES_BY_ITEM_NAME_SQL = _DUCKDB_RECORDS + (
+SALES_BY_ITEM_NAME_SQL = DUCKDB_RECORDS + (
     "SELECT customerId, itemName FROM records "
     "ORDER BY itemName NULLS FIRST, customerId NULLS FIRST, transactionId NULLS FIRST")
-SALES_BY_CUSTOMER_SQL = _DUCKDB_RECORDS + (
+SALES_BY_CUSTOMER_SQL = DUCKDB_RECORDS + (
     "SELECT customerId, count(*) AS purchases, sum(amountPaid) AS total_paid FROM records GROUP BY customerId")
-SALES_BY_ITEM_TOTAL_SQL = _DUCKDB_RECORDS + (
+SALES_BY_ITEM_TOTAL_SQL = DUCKDB_RECORDS + (
     "SELECT itemName, count(*) AS purchases, sum(amountPaid) AS total_paid FROM records GROUP BY itemName")
-TOP_CUSTOMERS_SQL = _DUCKDB_RECORDS + """
+TOP_CUSTOMERS_SQL = DUCKDB_RECORDS + """
 SELECT customerId, sum(amountPaid) AS total_paid FROM records
 WHERE customerId IS NOT NULL GROUP BY customerId HAVING sum(amountPaid) IS NOT NULL
 ORDER BY total_paid DESC, customerId LIMIT 20
 """
-DUPLICATE_TRANSACTIONS_SQL = _DUCKDB_RECORDS + """
+DUPLICATE_TRANSACTIONS_SQL = DUCKDB_RECORDS + """
 SELECT transactionId, count(*) AS records, count(DISTINCT amountPaid) AS amounts FROM records
 WHERE transactionId IS NOT NULL GROUP BY transactionId HAVING count(*) > 1
 """

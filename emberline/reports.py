@@ -9,7 +9,12 @@ until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from emberline.functions.text import characters
+from emberline.functions.timeparse import parse_date, parse_datetime
+from emberline.operators import relational
+from emberline.operators.relational import count_rows
 from emberline.plans import auctions, call_models, calls, sales, words
 from emberline.sources.json import parse_purchase_lines
 from emberline.sources.tables import load_table
@@ -249,3 +254,151 @@ def call_type_group_classifier(spark: SparkSession, d: str) -> DataFrame:
 
 def call_volume_forecast(spark: SparkSession, d: str) -> DataFrame:
     return call_models.call_volume_forecast(_calls(spark, d))
+
+
+# Building blocks, each applied to a whole table. They are the single
+# operators the analyses above are composed of, runnable on their own.
+def project(spark: SparkSession, d: str) -> DataFrame:
+    """Keep named columns: customer and item of every sales record."""
+    return _records(spark, d).select("customerId", "itemName")
+
+
+def replace_columns(spark: SparkSession, d: str) -> DataFrame:
+    """Append derived columns and drop their inputs: the ten parsed dates."""
+    return calls.calls_with_timestamps(_calls(spark, d))
+
+
+def filter_sql(spark: SparkSession, d: str) -> DataFrame:
+    """Keep rows where a SQL predicate holds (NULL is dropped): price > 100."""
+    return _bids(spark, d).filter("price > 100")
+
+
+def filter_columns(spark: SparkSession, d: str) -> DataFrame:
+    """AND-ed column predicates on computed values: calls dated in 2016 on or
+    after day 359."""
+    ts = parse_date("CallDate")
+    return _calls(spark, d).filter((F.year(ts) == 2016) & (F.dayofyear(ts) >= 359))
+
+
+def filter_min_count(spark: SparkSession, d: str) -> DataFrame:
+    """Inclusive threshold on an aggregate (HAVING): words seen at least twice."""
+    return words.frequent_words(_corpus(spark, d), 2)
+
+
+def row_count(spark: SparkSession, d: str) -> DataFrame:
+    return count_rows(_calls(spark, d), "count")
+
+
+def distinct_values(spark: SparkSession, d: str) -> DataFrame:
+    return _calls(spark, d).select("CallType").distinct()
+
+
+def distinct_count(spark: SparkSession, d: str) -> DataFrame:
+    return relational.distinct_count(_bids(spark, d), ["auctionid"], "count")
+
+
+def group_count(spark: SparkSession, d: str) -> DataFrame:
+    return relational.group_count(_bids(spark, d), ["auctionid", "item"])
+
+
+def group_count_non_null(spark: SparkSession, d: str) -> DataFrame:
+    return _bids(spark, d).groupBy("auctionid", "item").agg(F.count("bid").alias("count"))
+
+
+def group_max(spark: SparkSession, d: str) -> DataFrame:
+    return _bids(spark, d).groupBy("auctionid", "item").agg(F.max("price").alias("max"))
+
+
+def global_sum(spark: SparkSession, d: str) -> DataFrame:
+    return _records(spark, d).agg(F.sum("amountPaid").alias("sum"))
+
+
+def group_size_stats(spark: SparkSession, d: str) -> DataFrame:
+    return relational.group_size_stats(_bids(spark, d), ["item", "auctionid"])
+
+
+def sum_by_key(spark: SparkSession, d: str) -> DataFrame:
+    """Pair each word with a weight of 1 and add the weights per word."""
+    weighted = words.words(_corpus(spark, d)).select("word", F.lit(1).alias("w"))
+    return weighted.groupBy("word").agg(F.sum("w").alias("count"))
+
+
+def sort_ascending(spark: SparkSession, d: str) -> DataFrame:
+    """Global ascending sort, NULLs first, byte order: records by item name."""
+    return relational.sort_spread(_records(spark, d), [F.asc_nulls_first("itemName")],
+                                  [F.asc_nulls_first("customerId"), F.asc_nulls_first("transactionId")])
+
+
+def top_k(spark: SparkSession, d: str) -> DataFrame:
+    return calls.calls_by_type(_calls(spark, d), 35)
+
+
+def preview(spark: SparkSession, d: str) -> DataFrame:
+    return _calls(spark, d).limit(20)
+
+
+def explode_chars(spark: SparkSession, d: str) -> DataFrame:
+    """One row per character (code point) of every corpus line."""
+    return _corpus(spark, d).select(F.explode(characters("line")).alias("ch"))
+
+
+def parse_date_column(spark: SparkSession, d: str) -> DataFrame:
+    return _calls(spark, d).select("CallDate", parse_date("CallDate").alias("CallDateTS"))
+
+
+def parse_datetime_12h(spark: SparkSession, d: str) -> DataFrame:
+    return _calls(spark, d).select("ReceivedDtTm", parse_datetime("ReceivedDtTm").alias("ReceivedDtTmTS"))
+
+
+def epoch_to_timestamp(spark: SparkSession, d: str) -> DataFrame:
+    """Epoch seconds of the received time back to a timestamp."""
+    epoch = F.unix_timestamp(parse_datetime("ReceivedDtTm"))
+    return _calls(spark, d).select(epoch.alias("epoch"), F.timestamp_seconds(epoch).alias("ts"))
+
+
+def extract_year(spark: SparkSession, d: str) -> DataFrame:
+    return _calls(spark, d).select(F.year(parse_date("CallDate")).alias("year"))
+
+
+def extract_day_of_year(spark: SparkSession, d: str) -> DataFrame:
+    return _calls(spark, d).select(F.dayofyear(parse_date("CallDate")).alias("day_of_year"))
+
+
+def register_view(spark: SparkSession, d: str) -> DataFrame:
+    """Name the bids for SQL; the view stores no data. Returns the view."""
+    _bids(spark, d).createOrReplaceTempView("auction")
+    return spark.table("auction")
+
+
+def sql_query(spark: SparkSession, d: str) -> DataFrame:
+    """Query a registered view with SQL: non-NULL bids per auction and item."""
+    _bids(spark, d).createOrReplaceTempView("auction")
+    return spark.sql("SELECT auctionid, item, count(bid) AS BidCount FROM auction GROUP BY auctionid, item")
+
+
+# DuckDB statements for the building blocks above.
+PROJECT_SQL = sales.DUCKDB_RECORDS + "SELECT customerId, itemName FROM records"
+SORT_ASCENDING_SQL = sales.DUCKDB_RECORDS + (
+    "SELECT transactionId, customerId, itemId, itemName, amountPaid FROM records "
+    "ORDER BY itemName NULLS FIRST, customerId NULLS FIRST, transactionId NULLS FIRST")
+FILTER_SQL_SQL = "SELECT * FROM auction_bids WHERE price > 100"
+FILTER_COLUMNS_SQL = (f"SELECT * FROM fire_calls WHERE year({calls._d('CallDate')}) = 2016 "
+                      f"AND dayofyear({calls._d('CallDate')}) >= 359")
+ROW_COUNT_SQL = "SELECT count(*) AS count FROM fire_calls"
+DISTINCT_VALUES_SQL = "SELECT DISTINCT CallType FROM fire_calls"
+DISTINCT_COUNT_SQL = "SELECT count(*) AS count FROM (SELECT DISTINCT auctionid FROM auction_bids)"
+GROUP_COUNT_SQL = "SELECT auctionid, item, count(*) AS count FROM auction_bids GROUP BY 1, 2"
+GROUP_COUNT_NON_NULL_SQL = "SELECT auctionid, item, count(bid) AS count FROM auction_bids GROUP BY 1, 2"
+GROUP_MAX_SQL = "SELECT auctionid, item, max(price) AS max FROM auction_bids GROUP BY 1, 2"
+GLOBAL_SUM_SQL = sales.SALES_TOTAL_SQL.replace("AS total_paid", "AS sum")
+GROUP_SIZE_STATS_SQL = auctions.BID_COUNT_STATS_SQL
+SUM_BY_KEY_SQL = words.WORD_COUNT_SQL
+EXPLODE_CHARS_SQL = r"""
+SELECT unnest(regexp_extract_all(regexp_replace(value, '\r$', ''), '(?s).')) AS ch FROM corpus_lines
+"""
+PARSE_DATE_COLUMN_SQL = f"SELECT CallDate, {calls._d('CallDate')} AS CallDateTS FROM fire_calls"
+PARSE_DATETIME_12H_SQL = f"SELECT ReceivedDtTm, {calls._dt('ReceivedDtTm')} AS ReceivedDtTmTS FROM fire_calls"
+EXTRACT_YEAR_SQL = f"SELECT CAST(year({calls._d('CallDate')}) AS INTEGER) AS year FROM fire_calls"
+EXTRACT_DAY_OF_YEAR_SQL = f"SELECT CAST(dayofyear({calls._d('CallDate')}) AS INTEGER) AS day_of_year FROM fire_calls"
+REGISTER_VIEW_SQL = "SELECT * FROM auction_bids"
+SQL_QUERY_SQL = "SELECT auctionid, item, count(bid) AS BidCount FROM auction_bids GROUP BY 1, 2"

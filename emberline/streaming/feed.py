@@ -65,6 +65,24 @@ def top_words_per_window(counts: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("batch_start", F.col("rank").cast("int").alias("rank"), "word", "count")
 
 
+def stream_words(lines: DataFrame) -> DataFrame:
+    """One row per word of every received line: ``seq, arrived_at, pos, word``
+    (stateless, so it runs on a stream or a table alike)."""
+    return (lines.select("seq", "arrived_at", F.posexplode(tokens("value")).alias("p", "word"))
+            .select("seq", "arrived_at", (F.col("p") + 1).cast("int").alias("pos"), "word"))
+
+
+def start_table_append(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
+                       partition_by: list[str] | None = None) -> StreamingQuery:
+    """Append a stream's rows to a Parquet table; the file sink's commit log
+    makes each micro-batch land exactly once."""
+    writer = stream.writeStream.format("parquet").outputMode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    return (writer.option("path", output).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": BATCH})).start())
+
+
 def _replace_partition(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite")
@@ -145,10 +163,7 @@ def start_lines_archive(stream: DataFrame, output: str, checkpoint: str,
     in its log, so rows are written exactly once across restarts; read the
     table with ``spark.read.parquet(output)`` to see committed rows only."""
     rows = stream.select("seq", "arrived_at", "value", F.to_date("arrived_at").alias("arrival_date"))
-    return (rows.writeStream.format("parquet").outputMode("append")
-            .partitionBy("arrival_date")
-            .option("path", output).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": BATCH})).start())
+    return start_table_append(rows, output, checkpoint, trigger, ["arrival_date"])
 
 
 # DuckDB statements over the ``feed_lines`` table, used as oracles.
@@ -177,6 +192,17 @@ SELECT batch_start, word, count FROM (
 WHERE rank <= 10
 """
 STREAM_CUMULATIVE_WORD_COUNT_SQL = _DUCKDB_FEED_TOKENS + "SELECT word, count(*) AS count FROM toks GROUP BY 1"
+STREAM_TEXT_LINES_SQL = "SELECT value FROM feed_lines"
+STREAM_SPLIT_WORDS_SQL = """
+WITH arrays AS (
+  SELECT seq, arrived_at,
+         CASE WHEN value = '' THEN ['']
+              WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ' '), ' ') END AS t
+  FROM feed_lines
+)
+SELECT seq, arrived_at, CAST(unnest(range(1, len(t) + 1)) AS INTEGER) AS pos, unnest(t) AS word FROM arrays
+"""
 STREAM_LINES_ARCHIVE_SQL = """
 SELECT seq, arrived_at, value, CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS arrival_date FROM feed_lines
 """
