@@ -18,6 +18,9 @@ from emberline.functions.timeparse import parse_date, parse_datetime
 # The four call type groups a call can belong to.
 CALL_TYPE_GROUPS = ("Life Threat", "Non Life Threat", "Alarm", "Fire")
 
+# Largest model table (rows) that is broadcast to every task.
+BROADCAST_MAX_ROWS = 200_000
+
 # Feature sets tried from the most specific to the least; a call type is
 # compared after trimming spaces and folding case, since the same type is
 # written several ways.
@@ -57,12 +60,28 @@ def fit_group_model(train: DataFrame, levels: Sequence[Sequence[str]] = DEFAULT_
     return tables, fallback
 
 
+def bounded_broadcast(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``table`` marked for broadcast only when it has at most ``max_rows`` rows.
+
+    The table is checkpointed first (to the shared checkpoint folder), so
+    counting it and joining it read the same stored rows and its lineage is
+    cut. Above the bound it is returned unmarked and joins by shuffle.
+    """
+    stored = table.checkpoint(eager=True)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def apply_group_model(records: DataFrame, tables: list[DataFrame], fallback: str,
                       levels: Sequence[Sequence[str]] = DEFAULT_LEVELS) -> DataFrame:
-    """Add ``predicted``: the label of the most specific matching table."""
+    """Add ``predicted``: the label of the most specific matching table.
+
+    Model tables have one row per feature combination with enough support,
+    so they are normally tiny and broadcast after a row-count check; the
+    records are then labelled without any shuffle.
+    """
     out = records
     for keys, table in zip(levels, tables):
-        out = out.join(table, on=list(keys), how="left")
+        out = out.join(bounded_broadcast(table), on=list(keys), how="left")
     labels = [F.col(f"label_{i}") for i in range(len(tables))]
     return out.withColumn("predicted", F.coalesce(*labels, F.lit(fallback))).drop(
         *[f"label_{i}" for i in range(len(tables))])

@@ -31,11 +31,13 @@ def write_text_files(lines: DataFrame, path: str, file_col: str, order_col: str,
     """Write one text file per distinct ``file_col`` value, lines in
     ``order_col`` order, each ending in a line feed.
 
-    Files are laid out as ``<path>/<file_col>=<value>/part-*.txt``; the
-    shuffle puts all lines of a file in one task so each gets one file.
+    Files are laid out as ``<path>/<file_col>=<value>/part-*.txt``. Lines are
+    range-partitioned on (file, line), so a very large file is split over
+    several tasks; it then becomes consecutive part files whose names sort in
+    line order, which a reader of the folder sees as one ordered text.
     """
     (lines.select(file_col, order_col, value_col)
-     .repartition(file_col)
+     .repartitionByRange(file_col, order_col)
      .sortWithinPartitions(file_col, order_col)
      .select(file_col, value_col)
      .write.mode("errorifexists")

@@ -60,6 +60,23 @@ CASES = {
     "daily_call_volume": (reports.daily_call_volume, calls.DAILY_CALL_VOLUME_SQL),
     "calls_by_neighborhood": (reports.calls_by_neighborhood, calls.CALLS_BY_NEIGHBORHOOD_SQL),
     "units_per_call": (reports.units_per_call, calls.UNITS_PER_CALL_SQL),
+    "project": (reports.project, reports.PROJECT_SQL),
+    "filter_sql": (reports.filter_sql, reports.FILTER_SQL_SQL),
+    "filter_columns": (reports.filter_columns, reports.FILTER_COLUMNS_SQL),
+    "row_count": (reports.row_count, reports.ROW_COUNT_SQL),
+    "distinct_count": (reports.distinct_count, reports.DISTINCT_COUNT_SQL),
+    "group_count": (reports.group_count, reports.GROUP_COUNT_SQL),
+    "group_count_non_null": (reports.group_count_non_null, reports.GROUP_COUNT_NON_NULL_SQL),
+    "group_max": (reports.group_max, reports.GROUP_MAX_SQL),
+    "global_sum": (reports.global_sum, reports.GLOBAL_SUM_SQL),
+    "sum_by_key": (reports.sum_by_key, reports.SUM_BY_KEY_SQL),
+    "sort_ascending": (reports.sort_ascending, reports.SORT_ASCENDING_SQL),
+    "explode_chars": (reports.explode_chars, reports.EXPLODE_CHARS_SQL),
+    "parse_date": (reports.parse_date_column, reports.PARSE_DATE_COLUMN_SQL),
+    "parse_datetime_12h": (reports.parse_datetime_12h, reports.PARSE_DATETIME_12H_SQL),
+    "extract_year": (reports.extract_year, reports.EXTRACT_YEAR_SQL),
+    "extract_day_of_year": (reports.extract_day_of_year, reports.EXTRACT_DAY_OF_YEAR_SQL),
+    "sql_query": (reports.sql_query, reports.SQL_QUERY_SQL),
 }
 
 STREAM_SQL_CHECKS = {
