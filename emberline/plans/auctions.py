@@ -128,6 +128,24 @@ def approx_bid_count_quantiles(bids: DataFrame, accuracy: int = 10000) -> DataFr
             .select(F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
 
 
+def auction_price_consistency(bids: DataFrame) -> DataFrame:
+    """Auctions whose rows disagree on the closing price or on the item's
+    spelling: per non-NULL auction, rows, distinct non-NULL prices, lowest
+    and highest price, distinct item spellings and distinct items once case
+    and surrounding spaces are folded. Only auctions with more than one
+    price or more than one spelling are returned."""
+    folded = F.lower(F.trim(F.col("item")))
+    per_auction = (bids.filter(F.col("auctionid").isNotNull())
+                   .groupBy("auctionid")
+                   .agg(F.count(F.lit(1)).alias("rows"),
+                        F.countDistinct("price").alias("prices"),
+                        F.min("price").alias("min_price"),
+                        F.max("price").alias("max_price"),
+                        F.countDistinct("item").alias("spellings"),
+                        F.countDistinct(folded).alias("items")))
+    return per_auction.filter((F.col("prices") > 1) | (F.col("spellings") > 1))
+
+
 # DuckDB statements over the ``auction_bids`` table, used as oracles.
 AUCTION_COUNT_SQL = "SELECT count(*) AS auctions FROM (SELECT DISTINCT auctionid FROM auction_bids)"
 BIDS_PER_ITEM_SQL = """
@@ -175,3 +193,9 @@ AUCTION_CSV_JOB_SQL = """
 SELECT auctionid, item, count(*) AS count, count(bid) AS BidCount, max(price) AS MaxPrice
 FROM auction_bids GROUP BY auctionid, item ORDER BY auctionid NULLS FIRST, item NULLS FIRST
 """
+AUCTION_PRICE_CONSISTENCY_SQL = """
+SELECT auctionid, count(*) AS rows, count(DISTINCT price) AS prices, min(price) AS min_price,
+       max(price) AS max_price, count(DISTINCT item) AS spellings, count(DISTINCT lower(trim(item))) AS items
+FROM auction_bids WHERE auctionid IS NOT NULL GROUP BY auctionid
+HAVING count(DISTINCT price) > 1 OR count(DISTINCT item) > 1
+"""

@@ -215,6 +215,22 @@ def approx_distinct_incidents(calls: DataFrame, rsd: float = 0.005) -> DataFrame
     return calls.agg(approx_distinct("IncidentNumber", rsd).alias("incidents"))
 
 
+def call_type_variants(calls: DataFrame) -> DataFrame:
+    """Call types written more than one way. Per call type with case and
+    surrounding spaces folded: the number of distinct spellings, the
+    records, and the most common spelling (ties to the later one in byte
+    order)."""
+    folded = F.lower(F.trim(F.col("CallType")))
+    spellings = (calls.filter(F.col("CallType").isNotNull())
+                 .groupBy(folded.alias("call_type_key"), "CallType")
+                 .agg(F.count(F.lit(1)).alias("n")))
+    return (spellings.groupBy("call_type_key")
+            .agg(F.count(F.lit(1)).alias("spellings"),
+                 F.sum("n").alias("records"),
+                 F.max(F.struct("n", "CallType")).CallType.alias("usual_spelling"))
+            .filter(F.col("spellings") > 1))
+
+
 # DuckDB statements over the ``fire_calls`` table, used as oracles. The
 # date rules are restated with DuckDB's own parser.
 DUCKDB_DATE = (r"CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
@@ -323,3 +339,9 @@ def _csv_round_trip_sql() -> str:
 
 
 READ_CSV_WITH_SCHEMA_SQL = _csv_round_trip_sql()
+CALL_TYPE_VARIANTS_SQL = """
+SELECT call_type_key, count(*) AS spellings, sum(n) AS records, arg_max(CallType, (n, CallType)) AS usual_spelling
+FROM (SELECT lower(trim(CallType)) AS call_type_key, CallType, count(*) AS n
+      FROM fire_calls WHERE CallType IS NOT NULL GROUP BY 1, 2)
+GROUP BY call_type_key HAVING count(*) > 1
+"""

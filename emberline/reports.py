@@ -118,6 +118,10 @@ def item_auction_counts(spark: SparkSession, d: str) -> DataFrame:
     return auctions.item_auction_counts(_bids(spark, d))
 
 
+def auction_price_consistency(spark: SparkSession, d: str) -> DataFrame:
+    return auctions.auction_price_consistency(_bids(spark, d))
+
+
 def approx_auction_count(spark: SparkSession, d: str) -> DataFrame:
     return auctions.approx_auction_count(_bids(spark, d))
 
@@ -248,6 +252,10 @@ def units_per_call(spark: SparkSession, d: str) -> DataFrame:
     return calls.units_per_call(_calls(spark, d))
 
 
+def call_type_variants(spark: SparkSession, d: str) -> DataFrame:
+    return calls.call_type_variants(_calls(spark, d))
+
+
 def call_type_group_classifier(spark: SparkSession, d: str) -> DataFrame:
     return call_models.call_type_group_classifier(_calls(spark, d))
 

@@ -60,6 +60,8 @@ CASES = {
     "daily_call_volume": (reports.daily_call_volume, calls.DAILY_CALL_VOLUME_SQL),
     "calls_by_neighborhood": (reports.calls_by_neighborhood, calls.CALLS_BY_NEIGHBORHOOD_SQL),
     "units_per_call": (reports.units_per_call, calls.UNITS_PER_CALL_SQL),
+    "auction_price_consistency": (reports.auction_price_consistency, auctions.AUCTION_PRICE_CONSISTENCY_SQL),
+    "call_type_variants": (reports.call_type_variants, calls.CALL_TYPE_VARIANTS_SQL),
     "project": (reports.project, reports.PROJECT_SQL),
     "filter_sql": (reports.filter_sql, reports.FILTER_SQL_SQL),
     "filter_columns": (reports.filter_columns, reports.FILTER_COLUMNS_SQL),
