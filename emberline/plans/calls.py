@@ -340,7 +340,7 @@ def _csv_round_trip_sql() -> str:
 
 READ_CSV_WITH_SCHEMA_SQL = _csv_round_trip_sql()
 CALL_TYPE_VARIANTS_SQL = """
-SELECT call_type_key, count(*) AS spellings, sum(n) AS records, arg_max(CallType, (n, CallType)) AS usual_spelling
+SELECT call_type_key, count(*) AS spellings, CAST(sum(n) AS BIGINT) AS records, arg_max(CallType, (n, CallType)) AS usual_spelling
 FROM (SELECT lower(trim(CallType)) AS call_type_key, CallType, count(*) AS n
       FROM fire_calls WHERE CallType IS NOT NULL GROUP BY 1, 2)
 GROUP BY call_type_key HAVING count(*) > 1
