@@ -47,6 +47,18 @@ def line_stream(spark: SparkSession, path: str, file_format: str = "parquet",
     return reader.load(path)
 
 
+def socket_line_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines read from a TCP text socket, stamped with their arrival time.
+
+    A socket is neither replayable nor parallel: lines received while the
+    query is down are lost, and one task reads them all. Prefer a file or
+    message-bus source; this exists for feeds only offered as a socket.
+    """
+    raw = spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
+    return raw.select(F.lit(None).cast("bigint").alias("seq"),
+                      F.current_timestamp().alias("arrived_at"), "value")
+
+
 def window_word_counts(lines: DataFrame, width: str = BATCH) -> DataFrame:
     """``batch_start, word, count`` for the lines of ``lines`` (static or a
     micro-batch): counts per arrival window, nothing carried over."""
@@ -102,15 +114,32 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
 
 def start_window_word_counts(stream: DataFrame, output: str, checkpoint: str,
                              trigger: dict | None = None, top_output: str | None = None,
-                             k: int = 10) -> StreamingQuery:
+                             k: int = 10, watermark: str | None = None) -> StreamingQuery:
     """Write every micro-batch's per-window word counts under ``output``.
 
     With ``top_output`` each micro-batch also emits the top ``k`` words of
     the windows it saw there. Default trigger: a micro-batch every 10 seconds
     until stopped.
+
+    Without ``watermark`` (the default) each micro-batch writes partial
+    counts for the windows its lines fall in; nothing is ever dropped and
+    no state is kept. With ``watermark`` (a delay such as ``"1 minute"``)
+    the counts are kept in checkpointed state until the watermark passes a
+    window's end; the window is then written once, complete, and its state
+    dropped. Lines later than the delay are discarded by Spark, and the last
+    windows wait for later lines to arrive.
     """
+    source = stream
+    if watermark is not None:
+        # Grouping on the window struct itself lets Spark tie the state to the
+        # event-time watermark and drop it once the window is written.
+        source = (stream.withWatermark("arrived_at", watermark)
+                  .select(F.window("arrived_at", BATCH).alias("w"), F.explode(tokens("value")).alias("word"))
+                  .groupBy("w", "word").agg(F.count(F.lit(1)).alias("count"))
+                  .select(F.col("w.start").alias("batch_start"), "word", "count"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = window_word_counts(batch)
+        counts = batch if watermark is not None else window_word_counts(batch)
         if top_output is None:
             _replace_partition(counts, output, batch_id)
             return
@@ -118,7 +147,7 @@ def start_window_word_counts(stream: DataFrame, output: str, checkpoint: str,
         written = read_partition(batch.sparkSession, output, batch_id)
         _replace_partition(top_words_per_window(written, k), top_output, batch_id)
 
-    return _start(stream, handle, checkpoint, trigger or {"processingTime": BATCH})
+    return _start(source, handle, checkpoint, trigger or {"processingTime": BATCH})
 
 
 def read_partition(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
@@ -133,6 +162,20 @@ def read_window_word_counts(spark: SparkSession, output: str) -> DataFrame:
             .agg(F.sum("count").cast("bigint").alias("count")))
 
 
+def compact_window_word_counts(spark: SparkSession, output: str, target: str,
+                               before: str | None = None) -> None:
+    """Merge the partial counts under ``output`` into one row per window and
+    word at ``target`` (Parquet, partitioned by the window's date), for
+    windows starting before the timestamp ``before`` if given. Long-running
+    feeds compact closed days this way so readers scan few files."""
+    counts = read_window_word_counts(spark, output)
+    if before is not None:
+        counts = counts.filter(F.col("batch_start") < F.to_timestamp(F.lit(before)))
+    (counts.withColumn("batch_date", F.to_date("batch_start"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_date").parquet(target))
+
+
 def start_cumulative_word_count(stream: DataFrame, output: str, checkpoint: str,
                                 trigger: dict | None = None) -> StreamingQuery:
     """Running word counts over everything received so far.

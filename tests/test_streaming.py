@@ -61,3 +61,27 @@ def test_archive_is_exactly_once(spark, scratch):
     assert back.count() == 3
     assert sorted(str(r.arrival_date) for r in back.select("arrival_date").distinct().collect()) == \
         ["2017-01-10", "2017-01-11"]
+
+
+def test_watermark_mode_writes_each_closed_window_once(spark, scratch):
+    src, out, ckpt = scratch("feed"), scratch("out"), scratch("ckpt")
+    stage(spark, src, [[(1, "a b a"), (12, "c")], [(2, "a")], [(100, "z")]])
+    stream = feed.line_stream(spark, src, max_files_per_trigger=1)
+    feed.start_window_word_counts(stream, out, ckpt, {"availableNow": True},
+                                  watermark="30 seconds").awaitTermination()
+    got = sorted(tuple(r) for r in feed.read_window_word_counts(spark, out)
+                 .select(F.date_format("batch_start", "ss"), "word", "count").collect())
+    # the window at 100 s is still open; the two early windows are complete
+    assert got == [("00", "a", 3), ("00", "b", 1), ("10", "c", 1)]
+    per_window = spark.read.parquet(out).groupBy("batch_start", "word").count()
+    assert per_window.filter("count > 1").count() == 0
+
+
+def test_compaction_merges_partials(spark, scratch):
+    src, out, ckpt, target = scratch("feed"), scratch("out"), scratch("ckpt"), scratch("compact")
+    stage(spark, src, [[(1, "a")], [(2, "a b")]])
+    stream = feed.line_stream(spark, src, max_files_per_trigger=1)
+    feed.start_window_word_counts(stream, out, ckpt, {"availableNow": True}).awaitTermination()
+    feed.compact_window_word_counts(spark, out, target)
+    got = sorted((r.word, r["count"]) for r in spark.read.parquet(target).collect())
+    assert got == [("a", 2), ("b", 1)]
