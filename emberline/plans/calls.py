@@ -63,13 +63,16 @@ def calls_per_day(calls: DataFrame, year: int = 2016, from_day: int = 359) -> Da
 
     The predicate is a half-open timestamp range rather than ``year(ts) = y
     AND dayofyear(ts) >= d``, so it can prune wherever the timestamp is
-    stored typed.
+    stored typed; on the raw strings a suffix test on the year goes first.
     """
     ts = parse_date("CallDate")
     start = F.date_add(F.make_date(F.lit(year), F.lit(1), F.lit(1)), max(from_day, 1) - 1)
     end = F.make_date(F.lit(year + 1), F.lit(1), F.lit(1))
     in_range = (ts >= start.cast("timestamp")) & (ts < end.cast("timestamp"))
-    return (calls.select(ts.alias("ts")).filter(in_range)
+    # Every valid date of the year ends in "/<year>": a cheap string test
+    # that drops other years before the shape check and parse run.
+    same_year = F.col("CallDate").endswith(f"/{year:04d}")
+    return (calls.filter(same_year).select(ts.alias("ts")).filter(in_range)
             .groupBy(F.dayofyear("ts").alias("day_of_year"))
             .agg(F.count(F.lit(1)).alias("count"))
             .orderBy("day_of_year"))
