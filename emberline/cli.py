@@ -95,4 +95,4 @@ def main(argv: Sequence[str] | None = None) -> None:
                                               watermark=args.watermark)
         query.awaitTermination()
     elif args.command == "report":
-        getattr(reports, args.name)(spark, args.tables_dir).write.mode("overwrite").parquet(args.output)
+        getattr(reports, args.name)(spark, args.tables_dir).write.mode("errorifexists").parquet(args.output)

@@ -1,7 +1,10 @@
 """End-to-end jobs: read files, answer the questions, write every answer.
 
 Each job takes an input path and an output folder (both on shared storage)
-and writes one Parquet folder per answer below the output folder. Where a
+and writes one Parquet folder per answer below the output folder. Outputs
+must not exist yet: a job never deletes or replaces data it did not write.
+Lost tasks are retried by Spark under its commit protocol, so a failed
+executor leaves no partial answer behind. Where a
 job answers several questions from one input, the parsed input is first
 written once as Parquet and the answers read that table: it cuts the
 lineage, so a lost executor re-reads a compact columnar table instead of
@@ -23,7 +26,7 @@ from emberline.sources.text import read_text_lines
 
 def _write(df: DataFrame, out: str, name: str) -> str:
     path = os.path.join(out, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -58,14 +61,15 @@ def sales_json_job(spark: SparkSession, input_path: str, output: str) -> dict[st
     the view ``sales`` and write the total amount paid and the customer and
     item of every record ordered by item name. Returns answer folders."""
     records = read_json_lines(spark, input_path)
-    for name, kind in (("customerId", "bigint"), ("itemName", "string"), ("amountPaid", "double")):
+    for name, kind in (("customerId", "bigint"), ("itemName", "string"), ("amountPaid", "double"),
+                       ("transactionId", "bigint")):
         if name not in records.columns:
             records = records.withColumn(name, F.lit(None).cast(kind))
     records.createOrReplaceTempView("sales")
     total = spark.sql("SELECT sum(amountPaid) AS total_paid FROM sales")
     listing = spark.sql(
         "SELECT customerId, itemName FROM sales "
-        "ORDER BY itemName NULLS FIRST, customerId NULLS FIRST")
+        "ORDER BY itemName NULLS FIRST, customerId NULLS FIRST, transactionId NULLS FIRST")
     return {
         "total_paid": _write(total, output, "total_paid"),
         "by_item_name": _write(listing, output, "by_item_name"),
@@ -81,8 +85,8 @@ def quarantine_json_files(spark: SparkSession, input_path: str, clean: str, quar
     schema = type(inferred)([f for f in inferred.fields if f.name != CORRUPT])
     lines = spark.read.option("lineSep", "\n").text(input_path)
     records, bad = split_json_lines(lines, schema)
-    records.write.mode("overwrite").parquet(clean)
-    bad.write.mode("overwrite").option("lineSep", "\n").text(quarantine)
+    records.write.mode("errorifexists").parquet(clean)
+    bad.write.mode("errorifexists").option("lineSep", "\n").text(quarantine)
 
 
 def fire_calls_job(spark: SparkSession, input_path: str, output: str,
@@ -114,5 +118,5 @@ def fire_calls_job(spark: SparkSession, input_path: str, output: str,
 
 def dedup_calls_job(calls_df: DataFrame, output: str) -> str:
     """Write each distinct call record once (all columns unchanged)."""
-    calls.dedup_calls(calls_df).write.mode("overwrite").parquet(output)
+    calls.dedup_calls(calls_df).write.mode("errorifexists").parquet(output)
     return output

@@ -96,6 +96,9 @@ def start_table_append(stream: DataFrame, output: str, checkpoint: str, trigger:
 
 
 def _replace_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    # Dynamic overwrite replaces only the batch_id=<n> partition present in
+    # ``df``: output this same query wrote for micro-batch n before a
+    # restart replayed it. Other partitions and other data are untouched.
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
@@ -165,15 +168,15 @@ def read_window_word_counts(spark: SparkSession, output: str) -> DataFrame:
 def compact_window_word_counts(spark: SparkSession, output: str, target: str,
                                before: str | None = None) -> None:
     """Merge the partial counts under ``output`` into one row per window and
-    word at ``target`` (Parquet, partitioned by the window's date), for
-    windows starting before the timestamp ``before`` if given. Long-running
-    feeds compact closed days this way so readers scan few files."""
+    word in a new table at ``target`` (Parquet, partitioned by the window's
+    date), for windows starting before the timestamp ``before`` if given.
+    Long-running feeds compact closed days this way so readers scan few
+    files. ``target`` must not exist yet."""
     counts = read_window_word_counts(spark, output)
     if before is not None:
         counts = counts.filter(F.col("batch_start") < F.to_timestamp(F.lit(before)))
     (counts.withColumn("batch_date", F.to_date("batch_start"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_date").parquet(target))
+     .write.mode("errorifexists").partitionBy("batch_date").parquet(target))
 
 
 def start_cumulative_word_count(stream: DataFrame, output: str, checkpoint: str,
