@@ -42,13 +42,18 @@ def auction_csv_job(spark: SparkSession, input_path: str, output: str, price: fl
     """Read bid CSV files (header, inferred types), register them as the view
     ``auction`` and write: the distinct auction count, the min/mean/max rows
     per (auction, item), the bids priced above ``price`` and the per-pair
-    table of rows, non-NULL bids and highest price. Returns answer folders."""
-    bids = read_csv_inferred(spark, input_path)
+    table of rows, non-NULL bids and highest price. Returns answer folders.
+
+    The typed bids are written once as Parquet (``bids``) and the view is
+    that table, so the CSV text is parsed once rather than per answer."""
+    parsed = _write(read_csv_inferred(spark, input_path), output, "bids")
+    bids = spark.read.parquet(parsed)
     bids.createOrReplaceTempView("auction")
     pairs = spark.sql(
         "SELECT auctionid, item, count(*) AS count, count(bid) AS BidCount, max(price) AS MaxPrice "
         "FROM auction GROUP BY auctionid, item")
     return {
+        "bids": parsed,
         "auction_count": _write(auctions.auction_count(bids), output, "auction_count"),
         "bid_count_stats": _write(auctions.bid_count_stats(bids), output, "bid_count_stats"),
         "bids_above_price": _write(auctions.bids_above_price(bids, price), output, "bids_above_price"),
@@ -59,8 +64,12 @@ def auction_csv_job(spark: SparkSession, input_path: str, output: str, price: fl
 def sales_json_job(spark: SparkSession, input_path: str, output: str) -> dict[str, str]:
     """Read JSON-lines sales files with an inferred schema, register them as
     the view ``sales`` and write the total amount paid and the customer and
-    item of every record ordered by item name. Returns answer folders."""
-    records = read_json_lines(spark, input_path)
+    item of every record ordered by item name. Returns answer folders.
+
+    The records are written once as Parquet (``records``, lines that are not
+    JSON objects keeping their text in ``_corrupt_record``) and the view is
+    that table, so the text is parsed once after schema inference."""
+    records = spark.read.parquet(_write(read_json_lines(spark, input_path), output, "records"))
     for name, kind in (("customerId", "bigint"), ("itemName", "string"), ("amountPaid", "double"),
                        ("transactionId", "bigint")):
         if name not in records.columns:
@@ -71,6 +80,7 @@ def sales_json_job(spark: SparkSession, input_path: str, output: str) -> dict[st
         "SELECT customerId, itemName FROM sales "
         "ORDER BY itemName NULLS FIRST, customerId NULLS FIRST, transactionId NULLS FIRST")
     return {
+        "records": os.path.join(output, "records"),
         "total_paid": _write(total, output, "total_paid"),
         "by_item_name": _write(listing, output, "by_item_name"),
     }

@@ -95,10 +95,12 @@ def start_table_append(stream: DataFrame, output: str, checkpoint: str, trigger:
             .trigger(**(trigger or {"processingTime": BATCH})).start())
 
 
-def _replace_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def _replace_partition(df: DataFrame, path: str, batch_id: int, files: int | None = None) -> None:
     # Dynamic overwrite replaces only the batch_id=<n> partition present in
     # ``df``: output this same query wrote for micro-batch n before a
     # restart replayed it. Other partitions and other data are untouched.
+    if files:
+        df = df.coalesce(files)
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
@@ -117,7 +119,8 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
 
 def start_window_word_counts(stream: DataFrame, output: str, checkpoint: str,
                              trigger: dict | None = None, top_output: str | None = None,
-                             k: int = 10, watermark: str | None = None) -> StreamingQuery:
+                             k: int = 10, watermark: str | None = None,
+                             files_per_batch: int | None = None) -> StreamingQuery:
     """Write every micro-batch's per-window word counts under ``output``.
 
     With ``top_output`` each micro-batch also emits the top ``k`` words of
@@ -131,6 +134,11 @@ def start_window_word_counts(stream: DataFrame, output: str, checkpoint: str,
     window's end; the window is then written once, complete, and its state
     dropped. Lines later than the delay are discarded by Spark, and the last
     windows wait for later lines to arrive.
+
+    ``files_per_batch`` caps the files one micro-batch writes (the final
+    aggregation then runs in that many tasks): a feed cut every 10 seconds
+    otherwise writes one file per shuffle partition per micro-batch. Merge
+    old partial counts with ``compact_window_word_counts``.
     """
     source = stream
     if watermark is not None:
@@ -143,12 +151,10 @@ def start_window_word_counts(stream: DataFrame, output: str, checkpoint: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = batch if watermark is not None else window_word_counts(batch)
-        if top_output is None:
-            _replace_partition(counts, output, batch_id)
-            return
-        _replace_partition(counts, output, batch_id)
-        written = read_partition(batch.sparkSession, output, batch_id)
-        _replace_partition(top_words_per_window(written, k), top_output, batch_id)
+        _replace_partition(counts, output, batch_id, files_per_batch)
+        if top_output is not None:
+            written = read_partition(batch.sparkSession, output, batch_id)
+            _replace_partition(top_words_per_window(written, k), top_output, batch_id, files_per_batch)
 
     return _start(source, handle, checkpoint, trigger or {"processingTime": BATCH})
 
@@ -180,18 +186,22 @@ def compact_window_word_counts(spark: SparkSession, output: str, target: str,
 
 
 def start_cumulative_word_count(stream: DataFrame, output: str, checkpoint: str,
-                                trigger: dict | None = None) -> StreamingQuery:
+                                trigger: dict | None = None,
+                                files_per_batch: int | None = None) -> StreamingQuery:
     """Running word counts over everything received so far.
 
     A stateful streaming aggregation keeps one count per word in the
     checkpointed state store; in update mode each micro-batch writes only the
-    words whose count changed, into its own ``batch_id`` partition.
+    words whose count changed, into its own ``batch_id`` partition. For a
+    large vocabulary use the RocksDB state store provider
+    (``spark.sql.streaming.stateStore.providerClass``), which keeps state on
+    local disk instead of executor memory.
     """
     counts = (stream.select(F.explode(tokens("value")).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _replace_partition(batch, output, batch_id)
+        _replace_partition(batch, output, batch_id, files_per_batch)
 
     return _start(counts, handle, checkpoint, trigger or {"processingTime": BATCH}, output_mode="update")
 

@@ -22,7 +22,7 @@ def test_counts_reset_per_window_and_late_lines_merge(spark, scratch):
     # second file holds a late line for the first window
     stage(spark, src, [[(1, "a b a")], [(12, "a c"), (3, "b")]])
     stream = feed.line_stream(spark, src, max_files_per_trigger=1)
-    feed.start_window_word_counts(stream, out, ckpt, {"availableNow": True}).awaitTermination()
+    feed.start_window_word_counts(stream, out, ckpt, {"availableNow": True}, files_per_batch=1).awaitTermination()
     got = sorted(tuple(r) for r in feed.read_window_word_counts(spark, out)
                  .select(F.date_format("batch_start", "HH:mm:ss"), "word", "count").collect())
     assert got == [("09:00:00", "a", 2), ("09:00:00", "b", 2), ("09:00:10", "a", 1), ("09:00:10", "c", 1)]
