@@ -160,8 +160,9 @@ def start_window_word_counts(stream: DataFrame, output: str, checkpoint: str,
 
 
 def read_partition(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """The rows one micro-batch wrote under ``path``."""
-    return spark.read.parquet(path).filter(F.col("batch_id") == batch_id).drop("batch_id")
+    """The rows one micro-batch wrote under ``path``; reads that partition's
+    folder only, so the cost does not grow with the number of batches."""
+    return spark.read.parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
 def read_window_word_counts(spark: SparkSession, output: str) -> DataFrame:
