@@ -226,7 +226,7 @@ def start_lines_archive(stream: DataFrame, output: str, checkpoint: str,
 # DuckDB statements over the ``feed_lines`` table, used as oracles.
 _DUCKDB_FEED_TOKENS = """
 WITH arrays AS (
-  SELECT time_bucket(INTERVAL '10 seconds', arrived_at::TIMESTAMP) AS batch_start,
+  SELECT time_bucket(INTERVAL '10 seconds', arrived_at AT TIME ZONE 'UTC') AS batch_start,
          CASE WHEN value = '' THEN ['']
               WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
               ELSE string_split(rtrim(value, ' '), ' ') END AS t
