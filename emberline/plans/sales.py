@@ -109,3 +109,8 @@ SELECT transactionId, count(*) AS records, count(DISTINCT amountPaid) AS amounts
 WHERE transactionId IS NOT NULL GROUP BY transactionId HAVING count(*) > 1
 """
 SALES_JSON_JOB_SQL = SALES_BY_ITEM_NAME_SQL
+SALES_JSON_QUARANTINE_SQL = """
+SELECT value FROM purchase_json
+WHERE trim(value) <> ''
+  AND NOT CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
+"""

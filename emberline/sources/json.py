@@ -35,6 +35,12 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None
     return reader.json(path)
 
 
+def _object_shaped(value: F.Column) -> F.Column:
+    """True when the line is one brace-delimited text: Spark's JSON parser
+    stops after the first value, so ``{"a": 1} x`` would otherwise pass."""
+    return value.rlike(r"^\s*\{.*\}\s*$")
+
+
 def parse_purchase_lines(lines: DataFrame, value_col: str = "value",
                          exact_amount: bool = False) -> DataFrame:
     """One sales record per non-blank line of ``lines``.
@@ -50,7 +56,8 @@ def parse_purchase_lines(lines: DataFrame, value_col: str = "value",
             T.StructField(f.name, EXACT_AMOUNT if f.name == "amountPaid" else f.dataType)
             for f in PURCHASE_SCHEMA.fields
         ])
-    rec = F.from_json(F.col(value_col), schema, {"mode": "PERMISSIVE"})
+    value = F.col(value_col)
+    rec = F.when(_object_shaped(value), F.from_json(value, schema, {"mode": "PERMISSIVE"}))
     return (lines
             .filter(F.trim(F.col(value_col)) != "")
             .select(rec.alias("r"))
@@ -62,8 +69,9 @@ def split_json_lines(lines: DataFrame, schema: T.StructType,
     """Split non-blank lines into parsed records and quarantined lines.
 
     Returns ``(records, quarantined)``: records hold ``schema``'s columns for
-    every line that parses as a JSON object; quarantined holds the exact text
-    (``value``) of every line that does not. Blank lines are in neither.
+    every line that parses as one JSON object; quarantined holds the exact
+    text (``value``) of every line that does not, including an object
+    followed by more text. Blank lines are in neither.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
     parsed = (lines
@@ -72,7 +80,7 @@ def split_json_lines(lines: DataFrame, schema: T.StructType,
                       F.from_json(F.col(value_col), with_corrupt,
                                   {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
                       .alias("r")))
-    bad = F.col(f"r.{CORRUPT}").isNotNull()
+    bad = F.col(f"r.{CORRUPT}").isNotNull() | ~_object_shaped(F.col("value"))
     records = parsed.filter(~bad).select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields])
     quarantined = parsed.filter(bad).select("value")
     return records, quarantined

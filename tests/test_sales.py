@@ -14,6 +14,7 @@ LINES = [
     '{"transactionId":4,"customerId":9,"itemId":6,"amountPaid":4.005}',
     '{"transactionId":5,"customerId":9,"itemId"',
     '',
+    '{"transactionId":6,"customerId":9} trailing',
 ]
 
 
@@ -24,8 +25,8 @@ def lines(spark):
 
 def test_records_from_lines(lines):
     recs = parse_purchase_lines(lines)
-    assert recs.count() == 6
-    assert recs.filter("transactionId IS NULL AND customerId IS NULL").count() == 1
+    assert recs.count() == 7
+    assert recs.filter("transactionId IS NULL AND customerId IS NULL").count() == 2
 
 
 def test_sales_total_and_cents(lines):
@@ -36,7 +37,7 @@ def test_sales_total_and_cents(lines):
 
 def test_sales_by_item_name_byte_order(lines):
     got = [(r.customerId, r.itemName) for r in sales.sales_by_item_name(parse_purchase_lines(lines)).collect()]
-    assert got[:3] == [(None, None), (9, None), (9, None)]
+    assert got[:4] == [(None, None), (None, None), (9, None), (9, None)]
     assert [n for _, n in got if n is not None] == ["Bell", "Zither", "anvil"]
 
 
@@ -51,5 +52,6 @@ def test_duplicates_and_top_customers(lines):
 
 def test_quarantine_keeps_every_line(lines):
     records, bad = split_json_lines(lines, PURCHASE_SCHEMA)
-    assert [r.value for r in bad.collect()] == ['{"transactionId":5,"customerId":9,"itemId"']
-    assert records.count() + bad.count() == 6
+    assert sorted(r.value for r in bad.collect()) == ['{"transactionId":5,"customerId":9,"itemId"',
+                                                       '{"transactionId":6,"customerId":9} trailing']
+    assert records.count() + bad.count() == 7
