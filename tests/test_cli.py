@@ -25,3 +25,16 @@ def test_char_count_command(spark, scratch):
 def test_unknown_report_is_rejected():
     with pytest.raises(SystemExit):
         cli.parser().parse_args(["report", "no_such_report", "x", "y"])
+
+
+def test_stream_command_processes_available_files(spark, scratch):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from emberline.streaming import feed
+    src, out, ckpt = scratch("cli-feed"), scratch("cli-feed-out"), scratch("cli-feed-ckpt")
+    rows = [(1, dt.datetime(2017, 1, 10, 9, 0, 1), "a b a"), (2, dt.datetime(2017, 1, 10, 9, 0, 11), "a")]
+    spark.createDataFrame(rows, feed.FEED_SCHEMA).write.parquet(src)
+    cli.main(["stream-word-count", src, out, ckpt, "--once"])
+    got = sorted((r.word, r["count"]) for r in feed.read_window_word_counts(spark, out)
+                 .filter(F.second("batch_start") == 0).collect())
+    assert got == [("a", 2), ("b", 1)]
