@@ -4,9 +4,10 @@ Each job takes an input path and an output folder (both on shared storage)
 and writes one Parquet folder per answer below the output folder. Outputs
 must not exist yet: a job never deletes or replaces data it did not write.
 Lost tasks are retried by Spark under its commit protocol, so a failed
-executor leaves no partial answer behind. Where a
-job answers several questions from one input, the parsed input is first
-written once as Parquet and the answers read that table: it cuts the
+executor leaves no partial answer behind.
+
+Where a job answers several questions from one input, the parsed input is
+first written once as Parquet and the answers read that table: it cuts the
 lineage, so a lost executor re-reads a compact columnar table instead of
 re-parsing text, and each answer reads only the columns it needs.
 """
