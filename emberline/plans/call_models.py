@@ -65,9 +65,12 @@ def bounded_broadcast(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
 
     The table is checkpointed first (to the shared checkpoint folder), so
     counting it and joining it read the same stored rows and its lineage is
-    cut. Above the bound it is returned unmarked and joins by shuffle.
+    cut; a session without a checkpoint folder counts it and recomputes it
+    for the join instead. Above the bound it is returned unmarked and joins
+    by shuffle.
     """
-    stored = table.checkpoint(eager=True)
+    has_dir = table.sparkSession.sparkContext.getCheckpointDir() is not None
+    stored = table.checkpoint(eager=True) if has_dir else table
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 

@@ -47,3 +47,13 @@ def test_forecast_beats_flat_mean_on_held_out_weeks(spark, sf001):
     model_err = sum(abs(r.forecast - r.actual) for r in joined)
     flat_err = sum(abs(history - r.actual) for r in joined)
     assert model_err <= flat_err
+
+
+def test_bounded_broadcast_respects_the_bound(spark):
+    small = spark.range(10)
+    plan = small.join(call_models.bounded_broadcast(small, max_rows=100), "id")
+    assert "BroadcastHashJoin" in plan._jdf.queryExecution().executedPlan().toString()
+    big = call_models.bounded_broadcast(spark.range(1000), max_rows=100)
+    joined = spark.range(1000).join(big, "id")
+    joined.collect()
+    assert "ResolvedHint (strategy=broadcast)" not in joined._jdf.queryExecution().analyzed().toString()
