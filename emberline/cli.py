@@ -6,7 +6,7 @@
     python -m emberline fire-calls <input> <output> [--year 2016] [--from-day 359]
     python -m emberline quarantine <input> <clean> <quarantine>
     python -m emberline stream-word-count <input> <output> <checkpoint> [--top-output P]
-                                          [--watermark D] [--once]
+                                          [--watermark D] [--once] [--text]
     python -m emberline report <name> <tables_dir> <output>
 
 The master and resources come from ``spark-submit`` (or ``--master``).
@@ -67,6 +67,8 @@ def parser() -> argparse.ArgumentParser:
     w.add_argument("--top-output", default=None)
     w.add_argument("--watermark", default=None)
     w.add_argument("--once", action="store_true", help="process what is there, then stop")
+    w.add_argument("--text", action="store_true",
+                   help="input is plain text files; a line arrives when its file lands")
 
     r = sub.add_parser("report", help="run one table-bound analysis and write it as Parquet")
     r.add_argument("name", choices=report_names())
@@ -90,7 +92,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         jobs.quarantine_json_files(spark, args.input, args.clean, args.quarantine)
     elif args.command == "stream-word-count":
         trigger = {"availableNow": True} if args.once else None
-        query = feed.start_window_word_counts(feed.line_stream(spark, args.input), args.output,
+        source = feed.text_line_stream(spark, args.input) if args.text else feed.line_stream(spark, args.input)
+        query = feed.start_window_word_counts(source, args.output,
                                               args.checkpoint, trigger, top_output=args.top_output,
                                               watermark=args.watermark)
         query.awaitTermination()

@@ -47,6 +47,20 @@ def line_stream(spark: SparkSession, path: str, file_format: str = "parquet",
     return reader.load(path)
 
 
+def text_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Feed rows from plain text files landing under ``path``: one row per
+    line (split at line feeds only), stamped with its file's modification
+    time as ``arrived_at``. The stamp is fixed once a file has landed, so a
+    replay after a restart cuts the same windows."""
+    reader = spark.readStream.format("text").option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(path).select(
+        F.lit(None).cast("bigint").alias("seq"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        "value")
+
+
 def socket_line_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines read from a TCP text socket, stamped with their arrival time.
 

@@ -85,3 +85,13 @@ def test_compaction_merges_partials(spark, scratch):
     feed.compact_window_word_counts(spark, out, target)
     got = sorted((r.word, r["count"]) for r in spark.read.parquet(target).collect())
     assert got == [("a", 2), ("b", 1)]
+
+
+def test_text_files_as_a_feed(spark, scratch):
+    src, out, ckpt = scratch("text-feed"), scratch("out"), scratch("ckpt")
+    spark.createDataFrame([("a b a",), ("",)], "value string").coalesce(1).write.text(src)
+    spark.createDataFrame([("b  c",)], "value string").coalesce(1).write.mode("append").text(src)
+    stream = feed.text_line_stream(spark, src, max_files_per_trigger=1)
+    feed.start_window_word_counts(stream, out, ckpt, {"availableNow": True}).awaitTermination()
+    totals = (feed.read_window_word_counts(spark, out).groupBy("word").agg(F.sum("count").alias("n")))
+    assert sorted(tuple(r) for r in totals.collect()) == [("", 2), ("a", 2), ("b", 2), ("c", 1)]
