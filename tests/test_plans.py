@@ -41,3 +41,14 @@ def test_filter_reaches_scan(spark, sf001):
 def test_top_k_without_full_sort(spark, sf001):
     for fn in (reports.top_words, reports.calls_by_type, reports.top_customers):
         assert "TakeOrderedAndProject" in plan_of(fn(spark, sf001)), fn.__name__
+
+
+def test_top_k_per_group_limits_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+    from emberline.operators.ranking import top_k_per_group
+    df = spark.range(2000).select((F.col("id") % 3).alias("g"), F.col("id").alias("v"))
+    small = top_k_per_group(df, ["g"], [F.desc("v")], 5)
+    assert "WindowGroupLimit" in plan_of(small)
+    big_k = top_k_per_group(df, ["g"], [F.desc("v")], 1500)
+    assert sorted(tuple(r) for r in small.collect()) == \
+        sorted(tuple(r) for r in big_k.filter("rank <= 5").collect())
