@@ -19,6 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.operators.relational import group_count, top_k
 from emberline.plans import auctions, calls, words
 from emberline.sources.csv import FIRE_CALLS_SCHEMA, read_csv_inferred, read_csv_with_schema
 from emberline.sources.json import CORRUPT, read_json_lines, split_json_lines
@@ -53,13 +54,20 @@ def auction_csv_job(spark: SparkSession, input_path: str, output: str, price: fl
     pairs = spark.sql(
         "SELECT auctionid, item, count(*) AS count, count(bid) AS BidCount, max(price) AS MaxPrice "
         "FROM auction GROUP BY auctionid, item")
-    return {
-        "bids": parsed,
-        "auction_count": _write(auctions.auction_count(bids), output, "auction_count"),
-        "bid_count_stats": _write(auctions.bid_count_stats(bids), output, "bid_count_stats"),
-        "bids_above_price": _write(auctions.bids_above_price(bids, price), output, "bids_above_price"),
-        "pairs": _write(pairs.orderBy(*auctions.by_auction()), output, "pairs"),
-    }
+    out = {"bids": parsed, "pairs": _write(pairs.orderBy(*auctions.by_auction()), output, "pairs")}
+    # The pair table holds one row per (auction, item): the distinct auction
+    # count and the pair-size statistics follow from it without another pass
+    # over the bids.
+    pair_table = spark.read.parquet(out["pairs"])
+    out["auction_count"] = _write(
+        pair_table.select("auctionid").distinct().agg(F.count(F.lit(1)).alias("auctions")),
+        output, "auction_count")
+    out["bid_count_stats"] = _write(
+        pair_table.agg(F.min("count").alias("min_count"), F.avg("count").alias("avg_count"),
+                       F.max("count").alias("max_count")),
+        output, "bid_count_stats")
+    out["bids_above_price"] = _write(auctions.bids_above_price(bids, price), output, "bids_above_price")
+    return out
 
 
 def sales_json_job(spark: SparkSession, input_path: str, output: str) -> dict[str, str]:
@@ -114,8 +122,12 @@ def fire_calls_job(spark: SparkSession, input_path: str, output: str,
     table = spark.read.parquet(out["with_timestamps"])
     ts = F.col("CallDateTS")
     out["records"] = _write(calls.calls_total(table), output, "records")
-    out["call_types"] = _write(calls.call_types(table), output, "call_types")
-    out["calls_by_type"] = _write(calls.calls_by_type(table, 35), output, "calls_by_type")
+    # One grouping by call type serves both the distinct types and the top 35.
+    out["type_counts"] = _write(group_count(table, ["CallType"]), output, "type_counts")
+    type_counts = spark.read.parquet(out["type_counts"])
+    out["call_types"] = _write(type_counts.select("CallType"), output, "call_types")
+    out["calls_by_type"] = _write(
+        top_k(type_counts, [F.desc("count"), F.asc_nulls_first("CallType")], 35), output, "calls_by_type")
     out["years"] = _write(table.select(F.year(ts)).distinct().agg(F.count(F.lit(1)).alias("years")),
                           output, "years")
     start = F.date_add(F.make_date(F.lit(year), F.lit(1), F.lit(1)), max(from_day, 1) - 1).cast("timestamp")

@@ -80,6 +80,10 @@ def test_fire_calls_job(spark, scratch):
     assert spark.read.parquet(paths["years"]).first().years == 3
     assert spark.read.parquet(paths["records"]).first().records == 7
     assert spark.read.parquet(paths["sample"]).count() == 5
+    top = [tuple(r) for r in spark.read.parquet(paths["calls_by_type"])
+           .orderBy(F.desc("count"), F.asc_nulls_first("CallType")).collect()]
+    assert top == [("Medical", 3), ("Alarm", 2), (None, 1), ("Rescue", 1)]
+    assert spark.read.parquet(paths["call_types"]).count() == 4
     assert len(spark.read.parquet(paths["with_timestamps"]).columns) == 34
 
 
