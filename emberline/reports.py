@@ -294,10 +294,12 @@ def filter_min_count(spark: SparkSession, d: str) -> DataFrame:
 
 
 def row_count(spark: SparkSession, d: str) -> DataFrame:
+    """Number of call records."""
     return count_rows(_calls(spark, d), "count")
 
 
 def distinct_values(spark: SparkSession, d: str) -> DataFrame:
+    """The distinct call types (NULL once)."""
     return _calls(spark, d).select("CallType").distinct()
 
 
@@ -310,14 +312,17 @@ def group_count(spark: SparkSession, d: str) -> DataFrame:
 
 
 def group_count_non_null(spark: SparkSession, d: str) -> DataFrame:
+    """Non-NULL bids per auction and item."""
     return _bids(spark, d).groupBy("auctionid", "item").agg(F.count("bid").alias("count"))
 
 
 def group_max(spark: SparkSession, d: str) -> DataFrame:
+    """Highest price per auction and item."""
     return _bids(spark, d).groupBy("auctionid", "item").agg(F.max("price").alias("max"))
 
 
 def global_sum(spark: SparkSession, d: str) -> DataFrame:
+    """Sum of the amount paid over all sales records."""
     return _records(spark, d).agg(F.sum("amountPaid").alias("sum"))
 
 
@@ -342,6 +347,7 @@ def top_k(spark: SparkSession, d: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, d: str) -> DataFrame:
+    """Twenty arbitrary call records, unchanged."""
     return _calls(spark, d).limit(20)
 
 
@@ -351,10 +357,12 @@ def explode_chars(spark: SparkSession, d: str) -> DataFrame:
 
 
 def parse_date_column(spark: SparkSession, d: str) -> DataFrame:
+    """Each call date string with its parsed timestamp (NULL when invalid)."""
     return _calls(spark, d).select("CallDate", parse_date("CallDate").alias("CallDateTS"))
 
 
 def parse_datetime_12h(spark: SparkSession, d: str) -> DataFrame:
+    """Each received date-time string with its parsed timestamp (NULL when invalid)."""
     return _calls(spark, d).select("ReceivedDtTm", parse_datetime("ReceivedDtTm").alias("ReceivedDtTmTS"))
 
 
@@ -365,10 +373,12 @@ def epoch_to_timestamp(spark: SparkSession, d: str) -> DataFrame:
 
 
 def extract_year(spark: SparkSession, d: str) -> DataFrame:
+    """Calendar year of every call date."""
     return _calls(spark, d).select(F.year(parse_date("CallDate")).alias("year"))
 
 
 def extract_day_of_year(spark: SparkSession, d: str) -> DataFrame:
+    """Day of year of every call date."""
     return _calls(spark, d).select(F.dayofyear(parse_date("CallDate")).alias("day_of_year"))
 
 
@@ -410,3 +420,20 @@ EXTRACT_YEAR_SQL = f"SELECT CAST(year({calls._d('CallDate')}) AS INTEGER) AS yea
 EXTRACT_DAY_OF_YEAR_SQL = f"SELECT CAST(dayofyear({calls._d('CallDate')}) AS INTEGER) AS day_of_year FROM fire_calls"
 REGISTER_VIEW_SQL = "SELECT * FROM auction_bids"
 SQL_QUERY_SQL = "SELECT auctionid, item, count(bid) AS BidCount FROM auction_bids GROUP BY 1, 2"
+
+
+def _inherit_docs() -> None:
+    """Give each binding above the docstring of the analysis it runs."""
+    for name, fn in list(globals().items()):
+        if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", None) != __name__:
+            continue
+        if fn.__doc__:
+            continue
+        for module in (words, auctions, sales, calls, call_models):
+            source = getattr(module, name, None)
+            if callable(source) and source.__doc__:
+                fn.__doc__ = source.__doc__
+                break
+
+
+_inherit_docs()
