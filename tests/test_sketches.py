@@ -3,19 +3,26 @@
 import math
 
 
+import pytest
+
 from emberline import reports
 from emberline.plans import words
 
 
-def test_approx_distinct_within_two_percent(spark, sf001):
-    bids = spark.read.parquet(f"{sf001}/auction_bids.parquet")
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
+def test_approx_distinct_within_two_percent(spark, folder):
+    bids = spark.read.parquet(f"{folder}/auction_bids.parquet")
     exact = bids.filter("auctionid IS NOT NULL").select("auctionid").distinct().count()
-    assert abs(reports.approx_auction_count(spark, sf001).first().auctions - exact) <= 0.02 * exact
-    calls = spark.read.parquet(f"{sf001}/fire_calls.parquet")
+    assert abs(reports.approx_auction_count(spark, folder).first().auctions - exact) <= 0.02 * exact
+    calls = spark.read.parquet(f"{folder}/fire_calls.parquet")
     exact = calls.filter("IncidentNumber IS NOT NULL").select("IncidentNumber").distinct().count()
-    assert abs(reports.approx_distinct_incidents(spark, sf001).first().incidents - exact) <= 0.02 * exact
-    exact = reports.word_count(spark, sf001).count()
-    assert abs(reports.approx_distinct_words(spark, sf001).first().distinct_words - exact) <= 0.02 * exact
+    assert abs(reports.approx_distinct_incidents(spark, folder).first().incidents - exact) <= 0.02 * exact
+    exact = reports.word_count(spark, folder).count()
+    assert abs(reports.approx_distinct_words(spark, folder).first().distinct_words - exact) <= 0.02 * exact
 
 
 def _rank_ok(sorted_values, value, q):
@@ -25,17 +32,17 @@ def _rank_ok(sorted_values, value, q):
     return any(abs(r - target) <= 0.01 * n + 1 for r in ranks)
 
 
-def test_approx_bid_count_quantiles(spark, sf001):
-    bids = spark.read.parquet(f"{sf001}/auction_bids.parquet")
+def test_approx_bid_count_quantiles(spark, folder):
+    bids = spark.read.parquet(f"{folder}/auction_bids.parquet")
     sizes = sorted(r[0] for r in bids.groupBy("auctionid", "item").count().select("count").collect())
-    got = reports.approx_bid_count_quantiles(spark, sf001).first()
+    got = reports.approx_bid_count_quantiles(spark, folder).first()
     for q, v in ((0.5, got.p50), (0.9, got.p90), (0.99, got.p99)):
         assert _rank_ok(sizes, v, q)
 
 
-def test_response_time_percentiles(spark, sf001):
-    pct = {r.CallType: r for r in reports.response_time_percentiles(spark, sf001).collect()}
-    calls = spark.read.parquet(f"{sf001}/fire_calls.parquet")
+def test_response_time_percentiles(spark, folder):
+    pct = {r.CallType: r for r in reports.response_time_percentiles(spark, folder).collect()}
+    calls = spark.read.parquet(f"{folder}/fire_calls.parquet")
     from emberline.functions.timeparse import parse_datetime, seconds_between
     secs = (calls.select("CallType", "RowID", seconds_between(parse_datetime("ReceivedDtTm"),
                                                               parse_datetime("OnSceneDtTm")).alias("s"))
@@ -49,8 +56,8 @@ def test_response_time_percentiles(spark, sf001):
         assert _rank_ok(values, pct[key].p50, 0.5) and _rank_ok(values, pct[key].p90, 0.9)
 
 
-def test_approx_top_words_bounds(spark, sf001):
-    lines = words.corpus_lines(spark.read.parquet(f"{sf001}/corpus_lines.parquet"))
+def test_approx_top_words_bounds(spark, folder):
+    lines = words.corpus_lines(spark.read.parquet(f"{folder}/corpus_lines.parquet"))
     exact = {r.word: r["count"] for r in words.word_count(lines).collect()}
     n = sum(exact.values())
     got = {r.word: r["count"] for r in words.approx_top_words(lines).collect()}
