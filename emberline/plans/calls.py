@@ -21,6 +21,7 @@ from emberline.functions.timeparse import DATE_COLUMNS, DATETIME_COLUMNS, parse_
 from emberline.operators.relational import count_rows, distinct_count, distinct_rows, group_count, top_k
 from emberline.operators.sketches import approx_distinct, approx_quantiles
 
+
 def calls_preview(calls: DataFrame, n: int = 5) -> DataFrame:
     """Any ``n`` records, unchanged: reads only as many rows as it needs."""
     return calls.limit(n)
@@ -271,11 +272,11 @@ CALLS_WITH_TIMESTAMPS_SQL = (
     + ", ".join([f"{_d(c)} AS {c}TS" for c in DATE_COLUMNS] + [f"{_dt(c)} AS {c}TS" for c in DATETIME_COLUMNS])
     + " FROM fire_calls"
 )
+_FAILURES_ROW = ("SELECT '{c}' AS source, count({c}) AS present, "
+                 "count(*) FILTER (WHERE {c} IS NOT NULL AND ({parsed}) IS NULL) AS failed FROM fire_calls")
 CALL_TIMESTAMP_FAILURES_SQL = " UNION ALL ".join(
-    [f"SELECT '{c}' AS source, count({c}) AS present, count(*) FILTER (WHERE {c} IS NOT NULL AND ({_d(c)}) IS NULL) AS failed FROM fire_calls"
-     for c in DATE_COLUMNS]
-    + [f"SELECT '{c}' AS source, count({c}) AS present, count(*) FILTER (WHERE {c} IS NOT NULL AND ({_dt(c)}) IS NULL) AS failed FROM fire_calls"
-       for c in DATETIME_COLUMNS])
+    [_FAILURES_ROW.format(c=c, parsed=_d(c)) for c in DATE_COLUMNS]
+    + [_FAILURES_ROW.format(c=c, parsed=_dt(c)) for c in DATETIME_COLUMNS])
 CALLS_PER_YEAR_SQL = f"""
 SELECT CAST(year({_d('CallDate')}) AS INTEGER) AS year, count(*) AS records, count(DISTINCT CallNumber) AS calls
 FROM fire_calls GROUP BY 1
@@ -333,6 +334,7 @@ GROUP BY units
 """
 FIRE_CALLS_DEDUP_SQL = "SELECT DISTINCT * FROM fire_calls"
 
+
 def _csv_round_trip_sql() -> str:
     """fire_calls as a CSV round trip returns it: empty strings read as NULL."""
     from emberline.sources.csv import FIRE_CALLS_SCHEMA
@@ -343,7 +345,8 @@ def _csv_round_trip_sql() -> str:
 
 READ_CSV_WITH_SCHEMA_SQL = _csv_round_trip_sql()
 CALL_TYPE_VARIANTS_SQL = """
-SELECT call_type_key, count(*) AS spellings, CAST(sum(n) AS BIGINT) AS records, arg_max(CallType, (n, CallType)) AS usual_spelling
+SELECT call_type_key, count(*) AS spellings, CAST(sum(n) AS BIGINT) AS records,
+       arg_max(CallType, (n, CallType)) AS usual_spelling
 FROM (SELECT lower(trim(CallType)) AS call_type_key, CallType, count(*) AS n
       FROM fire_calls WHERE CallType IS NOT NULL GROUP BY 1, 2)
 GROUP BY call_type_key HAVING count(*) > 1

@@ -95,10 +95,12 @@ def datetime_strings(draw):
 
 
 @settings(max_examples=5, deadline=None)
-@given(st.lists(date_strings(), min_size=50, max_size=200), st.lists(datetime_strings(), min_size=50, max_size=200))
+@given(st.lists(date_strings(), min_size=50, max_size=200),
+       st.lists(datetime_strings(), min_size=50, max_size=200))
 def test_strict_dates_match_the_rule(spark, dates, datetimes):
     values = dates + datetimes
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
-    got = {r.i: (r.d, r.t) for r in df.select("i", parse_date("v").alias("d"), parse_datetime("v").alias("t")).collect()}
+    parsed = df.select("i", parse_date("v").alias("d"), parse_datetime("v").alias("t"))
+    got = {r.i: (r.d, r.t) for r in parsed.collect()}
     for i, v in enumerate(values):
         assert got[i] == (date_rule(v), datetime_rule(v)), repr(v)
