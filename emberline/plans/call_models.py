@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.timeparse import parse_date, parse_datetime
@@ -110,16 +110,16 @@ def call_type_group_classifier(calls: DataFrame, holdout_year: int = 2017,
 
 
 def call_volume_forecast(calls: DataFrame, horizon: int = 28, until: str | None = None,
-                         level_days: int = 56) -> DataFrame:
+                         level_days: int = 56, calendar_smoothing: int = 0) -> DataFrame:
     """Forecast distinct calls per day and call type for ``horizon`` days after
     the data ends (or after ``until``, ignoring later records, to back-test).
 
     forecast = level x weekday factor x calendar factor, where the level is
     the type's mean daily calls over the last ``level_days`` days, the
-    weekday factor is the type's share on that weekday over the last 52
-    weeks, and the calendar factor -- pooled over all types -- is how busy
-    that month and day was in earlier years relative to their mean (it
-    catches the holiday peak). Means divide by calendar days, so days
+    weekday factor is that weekday's share of all calls over the last 52
+    weeks, and the calendar factor is how busy that month and day was in
+    earlier years relative to their mean (it catches the holiday peak).
+    Both factors are pooled over all types. Means divide by calendar days, so days
     without calls count as zeros without materialising them.
     """
     by_day = (calls
@@ -139,25 +139,31 @@ def call_volume_forecast(calls: DataFrame, horizon: int = 28, until: str | None
     recent = daily.withColumn("end", end).withColumn("age", F.datediff("end", "day"))
     level = (recent.filter(F.col("age") < level_days).groupBy("type_key", "end")
              .agg((F.sum("calls") / F.lit(level_days)).alias("level")))
-    year_window = recent.filter(F.col("age") < 364)
-    weekly = (year_window.groupBy("type_key").agg((F.sum("calls") / F.lit(364.0)).alias("mean364")))
-    weekday = (year_window.groupBy("type_key", F.dayofweek("day").alias("dow"))
-               .agg((F.sum("calls") / F.lit(52.0)).alias("dow_mean"))
-               .join(weekly, "type_key")
-               .select("type_key", "dow", (F.col("dow_mean") / F.col("mean364")).alias("dow_factor")))
+    # Weekday factors are pooled over all types (one row per weekday): per
+    # type they would rest on a few calls per weekday and add noise.
+    by_dow = (recent.filter(F.col("age") < 364)
+              .groupBy(F.dayofweek("day").alias("dow")).agg(F.sum("calls").alias("dow_calls")))
+    weekday = by_dow.select("dow", (F.col("dow_calls") * 7.0 / F.sum("dow_calls").over(Window.partitionBy()))
+                            .alias("dow_factor"))
 
     totals = daily.groupBy("day").agg(F.sum("calls").alias("total"))
     yearly = totals.groupBy(F.year("day").alias("y")).agg(
         (F.sum("total") / F.count(F.lit(1))).alias("year_mean"))
-    calendar = (totals.join(yearly, F.year("day") == F.col("y"))
-                .groupBy(F.month("day").alias("m"), F.dayofmonth("day").alias("dm"))
-                .agg(F.avg(F.col("total") / F.col("year_mean")).alias("cal_factor")))
+    # Each day's ratio to its year's mean also counts for its neighbours
+    # within ``calendar_smoothing`` days, which steadies the factor without
+    # flattening a peak that lasts several days.
+    ratios = (totals.join(yearly, F.year("day") == F.col("y"))
+              .select("day", (F.col("total") / F.col("year_mean")).alias("ratio")))
+    shifts = F.explode(F.sequence(F.lit(-calendar_smoothing), F.lit(calendar_smoothing))).alias("shift")
+    calendar = (ratios.select("day", "ratio", shifts)
+                .select(F.date_add("day", F.col("shift")).alias("target"), "ratio")
+                .groupBy(F.month("target").alias("m"), F.dayofmonth("target").alias("dm"))
+                .agg(F.avg("ratio").alias("cal_factor")))
 
     days = level.select("type_key", "level",
                         F.explode(F.sequence(F.date_add("end", 1), F.date_add("end", horizon))).alias("day"))
     return (days
-            .join(weekday, (days.type_key == weekday.type_key) & (F.dayofweek(days.day) == weekday.dow), "left")
-            .drop(weekday.type_key)
+            .join(weekday, F.dayofweek(days.day) == weekday.dow, "left")
             .join(calendar, (F.month("day") == F.col("m")) & (F.dayofmonth("day") == F.col("dm")), "left")
             .join(spelling, "type_key")
             .select("CallType", "day",
