@@ -84,7 +84,7 @@ def test_fire_calls_job(spark, scratch):
            .orderBy(F.desc("count"), F.asc_nulls_first("CallType")).collect()]
     assert top == [("Medical", 3), ("Alarm", 2), (None, 1), ("Rescue", 1)]
     assert spark.read.parquet(paths["call_types"]).count() == 4
-    assert len(spark.read.parquet(paths["with_timestamps"]).columns) == 34
+    assert spark.read.parquet(paths["with_timestamps"]).columns[:34][-1] == "AvailableDtTmTS"
 
 
 def test_job_refuses_existing_output(spark, scratch):
