@@ -210,7 +210,9 @@ def start_cumulative_word_count(stream: DataFrame, output: str, checkpoint: str,
     words whose count changed, into its own ``batch_id`` partition. For a
     large vocabulary use the RocksDB state store provider
     (``spark.sql.streaming.stateStore.providerClass``), which keeps state on
-    local disk instead of executor memory.
+    local disk instead of executor memory. The number of state partitions
+    is ``spark.sql.shuffle.partitions`` at the query's first start and stays
+    fixed in the checkpoint, so size it for the vocabulary before starting.
     """
     counts = (stream.select(F.explode(tokens("value")).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
