@@ -99,9 +99,13 @@ def stream_words(lines: DataFrame) -> DataFrame:
 
 
 def start_table_append(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
-                       partition_by: list[str] | None = None) -> StreamingQuery:
+                       partition_by: list[str] | None = None,
+                       files_per_batch: int | None = None) -> StreamingQuery:
     """Append a stream's rows to a Parquet table; the file sink's commit log
-    makes each micro-batch land exactly once."""
+    makes each micro-batch land exactly once. ``files_per_batch`` caps the
+    tasks, and so the files, that write one micro-batch."""
+    if files_per_batch:
+        stream = stream.coalesce(files_per_batch)
     writer = stream.writeStream.format("parquet").outputMode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -230,13 +234,13 @@ def read_cumulative_word_count(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_lines_archive(stream: DataFrame, output: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
     """Append every received row, with its UTC ``arrival_date``, to a Parquet
     table partitioned by that date. The file sink commits each micro-batch
     in its log, so rows are written exactly once across restarts; read the
     table with ``spark.read.parquet(output)`` to see committed rows only."""
     rows = stream.select("seq", "arrived_at", "value", F.to_date("arrived_at").alias("arrival_date"))
-    return start_table_append(rows, output, checkpoint, trigger, ["arrival_date"])
+    return start_table_append(rows, output, checkpoint, trigger, ["arrival_date"], files_per_batch)
 
 
 # DuckDB statements over the ``feed_lines`` table, used as oracles.

@@ -55,8 +55,9 @@ def test_archive_is_exactly_once(spark, scratch):
     src, out, ckpt = scratch("feed"), scratch("out"), scratch("ckpt")
     stage(spark, src, [[(1, "a"), (1, "a")], [(86400, "b")]])
     stream = feed.line_stream(spark, src, max_files_per_trigger=1)
-    feed.start_lines_archive(stream, out, ckpt, {"availableNow": True}).awaitTermination()
-    feed.start_lines_archive(feed.line_stream(spark, src), out, ckpt, {"availableNow": True}).awaitTermination()
+    feed.start_lines_archive(stream, out, ckpt, {"availableNow": True}, files_per_batch=1).awaitTermination()
+    feed.start_lines_archive(feed.line_stream(spark, src), out, ckpt, {"availableNow": True},
+                             files_per_batch=1).awaitTermination()
     back = spark.read.parquet(out)
     assert back.count() == 3
     assert sorted(str(r.arrival_date) for r in back.select("arrival_date").distinct().collect()) == \
