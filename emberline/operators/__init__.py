@@ -1,6 +1,7 @@
 """Reusable relational building blocks."""
 
 from emberline.operators.relational import (
+    bounded_broadcast,
     count_rows,
     distinct_count,
     distinct_rows,
@@ -20,6 +21,7 @@ __all__ = [
     "approx_distinct",
     "approx_quantiles",
     "approx_top_items",
+    "bounded_broadcast",
     "count_rows",
     "distinct_count",
     "distinct_rows",

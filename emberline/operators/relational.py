@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Largest table (rows) that is broadcast to every task.
+BROADCAST_MAX_ROWS = 200_000
+
+
 def count_rows(df: DataFrame, name: str = "count") -> DataFrame:
     """One row: the number of rows of ``df`` (BIGINT)."""
     return df.agg(F.count(F.lit(1)).alias(name))
@@ -65,3 +69,17 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     the shuffle carries only the projection.
     """
     return df.distinct()
+
+
+def bounded_broadcast(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``table`` marked for broadcast only when it has at most ``max_rows`` rows.
+
+    The table is checkpointed first (to the shared checkpoint folder), so
+    counting it and joining it read the same stored rows and its lineage is
+    cut; a session without a checkpoint folder counts it and recomputes it
+    for the join instead. Above the bound it is returned unmarked and joins
+    by shuffle.
+    """
+    has_dir = table.sparkSession.sparkContext.getCheckpointDir() is not None
+    stored = table.checkpoint(eager=True) if has_dir else table
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

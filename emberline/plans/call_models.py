@@ -14,13 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.timeparse import parse_date, parse_datetime
+from emberline.operators.relational import bounded_broadcast
 
 # The four call type groups a call can belong to.
 CALL_TYPE_GROUPS = ("Life Threat", "Non Life Threat", "Alarm", "Fire")
 
-# Largest model table (rows) that is broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
-
 # Feature sets tried from the most specific to the least; a call type is
 # compared after trimming spaces and folding case, since the same type is
 # written several ways.
@@ -60,20 +58,6 @@ def fit_group_model(train: DataFrame, levels: Sequence[Sequence[str]] = DEFAULT_
     return tables, fallback
 
 
-def bounded_broadcast(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``table`` marked for broadcast only when it has at most ``max_rows`` rows.
-
-    The table is checkpointed first (to the shared checkpoint folder), so
-    counting it and joining it read the same stored rows and its lineage is
-    cut; a session without a checkpoint folder counts it and recomputes it
-    for the join instead. Above the bound it is returned unmarked and joins
-    by shuffle.
-    """
-    has_dir = table.sparkSession.sparkContext.getCheckpointDir() is not None
-    stored = table.checkpoint(eager=True) if has_dir else table
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
-
-
 def apply_group_model(records: DataFrame, tables: list[DataFrame], fallback: str,
                       levels: Sequence[Sequence[str]] = DEFAULT_LEVELS) -> DataFrame:
     """Add ``predicted``: the label of the most specific matching table.

@@ -16,6 +16,7 @@ from emberline.functions.timeparse import parse_date, parse_datetime
 from emberline.operators import relational
 from emberline.operators.relational import count_rows
 from emberline.plans import auctions, call_models, calls, sales, words
+from emberline.streaming import feed
 from emberline.sources.json import parse_purchase_lines
 from emberline.sources.tables import load_table
 
@@ -264,6 +265,13 @@ def call_volume_forecast(spark: SparkSession, d: str) -> DataFrame:
     return call_models.call_volume_forecast(_calls(spark, d))
 
 
+# Received line feed
+def feed_lateness(spark: SparkSession, d: str) -> DataFrame:
+    """Per 10-second arrival window: lines, out-of-order lines and the largest
+    lateness, for sizing a stream watermark."""
+    return feed.feed_lateness(load_table(spark, d, "feed_lines"))
+
+
 # Building blocks, each applied to a whole table. They are the single
 # operators the analyses above are composed of, runnable on their own.
 def project(spark: SparkSession, d: str) -> DataFrame:

@@ -19,12 +19,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberline.functions.text import tokens
 from emberline.operators.ranking import top_k_per_group
+from emberline.operators.relational import bounded_broadcast
 
 FEED_SCHEMA = "seq BIGINT, arrived_at TIMESTAMP, value STRING"
 BATCH = "10 seconds"
@@ -113,6 +114,34 @@ def start_table_append(stream: DataFrame, output: str, checkpoint: str, trigger:
             .trigger(**(trigger or {"processingTime": BATCH})).start())
 
 
+def feed_lateness(lines: DataFrame, width: str = BATCH, block_size: int = 1_000_000) -> DataFrame:
+    """Per arrival window of a received feed: ``lines``, ``late_lines`` (lines
+    that arrived earlier than some line with a smaller ``seq``, i.e. out of
+    order) and ``max_lateness_seconds`` (DOUBLE, microsecond-exact: how far
+    the latest of those earlier arrivals was ahead). A guide for sizing a
+    watermark.
+
+    The running maximum of ``arrived_at`` in ``seq`` order is computed in
+    two levels so no task sees more than one block: maxima per block of
+    ``block_size`` consecutive sequence numbers, a prefix over those (one
+    row per block), and a running maximum inside each block.
+    """
+    blocked = lines.select("seq", "arrived_at", F.floor(F.col("seq") / block_size).alias("block"))
+    per_block = blocked.groupBy("block").agg(F.max("arrived_at").alias("block_max"))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before_block = per_block.select("block", F.max("block_max").over(earlier).alias("before_block"))
+    in_block = Window.partitionBy("block").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    prior = (blocked.withColumn("in_block", F.max("arrived_at").over(in_block))
+             .join(bounded_broadcast(before_block), "block")
+             .withColumn("prior", F.greatest("in_block", "before_block")))
+    late = F.col("arrived_at") < F.col("prior")
+    lateness = (F.unix_micros("prior") - F.unix_micros("arrived_at")) / F.lit(1_000_000.0)
+    return (prior.groupBy(F.window("arrived_at", width).start.alias("batch_start"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count(F.when(late, 1)).alias("late_lines"),
+                 F.max(F.when(late, lateness)).alias("max_lateness_seconds")))
+
+
 def _replace_partition(df: DataFrame, path: str, batch_id: int, files: int | None = None) -> None:
     # Dynamic overwrite replaces only the batch_id=<n> partition present in
     # ``df``: output this same query wrote for micro-batch n before a
@@ -280,6 +309,19 @@ WITH arrays AS (
 )
 SELECT seq, arrived_at, CAST(unnest(range(1, len(t) + 1)) AS INTEGER) AS pos, unnest(t) AS word FROM arrays
 """
+FEED_LATENESS_SQL = """
+WITH m AS (
+  SELECT arrived_at,
+         max(arrived_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM feed_lines
+)
+SELECT time_bucket(INTERVAL '10 seconds', arrived_at AT TIME ZONE 'UTC') AS batch_start,
+       count(*) AS lines,
+       count(*) FILTER (WHERE arrived_at < prior) AS late_lines,
+       max(CASE WHEN arrived_at < prior THEN (epoch_us(prior) - epoch_us(arrived_at)) / 1000000.0 END)
+         AS max_lateness_seconds
+FROM m GROUP BY 1
+"""
 STREAM_LINES_ARCHIVE_SQL = """
 SELECT seq, arrived_at, value, CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS arrival_date FROM feed_lines
 """

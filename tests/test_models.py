@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from emberline import reports
 from emberline.functions.timeparse import parse_datetime
+from emberline.operators import relational
 from emberline.plans import call_models
 
 
@@ -51,9 +52,9 @@ def test_forecast_beats_flat_mean_on_held_out_weeks(spark, sf001):
 
 def test_bounded_broadcast_respects_the_bound(spark):
     small = spark.range(10)
-    plan = small.join(call_models.bounded_broadcast(small, max_rows=100), "id")
+    plan = small.join(relational.bounded_broadcast(small, max_rows=100), "id")
     assert "BroadcastHashJoin" in plan._jdf.queryExecution().executedPlan().toString()
-    big = call_models.bounded_broadcast(spark.range(1000), max_rows=100)
+    big = relational.bounded_broadcast(spark.range(1000), max_rows=100)
     joined = spark.range(1000).join(big, "id")
     joined.collect()
     assert "ResolvedHint (strategy=broadcast)" not in joined._jdf.queryExecution().analyzed().toString()

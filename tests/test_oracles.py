@@ -62,6 +62,7 @@ CASES = {
     "units_per_call": (reports.units_per_call, calls.UNITS_PER_CALL_SQL),
     "auction_price_consistency": (reports.auction_price_consistency, auctions.AUCTION_PRICE_CONSISTENCY_SQL),
     "call_type_variants": (reports.call_type_variants, calls.CALL_TYPE_VARIANTS_SQL),
+    "feed_lateness": (reports.feed_lateness, feed.FEED_LATENESS_SQL),
     "project": (reports.project, reports.PROJECT_SQL),
     "filter_sql": (reports.filter_sql, reports.FILTER_SQL_SQL),
     "filter_columns": (reports.filter_columns, reports.FILTER_COLUMNS_SQL),
