@@ -67,15 +67,24 @@ def word_count_by_file(lines: DataFrame) -> DataFrame:
     return group_count(tok, ["path", "word"])
 
 
-def letter_frequency(lines: DataFrame) -> DataFrame:
+def letter_frequency(lines: DataFrame, method: str = "words") -> DataFrame:
     """``ch, count``: every character of every line except the space, weighted
     by how often it occurs.
 
     The space is the only separator, so a line's non-space characters are
-    exactly those of its tokens. Words are counted first -- a reduction by
-    orders of magnitude on natural text -- and each distinct word's
-    characters are then weighted by its count.
+    exactly those of its tokens. With ``method="words"`` (the default) words
+    are counted first -- far fewer rows than characters on natural text --
+    and each distinct word's characters are then weighted by its count; the
+    shuffle carries each task's vocabulary. With ``method="chars"`` every
+    character is exploded and counted directly: more work per row, but each
+    task shuffles only the distinct characters it saw, which can win when
+    the vocabulary is very large. Both give the same counts.
     """
+    if method == "chars":
+        chars = lines.select(F.explode(characters("line")).alias("ch")).filter(F.col("ch") != " ")
+        return group_count(chars, ["ch"])
+    if method != "words":
+        raise ValueError(f"method must be 'words' or 'chars', not {method!r}")
     exploded = word_count(lines).select(F.explode(characters("word")).alias("ch"), "count")
     return exploded.groupBy("ch").agg(F.sum("count").alias("count"))
 

@@ -88,3 +88,10 @@ def test_empty_corpus(spark):
     empty = corpus(spark, [])
     assert words.word_count(empty).count() == 0
     assert words.char_count(empty).count() == 0
+
+
+def test_letter_frequency_methods_agree(spark, sf001):
+    lines = words.corpus_lines(spark.read.parquet(f"{sf001}/corpus_lines.parquet"))
+    by_words = words.letter_frequency(lines, method="words")
+    by_chars = words.letter_frequency(lines, method="chars")
+    assert by_words.exceptAll(by_chars).count() == 0 and by_chars.exceptAll(by_words).count() == 0
