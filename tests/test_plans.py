@@ -52,3 +52,9 @@ def test_top_k_per_group_limits_before_the_shuffle(spark):
     big_k = top_k_per_group(df, ["g"], [F.desc("v")], 1500)
     assert sorted(tuple(r) for r in small.collect()) == \
         sorted(tuple(r) for r in big_k.filter("rank <= 5").collect())
+
+
+def test_year_prefilter_reaches_scan(spark, sf001):
+    formatted = reports.calls_per_day(spark, sf001)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert "StringEndsWith(CallDate,/2016)" in formatted
