@@ -65,3 +65,12 @@ def test_units_per_call_sums_to_calls(spark, sf001):
     total = reports.units_per_call(spark, sf001).agg(F.sum("calls")).first()[0]
     distinct = spark.read.parquet(f"{sf001}/fire_calls.parquet").select("CallNumber").distinct().count()
     assert total == distinct
+
+
+def test_preview_rows_come_from_the_table(spark, data_root):
+    from emberline import reports
+    folder = f"{data_root}/odd"
+    preview = reports.calls_preview(spark, folder)
+    table = spark.read.parquet(f"{folder}/fire_calls.parquet")
+    assert preview.count() == 5
+    assert preview.exceptAll(table).count() == 0
