@@ -53,10 +53,12 @@ def sort_spread(df: DataFrame, order: Sequence[Column], spread: Sequence[Column]
     """Global sort by ``order``; ``spread`` columns only break ties.
 
     A range-partitioned sort cuts partitions at sampled key boundaries, so a
-    key holding a third of all rows would land in one task. Adding the other
-    columns as tie-breaks lets the sampler cut inside that key.
+    key holding a third of all rows would land in one task. The other
+    columns, and last a per-row id, act as tie-breaks that let the sampler
+    cut inside that key -- even through a group of identical copies. Rows
+    equal in ``order`` come out in no particular order.
     """
-    return df.orderBy(*order, *spread)
+    return df.orderBy(*order, *spread, F.monotonically_increasing_id())
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

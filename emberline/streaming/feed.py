@@ -126,7 +126,11 @@ def feed_lateness(lines: DataFrame, width: str = BATCH, block_size: int = 1_000_
     ``block_size`` consecutive sequence numbers, a prefix over those (one
     row per block), and a running maximum inside each block.
     """
-    blocked = lines.select("seq", "arrived_at", F.floor(F.col("seq") / block_size).alias("block"))
+    # Rows equal in seq and arrival are copies and share their late flag:
+    # collapse them (with a count) so a large group of copies cannot swell
+    # one block.
+    blocked = (lines.groupBy("seq", "arrived_at").agg(F.count(F.lit(1)).alias("copies"))
+               .withColumn("block", F.floor(F.col("seq") / block_size)))
     per_block = blocked.groupBy("block").agg(F.max("arrived_at").alias("block_max"))
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     before_block = per_block.select("block", F.max("block_max").over(earlier).alias("before_block"))
@@ -137,8 +141,8 @@ def feed_lateness(lines: DataFrame, width: str = BATCH, block_size: int = 1_000_
     late = F.col("arrived_at") < F.col("prior")
     lateness = (F.unix_micros("prior") - F.unix_micros("arrived_at")) / F.lit(1_000_000.0)
     return (prior.groupBy(F.window("arrived_at", width).start.alias("batch_start"))
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.count(F.when(late, 1)).alias("late_lines"),
+            .agg(F.sum("copies").alias("lines"),
+                 F.coalesce(F.sum(F.when(late, F.col("copies"))), F.lit(0)).cast("bigint").alias("late_lines"),
                  F.max(F.when(late, lateness)).alias("max_lateness_seconds")))
 
 
