@@ -96,3 +96,21 @@ def test_text_files_as_a_feed(spark, scratch):
     feed.start_window_word_counts(stream, out, ckpt, {"availableNow": True}).awaitTermination()
     totals = (feed.read_window_word_counts(spark, out).groupBy("word").agg(F.sum("count").alias("n")))
     assert sorted(tuple(r) for r in totals.collect()) == [("", 2), ("a", 2), ("b", 2), ("c", 1)]
+
+
+def test_each_micro_batch_emits_its_top_words(spark, scratch):
+    src, out, top, ckpt = scratch("feed"), scratch("out"), scratch("top"), scratch("ckpt")
+    stage(spark, src, [[(1, "a b a")], [(12, "c c d")]])
+    stream = feed.line_stream(spark, src, max_files_per_trigger=1)
+    feed.start_window_word_counts(stream, out, ckpt, {"availableNow": True}, top_output=top, k=1).awaitTermination()
+    got = sorted((r.batch_id, r.word, r["count"], r["rank"]) for r in spark.read.parquet(top).collect())
+    assert got == [(0, "a", 2, 1), (1, "c", 2, 1)]
+
+
+def test_compaction_cutoff(spark, scratch):
+    src, out, ckpt, target = scratch("feed"), scratch("out"), scratch("ckpt"), scratch("compact")
+    stage(spark, src, [[(1, "a")], [(86400, "b")]])
+    stream = feed.line_stream(spark, src, max_files_per_trigger=1)
+    feed.start_window_word_counts(stream, out, ckpt, {"availableNow": True}).awaitTermination()
+    feed.compact_window_word_counts(spark, out, target, before="2017-01-11 00:00:00")
+    assert [r.word for r in spark.read.parquet(target).collect()] == ["a"]
