@@ -12,7 +12,14 @@ partition with dynamic partition overwrite. A micro-batch replayed after a
 failure or restart replaces its own earlier output, so output is exactly
 once. A window whose lines straddle micro-batches (late lines) simply has
 several partial rows; readers add them up. Nothing is dropped for lateness
-and no state grows with the number of windows.
+and no state grows with the number of windows. An optional watermark mode
+instead keeps windows in state and writes each once, complete.
+
+Sources: Parquet (or any file format) feed files, plain text files stamped
+with their arrival, or a socket. Besides word counts the module keeps
+running totals, appends an exactly-once archive, and measures how late
+out-of-order lines arrive (``feed_lateness``, a batch analysis of a received
+feed) to size a watermark.
 """
 
 from __future__ import annotations
