@@ -21,18 +21,39 @@ PURCHASE_SCHEMA = T.StructType([
 EXACT_AMOUNT = T.DecimalType(38, 18)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                    strict: bool = False) -> DataFrame:
     """JSON-lines files, one record per non-blank line.
 
     Without ``schema`` Spark infers one: a column per key found in any line,
     sorted by name; integers BIGINT, any fraction DOUBLE. A line that is not
     a JSON object gives a row of nulls with its text in ``_corrupt_record``,
     a column present only when such a line exists. Escapes are decoded.
+
+    Spark's reader accepts an object followed by more text as a record and
+    splits a line holding an array of objects into several records. With
+    ``strict`` each such line is one corrupt row instead. That costs a check
+    for whether any line is corrupt, which can read all lines when none is.
     """
     reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.json(path)
+    if not strict:
+        return reader.json(path)
+    inferred = schema if schema is not None else reader.json(path).schema
+    fields = [f for f in inferred.fields if f.name != CORRUPT]
+    with_corrupt = T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
+    lines = spark.read.text(path).filter(F.trim("value") != "")
+    parsed = lines.select("value", F.from_json("value", with_corrupt,
+                                               {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+                          .alias("r"))
+    bad = F.col(f"r.{CORRUPT}").isNotNull() | ~_object_shaped(F.col("value"))
+    cols = {f.name: F.when(~bad, F.col(f"r.{f.name}")).alias(f.name) for f in fields}
+    keep_corrupt = (CORRUPT in inferred.fieldNames()
+                    or parsed.filter(bad).limit(1).count() > 0)
+    if keep_corrupt:
+        cols[CORRUPT] = F.when(bad, F.col("value")).alias(CORRUPT)
+    return parsed.select(*[cols[name] for name in sorted(cols)])
 
 
 def _object_shaped(value: F.Column) -> F.Column:

@@ -59,3 +59,26 @@ def test_quarantine_job(spark, scratch):
     jobs.quarantine_json_files(spark, src, clean, bad)
     assert sorted(r.value for r in spark.read.text(bad).collect()) == ["[1, 2]", "not json"]
     assert sorted(r.a for r in spark.read.parquet(clean).collect()) == [1, 2]
+
+
+def test_strict_json_lines(spark, scratch):
+    # made-up lines: an object with trailing text and an array of objects
+    lines = ['{"b": 1, "a": "x"}', '{"a": "y"} trailing', '[{"a": "z"}, {"a": "w"}]', '', '{"b": 2}']
+    path = scratch("json-strict")
+    spark.createDataFrame([(v,) for v in lines], "value string").write.text(path)
+    lenient = json_source.read_json_lines(spark, path).collect()
+    strict = json_source.read_json_lines(spark, path, strict=True)
+    assert strict.columns == ["_corrupt_record", "a", "b"]
+    rows = strict.collect()
+    assert len(lenient) == 5 and len(rows) == 4
+    assert sorted(r._corrupt_record for r in rows if r._corrupt_record) == \
+        ['[{"a": "z"}, {"a": "w"}]', '{"a": "y"} trailing']
+    assert sorted(((r.a, r.b) for r in rows if not r._corrupt_record), key=lambda t: t[1]) == \
+        [("x", 1), (None, 2)]
+
+
+def test_strict_json_lines_without_bad_lines_has_no_corrupt_column(spark, scratch):
+    path = scratch("json-clean")
+    spark.createDataFrame([('{"a": 1}',), ('{"a": 2.5}',)], "value string").write.text(path)
+    strict = json_source.read_json_lines(spark, path, strict=True)
+    assert strict.columns == ["a"] and sorted(r.a for r in strict.collect()) == [1.0, 2.5]
