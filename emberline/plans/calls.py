@@ -203,7 +203,7 @@ def calls_by_neighborhood(calls: DataFrame) -> DataFrame:
 
 
 def units_per_call(calls: DataFrame) -> DataFrame:
-    """How many calls had 1, 2, 3, ... distinct units dispatched."""
+    """Number of calls by how many distinct units were dispatched to them."""
     per_call = calls.groupBy("CallNumber").agg(F.countDistinct("UnitID").alias("units"))
     return group_count(per_call, ["units"], "calls")
 

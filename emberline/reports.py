@@ -312,10 +312,12 @@ def distinct_values(spark: SparkSession, d: str) -> DataFrame:
 
 
 def distinct_count(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct auction ids over all bids, NULL counting once."""
     return relational.distinct_count(_bids(spark, d), ["auctionid"], "count")
 
 
 def group_count(spark: SparkSession, d: str) -> DataFrame:
+    """Rows per auction and item; NULL is a group."""
     return relational.group_count(_bids(spark, d), ["auctionid", "item"])
 
 
@@ -335,6 +337,7 @@ def global_sum(spark: SparkSession, d: str) -> DataFrame:
 
 
 def group_size_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Minimum, mean and maximum rows per item and auction."""
     return relational.group_size_stats(_bids(spark, d), ["item", "auctionid"])
 
 
@@ -351,6 +354,7 @@ def sort_ascending(spark: SparkSession, d: str) -> DataFrame:
 
 
 def top_k(spark: SparkSession, d: str) -> DataFrame:
+    """The 35 call types with the most records."""
     return calls.calls_by_type(_calls(spark, d), 35)
 
 
