@@ -38,3 +38,10 @@ def test_stream_command_processes_available_files(spark, scratch):
     got = sorted((r.word, r["count"]) for r in feed.read_window_word_counts(spark, out)
                  .filter(F.second("batch_start") == 0).collect())
     assert got == [("a", 2), ("b", 1)]
+
+
+def test_readme_lists_every_report():
+    import os
+    readme = open(os.path.join(os.path.dirname(os.path.dirname(__file__)), "README.md")).read()
+    missing = [name for name in cli.report_names() if f"| `{name}` |" not in readme]
+    assert not missing, missing
