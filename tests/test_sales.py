@@ -55,3 +55,11 @@ def test_quarantine_keeps_every_line(lines):
     assert sorted(r.value for r in bad.collect()) == ['{"transactionId":5,"customerId":9,"itemId"',
                                                        '{"transactionId":6,"customerId":9} trailing']
     assert records.count() + bad.count() == 7
+
+
+def test_sales_total_with_scale_is_exact(spark):
+    # made-up amounts whose double sum is not exact
+    recs = spark.createDataFrame([(0.1,), (0.2,), (0.3,), (None,)], "amountPaid double")
+    assert sales.sales_total(recs).first().total_paid != 0.6
+    exact = sales.sales_total(recs, scale=2).first().total_paid
+    assert exact == decimal.Decimal("0.60")
