@@ -104,3 +104,30 @@ def test_strict_dates_match_the_rule(spark, dates, datetimes):
     got = {r.i: (r.d, r.t) for r in parsed.collect()}
     for i, v in enumerate(values):
         assert got[i] == (date_rule(v), datetime_rule(v)), repr(v)
+
+
+corpus_strategy = st.lists(
+    st.tuples(st.sampled_from(["f1", "f2", "f3"]), st.lists(st.sampled_from(ALPHABET), max_size=10).map("".join)),
+    min_size=1, max_size=120)
+
+
+@settings(max_examples=5, deadline=None)
+@given(corpus_strategy)
+def test_positions_and_profiles_match_brute_force(spark, rows):
+    from emberline.plans import words
+    table = spark.createDataFrame([(p, i + 1, v) for i, (p, v) in enumerate(rows)],
+                                  "path string, line_no bigint, value string")
+    lines = words.corpus_lines(table)
+    got_words = sorted(tuple(r) for r in words.split_words(lines).collect())
+    want_words, profile = [], {}
+    for i, (path, value) in enumerate(rows):
+        line = value[:-1] if value.endswith("\r") else value
+        toks = split_like_java(line)
+        want_words += [(path, i + 1, pos + 1, w) for pos, w in enumerate(toks)]
+        n, empty, spaces, tok, chars = profile.get(path, (0, 0, 0, 0, 0))
+        profile[path] = (n + 1, empty + (line == ""), spaces + (line != "" and line.strip(" ") == ""),
+                         tok + len(toks), chars + len(line))
+    assert got_words == sorted(want_words)
+    got_profile = {r.path: (r.lines, r.empty_lines, r.space_lines, r.tokens, r.chars)
+                   for r in words.line_profile(lines).collect()}
+    assert got_profile == profile
