@@ -131,3 +131,24 @@ def test_positions_and_profiles_match_brute_force(spark, rows):
     got_profile = {r.path: (r.lines, r.empty_lines, r.space_lines, r.tokens, r.chars)
                    for r in words.line_profile(lines).collect()}
     assert got_profile == profile
+
+
+@settings(max_examples=5, deadline=None)
+@given(lines_strategy)
+def test_counts_match_brute_force(spark, values):
+    from collections import Counter
+
+    from emberline.plans import words
+    table = spark.createDataFrame([("f", i + 1, v) for i, v in enumerate(values)],
+                                  "path string, line_no bigint, value string")
+    lines = words.corpus_lines(table)
+    stripped = [v[:-1] if v.endswith("\r") else v for v in values]
+    word_counts = Counter(w for line in stripped for w in split_like_java(line))
+    kept = [w for w, c in word_counts.items() if c >= 2]
+    char_counts = Counter(ch for w in kept for ch in w)
+    letters = Counter(ch for line in stripped for ch in line if ch != " ")
+    assert dict((r.word, r["count"]) for r in words.word_count(lines).collect()) == dict(word_counts)
+    assert dict((r.ch, r["count"]) for r in words.char_count(lines).collect()) == dict(char_counts)
+    for method in ("words", "chars"):
+        got = dict((r.ch, r["count"]) for r in words.letter_frequency(lines, method).collect())
+        assert got == dict(letters), method
