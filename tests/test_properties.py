@@ -152,3 +152,58 @@ def test_counts_match_brute_force(spark, values):
     for method in ("words", "chars"):
         got = dict((r.ch, r["count"]) for r in words.letter_frequency(lines, method).collect())
         assert got == dict(letters), method
+
+
+# made-up sales records: random key order, spacing, missing keys, nulls,
+# integer or decimal amounts, escaped names, and damaged lines
+record_strategy = st.fixed_dictionaries(
+    {"transactionId": st.integers(1, 10**12)},
+    optional={"customerId": st.one_of(st.none(), st.integers(1, 10**7)),
+              "itemName": st.one_of(st.none(), st.sampled_from(["lamp", "Lamp ", "café", "café", "ü"])),
+              "amountPaid": st.one_of(st.none(), st.integers(-500, 5000),
+                                      st.decimals("-500", "5000", places=2).map(float)),
+              "coupon": st.just("X1")})
+
+
+@st.composite
+def sales_line(draw):
+    import json
+    rec = draw(record_strategy)
+    keys = draw(st.permutations(list(rec)))
+    text = json.dumps({k: rec[k] for k in keys}, ensure_ascii=draw(st.booleans()),
+                      separators=draw(st.sampled_from([(",", ":"), (", ", ": ")])))
+    damage = draw(st.sampled_from(["none", "none", "none", "truncate", "trailing", "array"]))
+    if damage == "truncate":
+        text = text[: max(1, len(text) // 2)]
+    elif damage == "trailing":
+        text = text + " x"
+    elif damage == "array":
+        text = "[" + text + "]"
+    return text
+
+
+def parse_rule(line: str):
+    import json
+    fields = ("transactionId", "customerId", "itemId", "itemName", "amountPaid")
+    try:
+        obj = json.loads(line)
+    except ValueError:
+        obj = None
+    if not isinstance(obj, dict):
+        return tuple([None] * 5)
+    out = []
+    for f in fields:
+        v = obj.get(f)
+        if f == "amountPaid" and v is not None:
+            v = float(v)
+        out.append(v)
+    return tuple(out)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(sales_line(), min_size=1, max_size=80))
+def test_sales_lines_match_the_json_rule(spark, lines):
+    from emberline.sources.json import parse_purchase_lines
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    got = sorted((tuple(r) for r in parse_purchase_lines(df).collect()), key=repr)
+    assert got == sorted((parse_rule(v) for v in lines), key=repr)
