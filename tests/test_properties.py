@@ -207,3 +207,27 @@ def test_sales_lines_match_the_json_rule(spark, lines):
     df = spark.createDataFrame([(v,) for v in lines], "value string")
     got = sorted((tuple(r) for r in parse_purchase_lines(df).collect()), key=repr)
     assert got == sorted((parse_rule(v) for v in lines), key=repr)
+
+
+# Microseconds after a window start: on, just before and just after the
+# 10-second boundaries, and a day later.
+OFFSETS = [0, 9_999_999, 10_000_000, 10_000_001, 19_999_999, 25_000_000, 86_400_000_000]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(OFFSETS), st.lists(st.sampled_from(ALPHABET), max_size=8).map("".join)),
+                min_size=1, max_size=60))
+def test_window_counts_match_brute_force(spark, events):
+    from collections import Counter
+
+    from emberline.streaming import feed
+    t0 = dt.datetime(2017, 1, 10, 9, 0, 0)
+    rows = [(i, t0 + dt.timedelta(microseconds=us), v) for i, (us, v) in enumerate(events)]
+    got = {(r.batch_start, r.word): r["count"]
+           for r in feed.window_word_counts(spark.createDataFrame(rows, feed.FEED_SCHEMA)).collect()}
+    want = Counter()
+    for _, at, value in rows:
+        start = t0 + dt.timedelta(seconds=(at - t0).total_seconds() // 10 * 10)
+        for w in split_like_java(value):
+            want[(start, w)] += 1
+    assert got == dict(want)
