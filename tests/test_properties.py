@@ -231,3 +231,38 @@ def test_window_counts_match_brute_force(spark, events):
         for w in split_like_java(value):
             want[(start, w)] += 1
     assert got == dict(want)
+
+
+bid_rows = st.lists(st.tuples(
+    st.sampled_from([None, 1, 2, 3]),                      # auctionid
+    st.sampled_from([None, 10.0, 20.0, 20.0]),             # bid
+    st.sampled_from([0.5, 1.0, 1.0]),                      # bidtime
+    st.sampled_from([None, "Amy", "bob", "Bob", "é"]),     # bidder
+    st.sampled_from([None, 100.0, 101.0])),                # price
+    min_size=1, max_size=60)
+
+
+@settings(max_examples=8, deadline=None)
+@given(bid_rows)
+def test_auction_rules_match_brute_force(spark, rows):
+    from emberline.plans import auctions
+    data = [(a, b, t, who, 1, 1.0, p, "lamp") for a, b, t, who, p in rows]
+    bids = spark.createDataFrame(data, "auctionid bigint, bid double, bidtime double, bidder string, "
+                                       "bidderrate int, openbid double, price double, item string")
+    best = {}
+    for a, b, t, who, _ in rows:
+        if a is None or b is None:
+            continue
+        key = (-b, t, who is None, (who or "").encode())
+        if a not in best or key < best[a][0]:
+            best[a] = (key, (a, who, b, t))
+    got = sorted(tuple(r) for r in auctions.winning_bids(bids).collect())
+    assert got == sorted(v for _, v in best.values())
+    pairs = {}
+    for a, b, _, _, p in rows:
+        n, nb, mp = pairs.get(a, (0, 0, None))
+        pairs[a] = (n + 1, nb + (b is not None), p if mp is None else (mp if p is None else max(mp, p)))
+    counts = {r.auctionid: r["count"] for r in auctions.bids_per_item(bids).collect()}
+    bid_counts = {r.auctionid: r.BidCount for r in auctions.auction_bid_counts(bids).collect()}
+    max_price = {r.auctionid: r.MaxPrice for r in auctions.auction_max_price(bids).collect()}
+    assert {a: (counts[a], bid_counts[a], max_price[a]) for a in counts} == pairs
