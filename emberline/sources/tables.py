@@ -1,4 +1,4 @@
-"""Parquet tables kept one per file or folder inside a data folder."""
+"""The input tables, from a folder of Parquet files or from the catalog."""
 
 from __future__ import annotations
 
@@ -6,11 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+CATALOG_PREFIX = "catalog:"
+
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` (a file or a folder of parts).
+    """Read the table ``name`` from ``tables_dir``.
 
-    Parquet scans receive pushed-down filters and read only the columns a
-    plan uses, so callers select and filter after loading.
+    ``tables_dir`` is either a folder holding ``<name>.parquet`` (a file or a
+    folder of parts), or ``catalog:`` / ``catalog:<database>`` to read the
+    session catalog's table or view of that name. Scans receive pushed-down
+    filters and read only the columns a plan uses, so callers select and
+    filter after loading.
     """
+    if tables_dir.startswith(CATALOG_PREFIX):
+        database = tables_dir[len(CATALOG_PREFIX):].strip()
+        return spark.table(f"{database}.{name}" if database else name)
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))

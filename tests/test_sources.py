@@ -82,3 +82,11 @@ def test_strict_json_lines_without_bad_lines_has_no_corrupt_column(spark, scratc
     spark.createDataFrame([('{"a": 1}',), ('{"a": 2.5}',)], "value string").write.text(path)
     strict = json_source.read_json_lines(spark, path, strict=True)
     assert strict.columns == ["a"] and sorted(r.a for r in strict.collect()) == [1.0, 2.5]
+
+
+def test_tables_from_the_catalog(spark, sf001):
+    from emberline import reports
+    spark.read.parquet(f"{sf001}/auction_bids.parquet").createOrReplaceTempView("auction_bids")
+    from_catalog = reports.bids_per_item(spark, "catalog:")
+    from_files = reports.bids_per_item(spark, sf001)
+    assert from_catalog.exceptAll(from_files).count() == 0 and from_files.exceptAll(from_catalog).count() == 0
