@@ -45,3 +45,15 @@ def test_readme_lists_every_report():
     readme = open(os.path.join(os.path.dirname(os.path.dirname(__file__)), "README.md")).read()
     missing = [name for name in cli.report_names() if f"| `{name}` |" not in readme]
     assert not missing, missing
+
+
+def test_module_runs_as_a_program(spark, scratch, sf001):
+    import os
+    import subprocess
+    import sys
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = scratch("cli-process")
+    env = dict(os.environ, PYTHONPATH=root + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    subprocess.run([sys.executable, "-m", "emberline", "--master", "local[2]", "report", "winning_bids", sf001, out],
+                   env=env, check=True, capture_output=True, timeout=600)
+    assert spark.read.parquet(out).count() > 0
