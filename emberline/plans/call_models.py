@@ -81,15 +81,19 @@ def call_type_group_classifier(calls: DataFrame, holdout_year: int = 2017,
     Trains only on records whose received time parses to a year other than
     ``holdout_year`` (their labels are never read for the others), then
     predicts one of the four groups for every distinct ``RowID``.
+
+    Training is a grouped count over the raw rows (map-side partial counts,
+    no de-duplication: a repeated row only repeats a vote). Scoring
+    de-duplicates a narrow projection -- rows equal in ``RowID`` are copies --
+    and labels it through the broadcast model tables, so the records are
+    shuffled once.
     """
-    feats = (calls
-             .select("RowID", "CallTypeGroup", "OriginalPriority", "UnitType",
-                     _type_key().alias("type_key"),
-                     F.year(parse_datetime("ReceivedDtTm")).alias("year"))
-             .distinct())
-    train = feats.filter(F.coalesce(F.col("year") != holdout_year, F.lit(False)))
+    feats = calls.select("RowID", "OriginalPriority", "UnitType", _type_key().alias("type_key"))
+    year = F.year(parse_datetime("ReceivedDtTm"))
+    train = (calls.filter(F.coalesce(year != holdout_year, F.lit(False)))
+             .select("CallTypeGroup", "OriginalPriority", "UnitType", _type_key().alias("type_key")))
     tables, fallback = fit_group_model(train, min_support=min_support)
-    scored = apply_group_model(feats.drop("CallTypeGroup"), tables, fallback)
+    scored = apply_group_model(feats.distinct(), tables, fallback)
     return scored.select("RowID", "predicted")
 
 
