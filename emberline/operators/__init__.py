@@ -8,6 +8,7 @@ from emberline.operators.relational import (
     group_count,
     group_size_stats,
     sort_spread,
+    stored,
     top_k,
 )
 from emberline.operators.ranking import top_k_per_group
@@ -28,6 +29,7 @@ __all__ = [
     "group_count",
     "group_size_stats",
     "sort_spread",
+    "stored",
     "top_k",
     "top_k_per_group",
 ]

@@ -73,6 +73,16 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the session's checkpoint folder (shared
+    storage), so several branches of a plan read it instead of recomputing
+    it, and its lineage is cut. Without a checkpoint folder it is returned
+    as is. Use for small intermediate tables that a plan reads many times."""
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def bounded_broadcast(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``table`` marked for broadcast only when it has at most ``max_rows`` rows.
 
@@ -82,6 +92,5 @@ def bounded_broadcast(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     for the join instead. Above the bound it is returned unmarked and joins
     by shuffle.
     """
-    has_dir = table.sparkSession.sparkContext.getCheckpointDir() is not None
-    stored = table.checkpoint(eager=True) if has_dir else table
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    kept = stored(table)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept

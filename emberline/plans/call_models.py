@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.timeparse import parse_date, parse_datetime
-from emberline.operators.relational import bounded_broadcast
+from emberline.operators.relational import bounded_broadcast, stored
 
 # The four call type groups a call can belong to.
 CALL_TYPE_GROUPS = ("Life Threat", "Non Life Threat", "Alarm", "Fire")
@@ -116,7 +116,9 @@ def call_volume_forecast(calls: DataFrame, horizon: int = 28, until: str | None
               .filter(F.col("day").isNotNull() & F.col("type_key").isNotNull()))
     if until is not None:
         by_day = by_day.filter(F.col("day") <= F.to_date(F.lit(until)))
-    daily = by_day.groupBy("type_key", "day").agg(F.countDistinct("CallNumber").alias("calls"))
+    # One row per type and day: small, and read by every branch below, so it
+    # is computed once and stored.
+    daily = stored(by_day.groupBy("type_key", "day").agg(F.countDistinct("CallNumber").alias("calls")))
     spelling = (by_day.groupBy("type_key", "CallType").agg(F.count(F.lit(1)).alias("n"))
                 .groupBy("type_key").agg(F.max(F.struct("n", "CallType")).alias("s"))
                 .select("type_key", F.col("s.CallType").alias("CallType")))
