@@ -72,6 +72,18 @@ def duplicate_transactions(records: DataFrame) -> DataFrame:
             .filter(F.col("records") > 1))
 
 
+def sales_refunds(records: DataFrame) -> DataFrame:
+    """Per item name with at least one refund (a negative amount): refund
+    records, total refunded (negative) and net amount paid over all its
+    records."""
+    refund = F.col("amountPaid") < 0
+    return (records.groupBy("itemName")
+            .agg(F.count(F.when(refund, 1)).alias("refunds"),
+                 F.sum(F.when(refund, F.col("amountPaid"))).alias("refunded"),
+                 F.sum("amountPaid").alias("net_paid"))
+            .filter(F.col("refunds") > 0))
+
+
 # DuckDB statements over the ``purchase_json`` table, used as oracles. A line
 # that is not valid JSON, or not an object, is a record of NULLs.
 DUCKDB_RECORDS = """
@@ -114,3 +126,8 @@ SELECT value FROM purchase_json
 WHERE trim(value) <> ''
   AND NOT CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
 """
+SALES_REFUNDS_SQL = DUCKDB_RECORDS + """
+SELECT itemName, count(*) FILTER (WHERE amountPaid < 0) AS refunds,
+       sum(amountPaid) FILTER (WHERE amountPaid < 0) AS refunded, sum(amountPaid) AS net_paid
+FROM records GROUP BY itemName HAVING count(*) FILTER (WHERE amountPaid < 0) > 0
+"""

@@ -101,6 +101,27 @@ def line_profile(lines: DataFrame) -> DataFrame:
                  F.sum(F.char_length(line)).cast("bigint").alias("chars")))
 
 
+def corpus_text_quality(table: DataFrame) -> DataFrame:
+    """Per file, how many raw lines carry each kind of text fault: a CRLF
+    line end, a tab, a leading or trailing space, a double space, a
+    combining accent (U+0300 to U+036F, i.e. a decomposed letter) and a
+    character outside the Basic Multilingual Plane. One aggregation over the
+    raw ``value`` column; every test is a JVM string or regex check."""
+    raw = F.col("value")
+    line = line_text(raw)
+    flags = {
+        "crlf_lines": raw.endswith("\r"),
+        "tab_lines": F.instr(raw, "\t") > 0,
+        "padded_lines": line.startswith(" ") | line.endswith(" "),
+        "double_space_lines": F.instr(raw, "  ") > 0,
+        "combining_lines": raw.rlike(r"[\x{0300}-\x{036F}]"),
+        "astral_lines": raw.rlike(r"[\x{10000}-\x{10FFFF}]"),
+    }
+    return table.groupBy("path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.count(F.when(cond, 1)).alias(name) for name, cond in flags.items()])
+
+
 def approx_top_words(lines: DataFrame, k: int = 35, max_items_tracked: int = 10000) -> DataFrame:
     """Approximately the ``k`` most frequent words with estimated counts, from a
     fixed-size frequent-items sketch per task (see ``approx_top_items``)."""
@@ -188,3 +209,15 @@ FROM lines GROUP BY path
 """
 
 READ_TEXT_LINES_SQL = r"SELECT regexp_replace(value, '\r$', '') AS value FROM corpus_lines"
+
+CORPUS_TEXT_QUALITY_SQL = r"""
+WITH l AS (SELECT path, value, regexp_replace(value, '\r$', '') AS line FROM corpus_lines)
+SELECT path, count(*) AS lines,
+       count(*) FILTER (WHERE suffix(value, chr(13))) AS crlf_lines,
+       count(*) FILTER (WHERE contains(value, chr(9))) AS tab_lines,
+       count(*) FILTER (WHERE prefix(line, ' ') OR suffix(line, ' ')) AS padded_lines,
+       count(*) FILTER (WHERE contains(value, '  ')) AS double_space_lines,
+       count(*) FILTER (WHERE regexp_matches(value, '[\x{0300}-\x{036F}]')) AS combining_lines,
+       count(*) FILTER (WHERE regexp_matches(value, '[\x{10000}-\x{10FFFF}]')) AS astral_lines
+FROM l GROUP BY path
+"""

@@ -70,6 +70,10 @@ def line_profile(spark: SparkSession, d: str) -> DataFrame:
     return words.line_profile(_corpus(spark, d))
 
 
+def corpus_text_quality(spark: SparkSession, d: str) -> DataFrame:
+    return words.corpus_text_quality(load_table(spark, d, "corpus_lines"))
+
+
 def approx_top_words(spark: SparkSession, d: str) -> DataFrame:
     return words.approx_top_words(_corpus(spark, d))
 
@@ -152,6 +156,10 @@ def sales_by_item_total(spark: SparkSession, d: str) -> DataFrame:
     return sales.sales_by_item_total(_records(spark, d))
 
 
+def sales_refunds(spark: SparkSession, d: str) -> DataFrame:
+    return sales.sales_refunds(_records(spark, d))
+
+
 def top_customers(spark: SparkSession, d: str) -> DataFrame:
     return sales.top_customers(_records(spark, d))
 

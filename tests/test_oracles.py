@@ -63,6 +63,8 @@ CASES = {
     "auction_price_consistency": (reports.auction_price_consistency, auctions.AUCTION_PRICE_CONSISTENCY_SQL),
     "call_type_variants": (reports.call_type_variants, calls.CALL_TYPE_VARIANTS_SQL),
     "feed_lateness": (reports.feed_lateness, feed.FEED_LATENESS_SQL),
+    "corpus_text_quality": (reports.corpus_text_quality, words.CORPUS_TEXT_QUALITY_SQL),
+    "sales_refunds": (reports.sales_refunds, sales.SALES_REFUNDS_SQL),
     "project": (reports.project, reports.PROJECT_SQL),
     "filter_sql": (reports.filter_sql, reports.FILTER_SQL_SQL),
     "filter_columns": (reports.filter_columns, reports.FILTER_COLUMNS_SQL),
