@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emberline.llm.components import connected_components
 from emberline.llm.storage import saved
@@ -144,7 +145,7 @@ def similar_components(items: DataFrame, sets_of: Callable[[DataFrame], DataFram
     return connected_components(tiled.groupBy("component", "tile").applyInArrow(link, "item long, lead long"))
 
 
-def map_batches(rows: DataFrame, schema: str, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]) -> DataFrame:
+def map_batches(rows: DataFrame, schema: str | StructType, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]) -> DataFrame:
     """Apply ``work`` to every Arrow batch of ``rows``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
