@@ -141,9 +141,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     plan = mix_sources(docs).select(F.col("doc_id").alias("mix_id"), "size", F.explode("copies").alias("reading"))
     readings = plan.select("mix_id", "reading.words", "reading.position", (F.col("reading.words") < F.col("size")).alias("is_cut"))
     joined = docs.join(readings, docs["doc_id"] == readings["mix_id"])
-    columns = [docs[c] for c in docs.columns]
-    whole = joined.where("NOT is_cut").select(*columns, F.col("position").alias("mix_position"))
-    cut = joined.where("is_cut").select(
-        *(first_words(docs["text"], F.col("words")).alias("text") if c == "text" else docs[c] for c in docs.columns),
-        F.col("position").alias("mix_position"))
+    position = readings["position"].alias("mix_position")
+    whole = joined.where(~readings["is_cut"]).select(*(docs[c] for c in docs.columns), position)
+    cut = joined.where(readings["is_cut"]).select(
+        *(first_words(docs["text"], readings["words"]).alias("text") if c == "text" else docs[c] for c in docs.columns), position)
     return whole.unionByName(cut).orderBy("mix_position", "doc_id").drop("mix_position")
