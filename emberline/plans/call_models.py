@@ -97,13 +97,18 @@ def call_type_group_classifier(calls: DataFrame, holdout_year: int = 2017,
     return scored.select("RowID", "predicted")
 
 
+# Groups calls without a type. Real keys are trimmed, so none equals it.
+NO_TYPE = " "
+
+
 def call_volume_forecast(calls: DataFrame, horizon: int = 28, until: str | None = None,
-                         level_days: int = 56, calendar_smoothing: int = 0) -> DataFrame:
+                         level_days: int = 56, calendar_smoothing: int = 0, prior_days: int = 7) -> DataFrame:
     """Forecast distinct calls per day and call type for ``horizon`` days after
     the data ends (or after ``until``, ignoring later records, to back-test).
 
     forecast = level x weekday factor x calendar factor, where the level is
-    the type's mean daily calls over the last ``level_days`` days, the
+    the type's mean daily calls over the last ``level_days`` days (for a rare
+    type mostly over all years), each day counted by its calendar factor, the
     weekday factor is that weekday's share of all calls over the last 52
     weeks, and the calendar factor is how busy that month and day was in
     earlier years relative to their mean (it catches the holiday peak).
@@ -113,7 +118,8 @@ def call_volume_forecast(calls: DataFrame, horizon: int = 28, until: str | None
     by_day = (calls
               .select(F.to_date(parse_date("CallDate")).alias("day"), _type_key().alias("type_key"),
                       "CallType", "CallNumber")
-              .filter(F.col("day").isNotNull() & F.col("type_key").isNotNull()))
+              .filter(F.col("day").isNotNull())
+              .withColumn("type_key", F.coalesce("type_key", F.lit(NO_TYPE))))
     if until is not None:
         by_day = by_day.filter(F.col("day") <= F.to_date(F.lit(until)))
     # One row per type and day: small, and read by every branch below, so it
@@ -122,13 +128,11 @@ def call_volume_forecast(calls: DataFrame, horizon: int = 28, until: str | None
     spelling = (by_day.groupBy("type_key", "CallType").agg(F.count(F.lit(1)).alias("n"))
                 .groupBy("type_key").agg(F.max(F.struct("n", "CallType")).alias("s"))
                 .select("type_key", F.col("s.CallType").alias("CallType")))
-    last_day = daily.agg(F.max("day")).first()[0]
+    first_day, last_day = daily.agg(F.min("day"), F.max("day")).first()
     if last_day is None:
         return calls.sparkSession.createDataFrame([], "CallType string, day date, forecast double")
     end = F.lit(last_day)
     recent = daily.withColumn("end", end).withColumn("age", F.datediff("end", "day"))
-    level = (recent.filter(F.col("age") < level_days).groupBy("type_key", "end")
-             .agg((F.sum("calls") / F.lit(level_days)).alias("level")))
     # Weekday factors are pooled over all types (one row per weekday): per
     # type they would rest on a few calls per weekday and add noise.
     by_dow = (recent.filter(F.col("age") < 364)
@@ -150,6 +154,21 @@ def call_volume_forecast(calls: DataFrame, horizon: int = 28, until: str | None
                 .groupBy(F.month("target").alias("m"), F.dayofmonth("target").alias("dm"))
                 .agg(F.avg("ratio").alias("cal_factor")))
 
+    # Days of the level's window count by how busy their date usually is, so a
+    # window that holds the holiday peak doesn't raise the level after it.
+    window_days = daily.sparkSession.range(level_days).select(
+        F.date_sub(end, F.col("id").cast("int")).alias("d"))
+    usual = (window_days.join(calendar, (F.month("d") == F.col("m")) & (F.dayofmonth("d") == F.col("dm")), "left")
+             .agg(F.sum(F.coalesce("cal_factor", F.lit(1.0)))).first()[0])
+    history_days = (last_day - first_day).days + 1
+    # The whole history weighs as much as ``prior_days`` recent days, which gives
+    # rare types a level too.
+    level = (recent.groupBy("type_key", "end")
+             .agg(F.sum(F.when(F.col("age") < level_days, F.col("calls")).otherwise(0)).alias("lately"),
+                  F.sum("calls").alias("ever"))
+             .withColumn("level", (F.col("lately") + F.col("ever") / history_days * prior_days)
+                         / (usual + prior_days)))
+
     days = level.select("type_key", "level",
                         F.explode(F.sequence(F.date_add("end", 1), F.date_add("end", horizon))).alias("day"))
     return (days

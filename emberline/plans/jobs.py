@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from emberline.operators.relational import group_count, top_k
 from emberline.plans import auctions, calls, words
+from emberline.plans.sales import sales_by_item_name
 from emberline.sources.csv import FIRE_CALLS_SCHEMA, read_csv_inferred, read_csv_with_schema
 from emberline.sources.json import CORRUPT, read_json_lines, split_json_lines
 from emberline.sources.text import read_text_lines
@@ -85,9 +86,7 @@ def sales_json_job(spark: SparkSession, input_path: str, output: str) -> dict[st
             records = records.withColumn(name, F.lit(None).cast(kind))
     records.createOrReplaceTempView("sales")
     total = spark.sql("SELECT sum(amountPaid) AS total_paid FROM sales")
-    listing = spark.sql(
-        "SELECT customerId, itemName FROM sales "
-        "ORDER BY itemName NULLS FIRST, customerId NULLS FIRST, transactionId NULLS FIRST")
+    listing = sales_by_item_name(records)
     return {
         "records": os.path.join(output, "records"),
         "total_paid": _write(total, output, "total_paid"),
@@ -114,16 +113,14 @@ def fire_calls_job(spark: SparkSession, input_path: str, output: str,
     write: 5 sample rows, the row count, the distinct call types, the top 35
     types by rows, the table with 10 timestamp columns, the number of
     distinct call-date years and the rows per day from ``from_day`` to the
-    end of ``year``. The timestamped table is written first, partitioned by
-    the call date's year (``CallYear``), and the later answers read it: the
-    day counts read one year's folder and the timestamp range prunes row
-    groups inside it."""
+    end of ``year``. The timestamped table is written first and the
+    later answers read single columns of it; the day counts skip row groups
+    outside their range of dates."""
     raw = read_csv_with_schema(spark, input_path, FIRE_CALLS_SCHEMA)
     out = {"sample": _write(calls.calls_preview(raw, 5), output, "sample")}
     out["with_timestamps"] = os.path.join(output, "with_timestamps")
     (calls.calls_with_timestamps(raw)
-     .withColumn("CallYear", F.year("CallDateTS"))
-     .write.mode("errorifexists").partitionBy("CallYear").parquet(out["with_timestamps"]))
+     .write.mode("errorifexists").parquet(out["with_timestamps"]))
     table = spark.read.parquet(out["with_timestamps"])
     ts = F.col("CallDateTS")
     out["records"] = _write(calls.calls_total(table), output, "records")
@@ -133,13 +130,11 @@ def fire_calls_job(spark: SparkSession, input_path: str, output: str,
     out["call_types"] = _write(type_counts.select("CallType"), output, "call_types")
     out["calls_by_type"] = _write(
         top_k(type_counts, [F.desc("count"), F.asc_nulls_first("CallType")], 35), output, "calls_by_type")
-    # CallYear is year(CallDateTS), NULL included, and reading it touches no
-    # data columns.
-    out["years"] = _write(table.select("CallYear").distinct().agg(F.count(F.lit(1)).alias("years")),
+    out["years"] = _write(table.select(F.year(ts)).distinct().agg(F.count(F.lit(1)).alias("years")),
                           output, "years")
     start = F.date_add(F.make_date(F.lit(year), F.lit(1), F.lit(1)), max(from_day, 1) - 1).cast("timestamp")
     end = F.make_date(F.lit(year + 1), F.lit(1), F.lit(1)).cast("timestamp")
-    per_day = (table.filter((F.col("CallYear") == year) & (ts >= start) & (ts < end))
+    per_day = (table.filter((ts >= start) & (ts < end))
                .groupBy(F.dayofyear(ts).alias("day_of_year"))
                .agg(F.count(F.lit(1)).alias("count")).orderBy("day_of_year"))
     out["per_day"] = _write(per_day, output, "per_day")

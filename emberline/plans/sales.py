@@ -56,11 +56,13 @@ def sales_by_item_total(records: DataFrame) -> DataFrame:
 
 def top_customers(records: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` customers with the largest total paid; ties by smaller id.
-    Customers without any amount are left out."""
+    Customers without any amount are left out. Totals are added up as decimals,
+    so that equal sums tie whatever order they are added in."""
     totals = (records.filter(F.col("customerId").isNotNull())
-              .groupBy("customerId").agg(F.sum("amountPaid").alias("total_paid"))
+              .groupBy("customerId").agg(F.sum(F.col("amountPaid").cast("decimal(28,10)")).alias("total_paid"))
               .filter(F.col("total_paid").isNotNull()))
-    return top_k(totals, [F.desc("total_paid"), F.asc("customerId")], k)
+    best = top_k(totals, [F.desc("total_paid"), F.asc("customerId")], k)
+    return best.withColumn("total_paid", F.col("total_paid").cast("double"))
 
 
 def duplicate_transactions(records: DataFrame) -> DataFrame:

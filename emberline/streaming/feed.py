@@ -181,8 +181,9 @@ def start_window_word_counts(stream: DataFrame, output: str, checkpoint: str,
                              files_per_batch: int | None = None) -> StreamingQuery:
     """Write every micro-batch's per-window word counts under ``output``.
 
-    With ``top_output`` each micro-batch also emits the top ``k`` words of
-    the windows it saw there. Default trigger: a micro-batch every 10 seconds
+    With ``top_output`` each micro-batch also emits there the top ``k`` words of
+    the windows it saw, from all their lines so far; ``read_window_top_words``
+    returns the newest list of each window. Default trigger: a micro-batch every 10 seconds
     until stopped.
 
     Without ``watermark`` (the default) each micro-batch writes partial
@@ -211,8 +212,15 @@ def start_window_word_counts(stream: DataFrame, output: str, checkpoint: str,
         counts = batch if watermark is not None else window_word_counts(batch)
         _replace_partition(counts, output, batch_id, files_per_batch)
         if top_output is not None:
-            written = read_partition(batch.sparkSession, output, batch_id)
-            _replace_partition(top_words_per_window(written, k), top_output, batch_id, files_per_batch)
+            spark = batch.sparkSession
+            seen = _partial_counts(spark, output).filter(F.col("batch_id") == batch_id)
+            first, last = seen.agg(F.min("batch_start"), F.max("batch_start")).first()
+            if first is None:
+                return  # no words arrived
+            windows = (_partial_counts(spark, output).filter(F.col("batch_start").between(first, last))
+                       .join(seen.select("batch_start").distinct(), "batch_start", "left_semi")
+                       .groupBy("batch_start", "word").agg(F.sum("count").cast("bigint").alias("count")))
+            _replace_partition(top_words_per_window(windows, k), top_output, batch_id, files_per_batch)
 
     return _start(source, handle, checkpoint, trigger or {"processingTime": BATCH})
 
@@ -223,6 +231,19 @@ def read_partition(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     return spark.read.parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
+def _partial_counts(spark: SparkSession, path: str) -> DataFrame:
+    """All partial counts under ``path``, which may hold none yet."""
+    return spark.read.schema("batch_start timestamp, word string, count bigint, batch_id bigint").parquet(path)
+
+
+def read_window_top_words(spark: SparkSession, top_output: str) -> DataFrame:
+    """The latest ``batch_start, rank, word, count`` that micro-batches emitted
+    for each window."""
+    emitted = spark.read.parquet(top_output)
+    newest = emitted.groupBy("batch_start").agg(F.max("batch_id").alias("batch_id"))
+    return emitted.join(newest, ["batch_start", "batch_id"], "left_semi").drop("batch_id")
+
+
 def read_window_word_counts(spark: SparkSession, output: str) -> DataFrame:
     """Final ``batch_start, word, count``: partial counts added up."""
     return (spark.read.parquet(output)
@@ -279,7 +300,8 @@ def start_lines_archive(stream: DataFrame, output: str, checkpoint: str,
     table partitioned by that date. The file sink commits each micro-batch
     in its log, so rows are written exactly once across restarts; read the
     table with ``spark.read.parquet(output)`` to see committed rows only."""
-    rows = stream.select("seq", "arrived_at", "value", F.to_date("arrived_at").alias("arrival_date"))
+    rows = stream.select("seq", "arrived_at", "value", F.to_date(
+        F.to_utc_timestamp("arrived_at", F.current_timezone())).alias("arrival_date"))
     return start_table_append(rows, output, checkpoint, trigger, ["arrival_date"], files_per_batch)
 
 

@@ -1,11 +1,13 @@
 """Held-out quality of the learned call models."""
 
+import os
 from pyspark.sql import functions as F
 
 from emberline import reports
 from emberline.functions.timeparse import parse_datetime
 from emberline.operators import relational
 from emberline.plans import call_models
+from emberline.sources import load_table
 
 
 def test_classifier_held_out_accuracy(spark, sf001):
@@ -58,3 +60,24 @@ def test_bounded_broadcast_respects_the_bound(spark):
     joined = spark.range(1000).join(big, "id")
     joined.collect()
     assert "ResolvedHint (strategy=broadcast)" not in joined._jdf.queryExecution().analyzed().toString()
+
+
+def test_forecast_covers_every_type_and_day(spark, sf001):
+    calls = load_table(spark, sf001, "fire_calls")
+    rows = call_models.call_volume_forecast(calls, horizon=7).collect()
+    key = lambda x: None if x is None else x.strip().lower()
+    types = {key(r.CallType) for r in calls.select("CallType").distinct().collect()}
+    assert {key(r.CallType) for r in rows} == types
+    assert len(rows) == 7 * len(types) and all(r.forecast > 0 for r in rows)
+
+
+def test_forecast_after_the_holiday_peak(spark, data_root):
+    calls = load_table(spark, os.path.join(data_root, "sf0.1"), "fire_calls")
+    day = F.to_date(F.try_to_timestamp("CallDate", F.lit("MM/dd/yyyy")))
+    errors = []
+    for cutoff in ("2014-12-31", "2015-12-31", "2016-12-31"):
+        forecast = call_models.call_volume_forecast(calls, 28, until=cutoff).agg(F.sum("forecast")).first()[0]
+        after = F.datediff(day, F.to_date(F.lit(cutoff)))
+        actual = calls.where((after > 0) & (after <= 28)).select("CallNumber").distinct().count()
+        errors.append(forecast / actual - 1)
+    assert abs(sum(errors) / 3) < 0.10, errors

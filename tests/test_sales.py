@@ -63,3 +63,9 @@ def test_sales_total_with_scale_is_exact(spark):
     assert sales.sales_total(recs).first().total_paid != 0.6
     exact = sales.sales_total(recs, scale=2).first().total_paid
     assert exact == decimal.Decimal("0.60")
+
+
+def test_equal_totals_tie_whatever_the_order_of_payments(spark):
+    rows = [(2, 0.1), (2, 0.2), (2, 0.3), (1, 0.6), (3, 0.5)]
+    best = sales.top_customers(spark.createDataFrame(rows, "customerId long, amountPaid double"), 2)
+    assert [tuple(r) for r in best.collect()] == [(1, 0.6), (2, 0.6)]

@@ -114,3 +114,15 @@ def test_compaction_cutoff(spark, scratch):
     feed.start_window_word_counts(stream, out, ckpt, {"availableNow": True}).awaitTermination()
     feed.compact_window_word_counts(spark, out, target, before="2017-01-11 00:00:00")
     assert [r.word for r in spark.read.parquet(target).collect()] == ["a"]
+
+
+def test_top_words_of_a_window_split_over_micro_batches(spark, scratch):
+    at = dt.datetime(2017, 1, 10, 9, 0, 1)
+    source, out, top = scratch("feed"), scratch("counts"), scratch("top")
+    schema = "seq long, arrived_at timestamp, value string"
+    for seq, value in enumerate(["a b a", "b b", "   "]):
+        spark.createDataFrame([(seq, at, value)], schema).coalesce(1).write.mode("append").parquet(source)
+        feed.start_window_word_counts(feed.line_stream(spark, source), out, source + "-ckpt",
+                                      {"availableNow": True}, top_output=top).awaitTermination()
+    found = feed.read_window_top_words(spark, top).orderBy("rank").collect()
+    assert [(r["rank"], r["word"], r["count"]) for r in found] == [(1, "b", 3), (2, "a", 2)]
