@@ -119,16 +119,18 @@ def candidate_groups(items: DataFrame) -> DataFrame:
     return connected_components(keyed.join(shared, "band").where("item != lead").select("item", "lead"))
 
 
-def similar_components(items: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def similar_components(items: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int,
+                       banded: DataFrame | None = None) -> DataFrame:
     """``node, component`` for every item linked to another: the component is the
     smallest item that links of Jaccard similarity >= ``percent``/100 reach.
 
     ``items`` has ``item`` (integer), ``size`` (elements) and ``bands`` (64-bit
     keys); it is read several times, so pass a saved table. ``sets_of`` adds
     ``elements`` (binary: distinct unsigned 64-bit hashes) to the rows it gets,
-    which have ``item``, ``component`` and ``tiles``.
+    which have ``item``, ``component`` and ``tiles``. Where ``items`` has no
+    ``bands``, ``banded`` has them with ``item``, in any number of equal rows.
     """
-    grouped = candidate_groups(items).withColumnRenamed("node", "item")
+    grouped = candidate_groups(items if banded is None else banded).withColumnRenamed("node", "item")
     members = deal_blocks(items.select("item", "size").join(grouped, "item"), "component", "item", "size")
     tiled = sets_of(members.select("item", "component", "tiles")).select(
         "item", "component", F.explode("tiles").alias("tile"), "elements")
