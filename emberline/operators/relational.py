@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.session import shared_dir
 
 # Largest table (rows) that is broadcast to every task.
 BROADCAST_MAX_ROWS = 200_000
@@ -76,10 +77,8 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the session's checkpoint folder (shared
     storage), so several branches of a plan read it instead of recomputing
-    it, and its lineage is cut. Without a checkpoint folder it is returned
-    as is. Use for small intermediate tables that a plan reads many times."""
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        return df
+    it, and its lineage is cut."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -88,8 +87,7 @@ def bounded_broadcast(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
 
     The table is checkpointed first (to the shared checkpoint folder), so
     counting it and joining it read the same stored rows and its lineage is
-    cut; a session without a checkpoint folder counts it and recomputes it
-    for the join instead. Above the bound it is returned unmarked and joins
+    cut. Above the bound it is returned unmarked and joins
     by shuffle.
     """
     kept = stored(table)

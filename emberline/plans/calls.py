@@ -14,7 +14,7 @@ rest, and the Parquet scan reads only the referenced columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.timeparse import DATE_COLUMNS, DATETIME_COLUMNS, parse_date, parse_datetime, seconds_between
@@ -208,6 +208,21 @@ def units_per_call(calls: DataFrame) -> DataFrame:
     return group_count(per_call, ["units"], "calls")
 
 
+def folded(text: Column | str) -> Column:
+    """``text`` in upper case, without outer spaces and with single inner ones."""
+    return F.regexp_replace(F.trim(F.upper(text)), " +", " ")
+
+
+def calls_by_city(calls: DataFrame, city_names: DataFrame) -> DataFrame:
+    """``city, records``: records per city after folding its spellings into one
+    name. ``city_names`` maps a ``spelling`` to its ``city``; a spelling it lacks
+    stands for itself. Records are counted per spelling before names are looked up."""
+    names = city_names.groupBy(folded("spelling").alias("spelling")).agg(F.min(folded("city")).alias("name"))
+    counts = calls.groupBy(folded("City").alias("spelling")).agg(F.count(F.lit(1)).alias("n"))
+    return (counts.join(names, "spelling", "left").groupBy(F.coalesce("name", "spelling").alias("city"))
+            .agg(F.sum("n").alias("records")))
+
+
 def dedup_calls(calls: DataFrame) -> DataFrame:
     """Each distinct record once, all columns unchanged; NULLs compare equal.
     Whole rows are hashed, so rows differing in any column are all kept."""
@@ -351,3 +366,12 @@ FROM (SELECT lower(trim(CallType)) AS call_type_key, CallType, count(*) AS n
       FROM fire_calls WHERE CallType IS NOT NULL GROUP BY 1, 2)
 GROUP BY call_type_key HAVING count(*) > 1
 """
+CALLS_BY_CITY_SQL = """
+WITH names AS (
+  SELECT regexp_replace(trim(upper(spelling), ' '), ' +', ' ', 'g') AS spelling,
+         min(regexp_replace(trim(upper(city), ' '), ' +', ' ', 'g')) AS name
+  FROM city_names GROUP BY 1
+), calls AS (SELECT regexp_replace(trim(upper(City), ' '), ' +', ' ', 'g') AS spelling FROM fire_calls)
+SELECT coalesce(name, calls.spelling) AS city, count(*) AS records
+FROM calls LEFT JOIN names USING (spelling) GROUP BY 1
+"""

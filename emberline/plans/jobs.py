@@ -18,12 +18,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emberline.operators.relational import group_count, top_k
 from emberline.plans import auctions, calls, words
-from emberline.plans.sales import sales_by_item_name
+from emberline.plans.call_groups import call_timelines
+from emberline.plans.sales import sales_by_item_name, transaction_agreement
 from emberline.sources.csv import FIRE_CALLS_SCHEMA, read_csv_inferred, read_csv_with_schema
-from emberline.sources.json import CORRUPT, read_json_lines, split_json_lines
+from emberline.sources.json import CORRUPT, EXACT_AMOUNT, PURCHASE_SCHEMA, read_json_lines, split_json_lines
 from emberline.sources.text import read_text_lines
 
 
@@ -107,6 +109,37 @@ def quarantine_json_files(spark: SparkSession, input_path: str, clean: str, quar
     bad.write.mode("errorifexists").option("lineSep", "\n").text(quarantine)
 
 
+def sales_ledger_job(lines: DataFrame, output: str) -> dict[str, str]:
+    """Build a sales ledger from JSON lines (column ``value``), each transaction
+    once however often it was sent. Returns the folders of
+
+    * ``ledger``: transactions whose records all agree,
+    * ``review``: every record of the others, and those without a transaction,
+    * ``quarantine``: the text of lines that aren't one JSON object.
+
+    Whole numbers may be written with a fraction (5.0). Empty lines are skipped."""
+    numbers = T.StructType([T.StructField(f.name, EXACT_AMOUNT if f.dataType == T.LongType() else f.dataType)
+                            for f in PURCHASE_SCHEMA])
+    good, bad = split_json_lines(lines, numbers)
+    fields = [F.when(F.col(f.name) == F.floor(f.name), F.col(f.name).cast("bigint")).alias(f.name)
+              if f.dataType == T.LongType() else F.col(f.name) for f in PURCHASE_SCHEMA]
+    spark = lines.sparkSession
+    out = {"quarantine": _write(bad, output, "quarantine"), "records": _write(good.select(*fields), output, "records")}
+    records = spark.read.parquet(out["records"])
+    out["transactions"] = _write(transaction_agreement(records), output, "transactions")
+    transactions = spark.read.parquet(out["transactions"])
+    out["ledger"] = _write(transactions.filter("agree").select("record.*"), output, "ledger")
+    agreed = transactions.filter("agree").select("transactionId")
+    out["review"] = _write(records.join(agreed, "transactionId", "left_anti"), output, "review")
+    return out
+
+
+def call_timelines_job(calls_df: DataFrame, output: str) -> str:
+    """Write the table of calls, one row per call with its course."""
+    call_timelines(calls_df).write.mode("errorifexists").parquet(output)
+    return output
+
+
 def fire_calls_job(spark: SparkSession, input_path: str, output: str,
                    year: int = 2016, from_day: int = 359) -> dict[str, str]:
     """Read service-call CSV files with the declared 34-column schema, then

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.operators.ranking import top_k_per_group
 from emberline.operators.relational import sort_spread, top_k
 
 
@@ -86,12 +87,39 @@ def sales_refunds(records: DataFrame) -> DataFrame:
             .filter(F.col("refunds") > 0))
 
 
+def items_bought_together(records: DataFrame, k: int = 10) -> DataFrame:
+    """For every item the ``k`` other items that most of its customers bought too:
+    ``itemId, rank, otherItemId, customers``; ties by smaller other item.
+
+    Each customer and item counts once, however often it was bought. Pairs are
+    counted per task before the shuffle, one way round; a customer adds at most
+    one row per pair of items, which is also what the counts themselves need.
+    """
+    bought = records.select("customerId", "itemId").dropna().distinct()
+    other = bought.select("customerId", F.col("itemId").alias("otherItemId"))
+    pairs = (bought.join(other, "customerId").filter("itemId < otherItemId")
+             .groupBy("itemId", "otherItemId").agg(F.count(F.lit(1)).alias("customers")))
+    both = pairs.select(F.explode(F.array(F.struct("itemId", "otherItemId", "customers"), F.struct(
+        F.col("otherItemId").alias("itemId"), F.col("itemId").alias("otherItemId"), "customers"))).alias("p")).select("p.*")
+    return (top_k_per_group(both, ["itemId"], [F.desc("customers"), F.asc("otherItemId")], k)
+            .select("itemId", F.col("rank").cast("int").alias("rank"), "otherItemId", "customers"))
+
+
+def transaction_agreement(records: DataFrame) -> DataFrame:
+    """``transactionId, record, agree`` per transaction: whether all its records
+    are equal in every field (NULL equalling NULL), and one of them."""
+    record = F.struct(*[F.col(c) for c in records.columns])
+    return (records.filter("transactionId IS NOT NULL").groupBy("transactionId")
+            .agg(F.min(record).alias("record"), F.max(record).alias("last"))
+            .select("transactionId", "record", F.col("record").eqNullSafe(F.col("last")).alias("agree")))
+
+
 # DuckDB statements over the ``purchase_json`` table, used as oracles. A line
 # that is not valid JSON, or not an object, is a record of NULLs.
 DUCKDB_RECORDS = """
 WITH lines AS (
   SELECT value, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS j
-  FROM purchase_json WHERE trim(value) <> ''
+  FROM purchase_json WHERE value <> ''
 ), records AS (
   SELECT TRY_CAST(j->>'$.transactionId' AS BIGINT) AS transactionId,
          TRY_CAST(j->>'$.customerId' AS BIGINT) AS customerId,
@@ -125,7 +153,7 @@ WHERE transactionId IS NOT NULL GROUP BY transactionId HAVING count(*) > 1
 SALES_JSON_JOB_SQL = SALES_BY_ITEM_NAME_SQL
 SALES_JSON_QUARANTINE_SQL = """
 SELECT value FROM purchase_json
-WHERE trim(value) <> ''
+WHERE value <> ''
   AND NOT CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
 """
 SALES_REFUNDS_SQL = DUCKDB_RECORDS + """
@@ -133,3 +161,17 @@ SELECT itemName, count(*) FILTER (WHERE amountPaid < 0) AS refunds,
        sum(amountPaid) FILTER (WHERE amountPaid < 0) AS refunded, sum(amountPaid) AS net_paid
 FROM records GROUP BY itemName HAVING count(*) FILTER (WHERE amountPaid < 0) > 0
 """
+ITEMS_BOUGHT_TOGETHER_SQL = DUCKDB_RECORDS + """
+, bought AS (SELECT DISTINCT customerId, itemId FROM records WHERE customerId IS NOT NULL AND itemId IS NOT NULL)
+SELECT itemId, CAST(rank AS INTEGER) AS rank, otherItemId, customers FROM (
+  SELECT *, row_number() OVER (PARTITION BY itemId ORDER BY customers DESC, otherItemId) AS rank FROM (
+    SELECT a.itemId, b.itemId AS otherItemId, count(*) AS customers
+    FROM bought a JOIN bought b ON a.customerId = b.customerId AND a.itemId <> b.itemId GROUP BY 1, 2))
+WHERE rank <= 10
+"""
+SALES_LEDGER_SQL = DUCKDB_RECORDS + """
+SELECT transactionId, any_value(r.customerId) AS customerId, any_value(r.itemId) AS itemId,
+       any_value(r.itemName) AS itemName, any_value(r.amountPaid) AS amountPaid
+FROM (SELECT DISTINCT transactionId, customerId, itemId, itemName, amountPaid FROM records) r
+WHERE transactionId IS NOT NULL GROUP BY transactionId HAVING count(*) = 1
+"""

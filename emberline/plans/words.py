@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.text import characters, line_text, tokens
+from emberline.operators.ranking import top_k_per_group
 from emberline.operators.relational import group_count, top_k
 from emberline.operators.sketches import approx_distinct, approx_top_items
 
@@ -49,6 +50,19 @@ def char_count(lines: DataFrame, threshold: int = 2) -> DataFrame:
     return group_count(kept.select(F.explode(characters("word")).alias("ch")), ["ch"])
 
 
+def file_key_words(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each file apart: ``path, rank, word, count, files,
+    score``. The score is the word's count in the file times the logarithm of all
+    files over the ``files`` that contain it; ties by word in byte order."""
+    counts = lines.select("path", F.explode(tokens("line")).alias("word")).groupBy("path", "word").agg(
+        F.count(F.lit(1)).alias("count"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    all_files = lines.agg(F.count_distinct("path")).scalar()
+    scored = counts.join(spread, "word").withColumn("score", F.round(F.col("count") * F.log(all_files / F.col("files")), 6))
+    return (top_k_per_group(scored, ["path"], [F.desc("score"), F.asc("word")], k, bucket_by=["word"])
+            .select("path", F.col("rank").cast("int").alias("rank"), "word", "count", "files", "score"))
+
+
 def split_words(lines: DataFrame) -> DataFrame:
     """One row per word occurrence: ``path, line_no, pos`` (1-based), ``word``."""
     return (lines
@@ -221,3 +235,15 @@ SELECT path, count(*) AS lines,
        count(*) FILTER (WHERE regexp_matches(value, '[\x{10000}-\x{10FFFF}]')) AS astral_lines
 FROM l GROUP BY path
 """
+
+FILE_KEY_WORDS_SQL = _DUCKDB_TOKENS + """
+, counts AS (SELECT path, word, count(*) AS count FROM toks GROUP BY 1, 2),
+spread AS (SELECT word, count(*) AS files FROM counts GROUP BY 1),
+scored AS (
+  SELECT path, word, count, files,
+         round(count * ln((SELECT count(DISTINCT path) FROM corpus_lines) / files), 6) AS score
+  FROM counts JOIN spread USING (word))
+SELECT path, CAST(rank AS INTEGER) AS rank, word, count, files, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS rank FROM scored)
+WHERE rank <= 10
+"""

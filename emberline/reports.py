@@ -2,8 +2,9 @@
 
 Each function takes a session and the folder holding ``fire_calls``,
 ``auction_bids``, ``purchase_json``, ``corpus_lines`` and ``feed_lines`` (one
-``<name>.parquet`` each) and returns the lazy result DataFrame. Nothing runs
-until the caller acts on it.
+``<name>.parquet`` each) and returns the result DataFrame. Most are lazy. Those
+that fit a model, link records or write tables run Spark jobs before they
+return, and keep what they write below the session's shared folder.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from emberline.functions.text import characters
 from emberline.functions.timeparse import parse_date, parse_datetime
 from emberline.operators import relational
 from emberline.operators.relational import count_rows
-from emberline.plans import auctions, call_models, calls, sales, words
+from emberline.plans import (
+    auction_models, auctions, call_groups, call_models, calls, jobs, occupancy, sales, words)
+from emberline.session import fresh_path
 from emberline.streaming import feed
 from emberline.sources.json import parse_purchase_lines
 from emberline.sources.tables import load_table
@@ -37,7 +40,46 @@ def _corpus(spark: SparkSession, d: str) -> DataFrame:
     return words.corpus_lines(load_table(spark, d, "corpus_lines"))
 
 
+# Units and whole calls
+def unit_busy_time(spark: SparkSession, d: str) -> DataFrame:
+    return occupancy.unit_busy_time(_calls(spark, d))
+
+
+def peak_units_busy(spark: SparkSession, d: str) -> DataFrame:
+    return occupancy.peak_units_busy(_calls(spark, d))
+
+
+def call_events(spark: SparkSession, d: str) -> DataFrame:
+    return call_groups.call_events(_calls(spark, d))
+
+
+def call_timelines_job(spark: SparkSession, d: str) -> DataFrame:
+    return spark.read.parquet(jobs.call_timelines_job(_calls(spark, d), fresh_path(spark, "call-timelines")))
+
+
+def calls_by_city_normalised(spark: SparkSession, d: str) -> DataFrame:
+    return calls.calls_by_city(_calls(spark, d), load_table(spark, d, "city_names"))
+
+
+# Learning from auctions and sales
+def auction_price_forecast(spark: SparkSession, d: str) -> DataFrame:
+    return auction_models.auction_price_forecast(_bids(spark, d))
+
+
+def items_bought_together(spark: SparkSession, d: str) -> DataFrame:
+    return sales.items_bought_together(_records(spark, d))
+
+
+def sales_ledger_job(spark: SparkSession, d: str) -> DataFrame:
+    out = jobs.sales_ledger_job(load_table(spark, d, "purchase_json"), fresh_path(spark, "sales-ledger"))
+    return spark.read.parquet(out["ledger"])
+
+
 # Text corpus
+def file_key_words(spark: SparkSession, d: str) -> DataFrame:
+    return words.file_key_words(_corpus(spark, d))
+
+
 def word_count(spark: SparkSession, d: str) -> DataFrame:
     return words.word_count(_corpus(spark, d))
 

@@ -23,7 +23,7 @@ EXACT_AMOUNT = T.DecimalType(38, 18)
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = None,
                     strict: bool = False) -> DataFrame:
-    """JSON-lines files, one record per non-blank line.
+    """JSON-lines files, one record per non-empty line.
 
     Without ``schema`` Spark infers one: a column per key found in any line,
     sorted by name; integers BIGINT, any fraction DOUBLE. A line that is not
@@ -43,11 +43,11 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None
     inferred = schema if schema is not None else reader.json(path).schema
     fields = [f for f in inferred.fields if f.name != CORRUPT]
     with_corrupt = T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
-    lines = spark.read.text(path).filter(F.trim("value") != "")
+    lines = spark.read.text(path).filter(F.col("value") != "")
     parsed = lines.select("value", F.from_json("value", with_corrupt,
                                                {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
                           .alias("r"))
-    bad = F.col(f"r.{CORRUPT}").isNotNull() | ~_object_shaped(F.col("value"))
+    bad = F.col(f"r.{CORRUPT}").isNotNull() | ~is_one_object(F.col("value"))
     cols = {f.name: F.when(~bad, F.col(f"r.{f.name}")).alias(f.name) for f in fields}
     keep_corrupt = (CORRUPT in inferred.fieldNames()
                     or parsed.filter(bad).limit(1).count() > 0)
@@ -56,15 +56,19 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None
     return parsed.select(*[cols[name] for name in sorted(cols)])
 
 
-def _object_shaped(value: F.Column) -> F.Column:
-    """True when the line is one brace-delimited text: Spark's JSON parser
-    stops after the first value, so ``{"a": 1} x`` would otherwise pass."""
-    return value.rlike(r"^\s*\{.*\}\s*$")
+def is_one_object(value: F.Column) -> F.Column:
+    """True when the line is exactly one JSON object. Spark's parser stops after
+    the first value, so ``{"a": 1} x`` would otherwise pass. Placed inside a list
+    and inside an object, one object stays one element and one key; extra text
+    or brackets break at least one of the two."""
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    closed = F.size(F.json_object_keys(F.concat(F.lit('{"r":'), value, F.lit("}")))) == 1
+    return F.coalesce(value.rlike(r"^\s*\{") & alone & closed, F.lit(False))
 
 
 def parse_purchase_lines(lines: DataFrame, value_col: str = "value",
                          exact_amount: bool = False) -> DataFrame:
-    """One sales record per non-blank line of ``lines``.
+    """One sales record per non-empty line of ``lines``.
 
     A line that is not a JSON object is a record whose fields are all null.
     Missing keys and JSON nulls are null; integer and decimal literals are
@@ -78,30 +82,30 @@ def parse_purchase_lines(lines: DataFrame, value_col: str = "value",
             for f in PURCHASE_SCHEMA.fields
         ])
     value = F.col(value_col)
-    rec = F.when(_object_shaped(value), F.from_json(value, schema, {"mode": "PERMISSIVE"}))
+    rec = F.when(is_one_object(value), F.from_json(value, schema, {"mode": "PERMISSIVE"}))
     return (lines
-            .filter(F.trim(F.col(value_col)) != "")
+            .filter(F.col(value_col) != "")
             .select(rec.alias("r"))
             .select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields]))
 
 
 def split_json_lines(lines: DataFrame, schema: T.StructType,
                      value_col: str = "value") -> tuple[DataFrame, DataFrame]:
-    """Split non-blank lines into parsed records and quarantined lines.
+    """Split non-empty lines into parsed records and quarantined lines.
 
     Returns ``(records, quarantined)``: records hold ``schema``'s columns for
     every line that parses as one JSON object; quarantined holds the exact
     text (``value``) of every line that does not, including an object
-    followed by more text. Blank lines are in neither.
+    followed by more text. Empty lines are in neither.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
     parsed = (lines
-              .filter(F.trim(F.col(value_col)) != "")
+              .filter(F.col(value_col) != "")
               .select(F.col(value_col).alias("value"),
                       F.from_json(F.col(value_col), with_corrupt,
                                   {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
                       .alias("r")))
-    bad = F.col(f"r.{CORRUPT}").isNotNull() | ~_object_shaped(F.col("value"))
+    bad = F.col(f"r.{CORRUPT}").isNotNull() | ~is_one_object(F.col("value"))
     records = parsed.filter(~bad).select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields])
     quarantined = parsed.filter(bad).select("value")
     return records, quarantined

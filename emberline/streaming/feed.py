@@ -36,6 +36,8 @@ from emberline.operators.relational import bounded_broadcast
 
 FEED_SCHEMA = "seq BIGINT, arrived_at TIMESTAMP, value STRING"
 BATCH = "10 seconds"
+# Windows that are compared to find words on the rise.
+TREND = "10 minutes"
 
 
 def line_stream(spark: SparkSession, path: str, file_format: str = "parquet",
@@ -99,6 +101,19 @@ def top_words_per_window(counts: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("batch_start", F.col("rank").cast("int").alias("rank"), "word", "count")
 
 
+def rising_words(counts: DataFrame, width: str = TREND, k: int = 10) -> DataFrame:
+    """The ``k`` words of each window whose count rose most over the window before:
+    ``window_start, rank, word, count, rise``. Ties by word in byte order; words
+    that didn't rise are left out. ``counts`` is as from ``window_word_counts``
+    with the same ``width``."""
+    before = counts.select((F.col("batch_start") + F.expr(f"INTERVAL {width}")).alias("batch_start"), "word",
+                           F.col("count").alias("before"))
+    risen = (counts.join(before, ["batch_start", "word"], "left")
+             .withColumn("rise", F.col("count") - F.coalesce("before", F.lit(0))).filter("rise > 0"))
+    return (top_k_per_group(risen, ["batch_start"], [F.desc("rise"), F.asc("word")], k, bucket_by=["word"])
+            .select(F.col("batch_start").alias("window_start"), F.col("rank").cast("int").alias("rank"), "word", "count", "rise"))
+
+
 def stream_words(lines: DataFrame) -> DataFrame:
     """One row per word of every received line: ``seq, arrived_at, pos, word``
     (stateless, so it runs on a stream or a table alike)."""
@@ -178,8 +193,8 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
 def start_window_word_counts(stream: DataFrame, output: str, checkpoint: str,
                              trigger: dict | None = None, top_output: str | None = None,
                              k: int = 10, watermark: str | None = None,
-                             files_per_batch: int | None = None) -> StreamingQuery:
-    """Write every micro-batch's per-window word counts under ``output``.
+                             files_per_batch: int | None = None, width: str = BATCH) -> StreamingQuery:
+    """Write every micro-batch's word counts per window of ``width`` under ``output``.
 
     With ``top_output`` each micro-batch also emits there the top ``k`` words of
     the windows it saw, from all their lines so far; ``read_window_top_words``
@@ -204,12 +219,12 @@ def start_window_word_counts(stream: DataFrame, output: str, checkpoint: str,
         # Grouping on the window struct itself lets Spark tie the state to the
         # event-time watermark and drop it once the window is written.
         source = (stream.withWatermark("arrived_at", watermark)
-                  .select(F.window("arrived_at", BATCH).alias("w"), F.explode(tokens("value")).alias("word"))
+                  .select(F.window("arrived_at", width).alias("w"), F.explode(tokens("value")).alias("word"))
                   .groupBy("w", "word").agg(F.count(F.lit(1)).alias("count"))
                   .select(F.col("w.start").alias("batch_start"), "word", "count"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch if watermark is not None else window_word_counts(batch)
+        counts = batch if watermark is not None else window_word_counts(batch, width)
         _replace_partition(counts, output, batch_id, files_per_batch)
         if top_output is not None:
             spark = batch.sparkSession
@@ -315,6 +330,15 @@ WITH arrays AS (
   FROM feed_lines
 ), toks AS (SELECT batch_start, unnest(t) AS word FROM arrays)
 """
+RISING_WORDS_SQL = _DUCKDB_FEED_TOKENS + """
+, counts AS (SELECT time_bucket(INTERVAL '10 minutes', batch_start) AS window_start, word, count(*) AS count
+             FROM toks GROUP BY 1, 2),
+risen AS (SELECT c.window_start, c.word, c.count, c.count - coalesce(p.count, 0) AS rise
+          FROM counts c LEFT JOIN counts p ON p.word = c.word AND p.window_start + INTERVAL '10 minutes' = c.window_start)
+SELECT window_start, CAST(rank AS INTEGER) AS rank, word, count, rise FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY rise DESC, word) AS rank FROM risen WHERE rise > 0)
+WHERE rank <= 10
+"""
 STREAM_WORD_COUNT_SQL = _DUCKDB_FEED_TOKENS + "SELECT batch_start, word, count(*) AS count FROM toks GROUP BY 1, 2"
 STREAM_BATCH_TOP_WORDS_SQL = _DUCKDB_FEED_TOKENS + """
 SELECT batch_start, CAST(rank AS INTEGER) AS rank, word, count FROM (

@@ -12,7 +12,7 @@ from emberline import reports
 from emberline.plans import auctions, calls, sales, words
 from emberline.streaming import feed
 
-TABLES = ["fire_calls", "auction_bids", "purchase_json", "corpus_lines", "feed_lines"]
+TABLES = ["fire_calls", "auction_bids", "purchase_json", "corpus_lines", "feed_lines", "city_names"]
 
 CASES = {
     "word_count": (reports.word_count, words.WORD_COUNT_SQL),
@@ -65,6 +65,10 @@ CASES = {
     "feed_lateness": (reports.feed_lateness, feed.FEED_LATENESS_SQL),
     "corpus_text_quality": (reports.corpus_text_quality, words.CORPUS_TEXT_QUALITY_SQL),
     "sales_refunds": (reports.sales_refunds, sales.SALES_REFUNDS_SQL),
+    "calls_by_city_normalised": (reports.calls_by_city_normalised, calls.CALLS_BY_CITY_SQL),
+    "file_key_words": (reports.file_key_words, words.FILE_KEY_WORDS_SQL),
+    "items_bought_together": (reports.items_bought_together, sales.ITEMS_BOUGHT_TOGETHER_SQL),
+    "sales_ledger_job": (reports.sales_ledger_job, sales.SALES_LEDGER_SQL),
     "project": (reports.project, reports.PROJECT_SQL),
     "filter_sql": (reports.filter_sql, reports.FILTER_SQL_SQL),
     "filter_columns": (reports.filter_columns, reports.FILTER_COLUMNS_SQL),
@@ -87,6 +91,7 @@ CASES = {
 STREAM_SQL_CHECKS = {
     "window_word_counts": feed.STREAM_WORD_COUNT_SQL,
     "top_words_per_window": feed.STREAM_BATCH_TOP_WORDS_SQL,
+    "rising_words": feed.RISING_WORDS_SQL,
 }
 
 
@@ -134,6 +139,6 @@ def test_matches_duckdb(spark, tables, name):
 def test_window_counts_match_duckdb(spark, tables, name):
     folder, con = tables
     lines = spark.read.parquet(f"{folder}/feed_lines.parquet")
-    counts = feed.window_word_counts(lines)
-    got = counts if name == "window_word_counts" else feed.top_words_per_window(counts)
+    counts = feed.window_word_counts(lines, feed.TREND if name == "rising_words" else feed.BATCH)
+    got = counts if name == "window_word_counts" else getattr(feed, name)(counts)
     assert canon(got.toPandas()) == canon(con.execute(STREAM_SQL_CHECKS[name]).df())
