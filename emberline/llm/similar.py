@@ -120,7 +120,8 @@ def candidate_groups(items: DataFrame) -> DataFrame:
 
 
 def similar_components(items: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int,
-                       banded: DataFrame | None = None) -> DataFrame:
+                       banded: DataFrame | None = None,
+                       read_sets: Callable[[list[bytes]], list[np.ndarray]] | None = None) -> DataFrame:
     """``node, component`` for every item linked to another: the component is the
     smallest item that links of Jaccard similarity >= ``percent``/100 reach.
 
@@ -129,6 +130,8 @@ def similar_components(items: DataFrame, sets_of: Callable[[DataFrame], DataFram
     ``elements`` (binary: distinct unsigned 64-bit hashes) to the rows it gets,
     which have ``item``, ``component`` and ``tiles``. Where ``items`` has no
     ``bands``, ``banded`` has them with ``item``, in any number of equal rows.
+    With ``read_sets``, ``elements`` may be anything shorter from which it makes
+    the arrays of distinct values.
     """
     grouped = candidate_groups(items if banded is None else banded).withColumnRenamed("node", "item")
     members = deal_blocks(items.select("item", "size").join(grouped, "item"), "component", "item", "size")
@@ -138,7 +141,8 @@ def similar_components(items: DataFrame, sets_of: Callable[[DataFrame], DataFram
     def link(table: pa.Table) -> pa.Table:
         ids = table.column("item").to_numpy()
         order = np.argsort(ids)
-        sets = [np.frombuffer(x, np.uint64) for x in table.column("elements").to_pylist()]
+        elements = table.column("elements").to_pylist()
+        sets = read_sets(elements) if read_sets else [np.frombuffer(x, np.uint64) for x in elements]
         first = similar_within([sets[i] for i in order], percent)
         ids = ids[order]
         other = first != np.arange(len(first))
