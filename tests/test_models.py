@@ -81,3 +81,18 @@ def test_forecast_after_the_holiday_peak(spark, data_root):
         actual = calls.where((after > 0) & (after <= 28)).select("CallNumber").distinct().count()
         errors.append(forecast / actual - 1)
     assert abs(sum(errors) / 3) < 0.10, errors
+
+
+def test_auction_price_forecast_on_held_out_auctions(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from emberline.plans.auction_models import auction_price_forecast
+    bids = spark.read.parquet(f"{sf001}/auction_bids.parquet")
+    held_out = F.col("auctionid") % 5 == 0
+    # The forecasts must not depend on the prices they are tested against.
+    hidden = bids.withColumn("price", F.when(~held_out, F.col("price")))
+    found = auction_price_forecast(hidden)
+    assert found.filter("forecast IS NULL OR NOT forecast > 0").count() == 0
+    actual = bids.filter(held_out & F.col("price").isNotNull()).groupBy("auctionid").agg(F.min("price").alias("actual"))
+    error = found.join(actual, "auctionid").select(F.median(F.abs(F.col("forecast") - F.col("actual")) / F.col("actual"))).first()[0]
+    assert error <= 0.35

@@ -69,3 +69,14 @@ def test_equal_totals_tie_whatever_the_order_of_payments(spark):
     rows = [(2, 0.1), (2, 0.2), (2, 0.3), (1, 0.6), (3, 0.5)]
     best = sales.top_customers(spark.createDataFrame(rows, "customerId long, amountPaid double"), 2)
     assert [tuple(r) for r in best.collect()] == [(1, 0.6), (2, 0.6)]
+
+
+def test_ledger_sets_contradictions_and_unreadable_lines_aside(spark, scratch):
+    from emberline.plans.jobs import sales_ledger_job
+    # Made-up lines: a repeat, a contradiction, a record without a transaction, damaged text.
+    lines = ['{"transactionId":1,"customerId":5,"amountPaid":2}', '{"amountPaid":2.0, "customerId":5.0,"transactionId":1}',
+             '{"transactionId":2,"itemName":"a"}', '{"transactionId":2,"itemName":"A"}', '{"customerId":7}', '{"transactionId":3}}', "", " "]
+    out = sales_ledger_job(spark.createDataFrame([(x,) for x in lines], "value string"), scratch("ledger"))
+    assert [tuple(r) for r in spark.read.parquet(out["ledger"]).collect()] == [(1, 5, None, None, 2.0)]
+    assert sorted(str(r.transactionId) for r in spark.read.parquet(out["review"]).collect()) == ["2", "2", "None"]
+    assert sorted(r.value for r in spark.read.parquet(out["quarantine"]).collect()) == [" ", '{"transactionId":3}}']

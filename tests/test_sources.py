@@ -90,3 +90,13 @@ def test_tables_from_the_catalog(spark, sf001):
     from_catalog = reports.bids_per_item(spark, "catalog:")
     from_files = reports.bids_per_item(spark, sf001)
     assert from_catalog.exceptAll(from_files).count() == 0 and from_files.exceptAll(from_catalog).count() == 0
+
+
+def test_exactly_one_object_per_line(spark):
+    from emberline.sources.json import is_one_object
+    # Made-up lines, most of them damaged on purpose.
+    lines = {'{"a":1}': True, ' {"a":{"b":[1,2]}} ': True, '{}': True, '{"a":"x y"}': True, '{"a":"}{"}': True,
+             '{"a":1}}': False, '{"a":1}]': False, '{"a":1} {"a":2}': False, '{"a":1},{"a":2}': False, '{"a":1},"b":2': False,
+             '[{"a":1}]': False, '{"a":1} x': False, '{"a":': False, '5': False, 'null': False, '  ': False}
+    df = spark.createDataFrame([(x,) for x in lines], "value string")
+    assert {r.value: r.ok for r in df.select("value", is_one_object(df["value"]).alias("ok")).collect()} == lines
