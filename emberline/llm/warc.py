@@ -111,18 +111,43 @@ def parse_record(data: bytes, at: int) -> tuple[int, dict]:
                      "payload_digest": digest, "payload_bytes": size, "payload": payload}
 
 
-def unpack_member(data: bytes, at: int) -> tuple[int, bytes]:
-    """The content of the gzip member at ``data[at:]``, and where it ends."""
-    unpacker, parts, place, view = zlib.decompressobj(31), [], at, memoryview(data)
-    try:
-        while not unpacker.eof and place < len(data):
-            parts.append(unpacker.decompress(view[place:place + 65536]))
-            place += min(65536, len(data) - place)
-    except zlib.error as error:
-        raise ValueError(f"damaged member: {error}") from None
-    if not unpacker.eof:
-        raise ValueError("the member is cut off")
-    return place - len(unpacker.unused_data), b"".join(parts)
+def unpack_member(data: bytes, at: int) -> tuple[int, bytes, str | None]:
+    """Where the gzip member at ``data[at:]`` ends, its content, and what is wrong
+    with it. A damaged or cut-off member gives what it unpacks to before that."""
+    unpacker, parts, place, view, step = zlib.decompressobj(31), [], at, memoryview(data), 65536
+    while not unpacker.eof and place < len(data):
+        try:
+            parts.append(unpacker.decompress(view[place:place + step]))
+        except zlib.error as error:
+            if step == 1:
+                return place, b"".join(parts), f"damaged member: {error}"
+            # A failed call gives nothing: unpack its bytes again, one at a time.
+            unpacker, step = zlib.decompressobj(31), 1
+            parts = [unpacker.decompress(view[at:place])]
+            continue
+        place += min(step, len(data) - place)
+    return place - len(unpacker.unused_data), b"".join(parts), None if unpacker.eof else "the member is cut off"
+
+
+def content_records(content: bytes) -> Iterator[tuple[str | None, dict]]:
+    """``(reason, record)`` for all of a member's content: its records, and one
+    reason for each gap between those that pass all checks."""
+    at, reason = 0, None
+    while at < len(content):
+        try:
+            end, record = parse_record(content, at)
+        except ValueError as error:
+            reason = reason or str(error)
+            version = _VERSION.search(content, at + 1)
+            at = version.start() if version else len(content)
+            continue
+        if reason:
+            yield reason, {}
+            reason = None
+        yield None, record
+        at = end
+    if reason:
+        yield reason, {}
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict]]:
@@ -132,41 +157,61 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict]]:
     gzip member or version line at which a record passes all checks, and gives the
     bytes in between as one gap, with the reason. Both compressed and plain
     records are understood, also mixed.
+
+    Rows from one member share its place. In its content, the reader goes on at
+    the next version line. A damaged member gives the records before the damage;
+    those without a payload digest can't be verified and have a reason too.
     """
-    at, gap, reason = 0, None, None
+    at, gap, reason, kept, read_to = 0, None, None, [], 0
     while at < len(data):
-        try:
-            if data.startswith(_MEMBER, at):
-                end, content = unpack_member(data, at)
-                found, inner = [], 0
-                while inner < len(content):
-                    inner, record = parse_record(content, inner)
-                    found.append(record)
-            else:
+        wrong = None
+        if data.startswith(_MEMBER, at):
+            end, content, wrong = unpack_member(data, at)
+            found = list(content_records(content))
+            good = any(record for _, record in found)
+            if not wrong and found and not good:
+                wrong = found[0][0]
+        else:
+            good = False
+            try:
                 end, record = parse_record(data, at)
-                found = [record]
-        except ValueError as error:
-            if gap is None:
-                gap, reason = at, str(error)
+                found = [(None, record)]
+            except ValueError as error:
+                wrong = str(error)
+        if wrong:
+            if good:
+                if gap is not None:
+                    yield from ((gap, at, *row) for row in kept or [(reason, {})])
+                unsure = lambda r: r and not (r["payload_digest"] and r["payload"] is not None) and not wrong.endswith("cut off")
+                kept = [(f"not verified: {wrong}" if unsure(r) else why, r) for why, r in found]
+                if "incorrect" not in wrong and not found[-1][0]:
+                    kept.append((wrong, {}))
+                gap, read_to = at, end
+            elif gap is None:
+                gap, reason = at, wrong
             member, version = data.find(_MEMBER, at + 1), _VERSION.search(data, at + 1)
             at = min([x for x in (member, version.start() if version else -1) if x >= 0], default=len(data))
             continue
+        if kept and at < read_to and found and all(any(r == k for _, k in kept) for _, r in found):
+            # Stored without compression in the damaged member, whose records are known.
+            at = end
+            continue
         if found and gap is not None:
-            yield gap, at, reason, {}
-            gap = None
+            yield from ((gap, at, *row) for row in kept or [(reason, {})])
+            gap, kept = None, []
         if found or gap is None:
-            for record in found:
-                yield at, end, None, record
+            yield from ((at, end, *row) for row in found)
         at = end
     if gap is not None:
-        yield gap, len(data), reason, {}
+        yield from ((gap, len(data), *row) for row in kept or [(reason, {})])
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the archive files in ``path``, and every quarantined gap.
 
     A gap has only ``path``, ``start``, ``end`` and the reason in ``quarantined``,
-    which is NULL for records. A file is read by one task, so files should stay
+    which is NULL for records. Records of a damaged gzip member that no digest
+    confirms are given with a reason. A file is read by one task, so files should stay
     well below an executor's memory, as ``write_warc`` keeps them.
     """
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -40,6 +40,25 @@ def test_recovers_records_around_damage():
         assert len(found) <= 8
 
 
+def test_recovers_records_inside_one_member():
+    """Deliberately corrupted archives, each compressed as one stream."""
+    rng = random.Random(9)
+    parts = [record(i, rng.randbytes(3000)) for i in range(60)]
+    found = lambda data: [int(r["record_id"][10:-1]) for _, _, reason, r in salvage(data) if reason is None]
+    gaps = lambda data: sum(not r for *_, r in salvage(data))
+    hurt = list(parts)
+    hurt[7] = hurt[7][:900] + b"\0\0" + hurt[7][902:]
+    data = gzip.compress(b"".join(hurt))
+    assert found(data) == [i for i in range(60) if i != 7] and gaps(data) == 1
+    whole = gzip.compress(b"".join(parts))
+    cut = whole[:len(whole) // 2]
+    assert found(cut) == list(range(len(found(cut)))) and len(found(cut)) >= 28 and gaps(cut) == 1
+    stored = gzip.compress(b"".join(parts), 0)
+    assert found(stored[:len(stored) // 2]) == list(range(len(found(stored[:len(stored) // 2]))))
+    after = found(cut + gzip.compress(record(99, b"next")))
+    assert after[:28] == list(range(28)) and after[-1] == 99
+
+
 def expected(rows):
     payloads = {r[0]: (r[2] or "").encode() for r in rows}
     first = {}
