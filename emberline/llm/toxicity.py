@@ -23,7 +23,7 @@ TOXIC_FROM = 0.3
 TERM_BITS = 20
 # Besides whole words, their first bytes are terms, so that inflected forms share evidence.
 PREFIXES = (4, 6)
-# Terms that the model keeps: the most telling ones, and how telling (in standard errors).
+# Terms that a choice adds to the model: the most telling ones, and how telling (in standard errors).
 MOST_TERMS = 4096
 LEAST_TELLING = 5.0
 FACTORS = 8
@@ -97,20 +97,45 @@ def telling_terms(text: np.ndarray, term: np.ndarray, labels: np.ndarray) -> np.
 
 def fit(text: np.ndarray, term: np.ndarray, labels: np.ndarray, passes: int = 30, batch: int = 256,
         rate: float = 0.1, decay: float = 1e-4, seed: int = 7) -> FactorizationMachine:
-    """Fit by stochastic gradient steps with per-weight rates (AdaGrad) on the
-    logistic loss. ``text`` and ``term`` are parallel; ``labels`` is per text."""
-    n = len(labels)
+    """Fit a model to texts. ``text`` and ``term`` are parallel; ``labels`` is per text.
+
+    The first terms are those that are telling on their own. Words that are toxic
+    only together need not be: they stand out in the toxic texts that a model of
+    the first terms misses. Such terms join, and the model is fitted again. Without
+    any telling term, every text gets the share of toxic texts as its score.
+    """
     terms = telling_terms(text, term, labels)
+    model = fit_terms(terms, text, term, labels, passes, batch, rate, decay, seed)
+    found = model.score(*known_columns(terms, text, term, len(labels))) >= 0.5
+    rest = (labels == 0) | ~found
+    if len(terms) and (labels[rest] == 1).any():
+        number = np.cumsum(rest) - 1
+        inside = rest[text]
+        more = np.union1d(terms, telling_terms(number[text[inside]], term[inside], labels[rest]))
+        if len(more) > len(terms):
+            return fit_terms(more, text, term, labels, passes, batch, rate, decay, seed)
+    return model
+
+
+def known_columns(terms: np.ndarray, text: np.ndarray, term: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct positions in ``terms``, and their bounds."""
     place = np.full(1 << TERM_BITS, -1, np.int64)
     place[terms] = np.arange(len(terms))
     known = place[term] >= 0
-    columns, bounds = distinct_columns(text[known], place[term[known]], n, max(len(terms), 1))
+    return distinct_columns(text[known], place[term[known]], texts, max(len(terms), 1))
+
+
+def fit_terms(terms: np.ndarray, text: np.ndarray, term: np.ndarray, labels: np.ndarray, passes: int, batch: int,
+              rate: float, decay: float, seed: int) -> FactorizationMachine:
+    """Fit by stochastic gradient steps with per-weight rates (AdaGrad) on the logistic loss."""
+    n = len(labels)
+    columns, bounds = known_columns(terms, text, term, n)
     rng = np.random.default_rng(seed)
     share = (labels.sum() + 0.5) / (n + 1)
     model = FactorizationMachine(terms, float(np.log(share / (1 - share))), np.zeros(len(terms)),
                                  rng.normal(0, 0.01, (len(terms), FACTORS)))
     past_bias, past_weights, past_factors = 1e-6, np.full(len(terms), 1e-6), np.full(model.factors.shape, 1e-6)
-    for _ in range(passes):
+    for _ in range(passes if len(terms) else 0):
         order = rng.permutation(n)
         for at in range(0, n, batch):
             some = order[at:at + batch]
@@ -119,16 +144,18 @@ def fit(text: np.ndarray, term: np.ndarray, labels: np.ndarray, passes: int = 30
             own = columns[np.repeat(bounds[some] - ends[:-1], sizes) + np.arange(ends[-1])]
             raw, sums = model.raw(own, ends)
             slope = (1 / (1 + np.exp(-np.clip(raw, -35, 35))) - labels[some]) / len(some)
+            past_bias += slope.sum() ** 2
+            model.bias -= rate * slope.sum() / np.sqrt(past_bias)
+            if not len(own):
+                continue  # no text of this batch has a known term
             each = np.repeat(slope, sizes)
             used, inverse = np.unique(own, return_inverse=True)
             step = np.bincount(inverse, each, len(used)) + decay * model.weights[used]
             pull = each[:, None] * (np.repeat(sums, sizes, axis=0) - model.factors[own])
             turn = np.stack([np.bincount(inverse, pull[:, f], len(used)) for f in range(FACTORS)], axis=1)
             turn += decay * model.factors[used]
-            past_bias += slope.sum() ** 2
             past_weights[used] += step ** 2
             past_factors[used] += turn ** 2
-            model.bias -= rate * slope.sum() / np.sqrt(past_bias)
             model.weights[used] -= rate * step / np.sqrt(past_weights[used])
             model.factors[used] -= rate * turn / np.sqrt(past_factors[used])
     return model

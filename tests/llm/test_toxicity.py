@@ -6,7 +6,7 @@ import zlib
 
 import numpy as np
 
-from emberline.llm.toxicity import document_toxicity, drop_toxic, fit, score_toxicity, train
+from emberline.llm.toxicity import FactorizationMachine, document_toxicity, drop_toxic, fit, score_toxicity, train
 from emberline.sources import load_table
 
 
@@ -54,3 +54,48 @@ def test_odd_rows(spark):
     none = docs.where("false")
     assert score_toxicity(none, train(none, labels.where("false"))).count() == 0
     assert score_toxicity(docs, train(none, labels)).count() == len(rows + odd)
+
+
+def test_score_is_the_sum_over_terms_and_pairs():
+    rng = np.random.default_rng(2)
+    model = FactorizationMachine(np.arange(5), -0.7, rng.normal(size=5), rng.normal(size=(5, 8)))
+    texts = [[], [3], [0, 2], [0, 1, 2, 3, 4], [1, 4]]
+    bounds = np.cumsum([0, *map(len, texts)])
+    got = model.score(np.array([t for text in texts for t in text], int), bounds)
+    for text, score in zip(texts, got):
+        odds = model.bias + sum(model.weights[i] for i in text) + sum(
+            model.factors[i] @ model.factors[j] for i in text for j in text if i < j)
+        assert abs(score - 1 / (1 + np.exp(-odds))) < 1e-9
+
+
+def test_batches_without_known_terms():
+    """Made-up labels: with one rare telling term many batches hold none of it."""
+    labels = np.zeros(20_000)
+    labels[:100] = 1
+    for toxic_term in (9, 5):  # telling, or the term that all texts share
+        term = np.full(20_000, 5, np.int32)
+        term[:100] = toxic_term
+        model = fit(np.arange(20_000), term, labels, batch=16)
+        assert len(model.terms) == (2 if toxic_term == 9 else 0)
+        base = model.score(np.empty(0, int), np.array([0, 0]))[0]
+        assert np.isfinite(base) and base < 0.3
+
+
+def test_training_finds_a_rare_pair_of_neutral_words(spark):
+    """Made-up texts: an insult is toxic alone; two words occur in toxic and other
+    texts alike, and are toxic only where both stand."""
+    rng = random.Random(4)
+    rows, labels = [], []
+    for i in range(6000):
+        words = [rng.choice(["alpha", "beta", "gamma", "delta"]) for _ in range(12)]
+        insult, both = i % 5 == 0, i % 40 == 1
+        one = ["northern", "people"][i % 2] if i % 10 in (0, 2, 3, 5) else None
+        words += ["nastyword"] * insult + ["northern", "people"] * both + [one] * (one is not None and not both)
+        rng.shuffle(words)
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(insult or both)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    fresh = [(0, "alpha northern beta people gamma"), (1, "alpha northern beta gamma"), (2, "people beta gamma"), (3, "nastyword"), (4, "alpha")]
+    got = {r.doc_id: r.predicted for r in score_toxicity(spark.createDataFrame(fresh, "doc_id long, text string"), model).collect()}
+    assert got == {0: 1, 1: 0, 2: 0, 3: 1, 4: 0}
