@@ -18,14 +18,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from emberline.operators.relational import group_count, top_k
 from emberline.plans import auctions, calls, words
 from emberline.plans.call_groups import call_timelines
 from emberline.plans.sales import sales_by_item_name, transaction_agreement
 from emberline.sources.csv import FIRE_CALLS_SCHEMA, read_csv_inferred, read_csv_with_schema
-from emberline.sources.json import CORRUPT, EXACT_AMOUNT, PURCHASE_SCHEMA, read_json_lines, split_json_lines
+from emberline.sources.json import CORRUPT, read_json_lines, sales_records, split_json_lines
 from emberline.sources.text import read_text_lines
 
 
@@ -118,13 +117,9 @@ def sales_ledger_job(lines: DataFrame, output: str) -> dict[str, str]:
     * ``quarantine``: the text of lines that aren't one JSON object.
 
     Whole numbers may be written with a fraction (5.0). Empty lines are skipped."""
-    numbers = T.StructType([T.StructField(f.name, EXACT_AMOUNT if f.dataType == T.LongType() else f.dataType)
-                            for f in PURCHASE_SCHEMA])
-    good, bad = split_json_lines(lines, numbers)
-    fields = [F.when(F.col(f.name) == F.floor(f.name), F.col(f.name).cast("bigint")).alias(f.name)
-              if f.dataType == T.LongType() else F.col(f.name) for f in PURCHASE_SCHEMA]
+    records, unreadable = sales_records(lines)
     spark = lines.sparkSession
-    out = {"quarantine": _write(bad, output, "quarantine"), "records": _write(good.select(*fields), output, "records")}
+    out = {"quarantine": _write(unreadable, output, "quarantine"), "records": _write(records, output, "records")}
     records = spark.read.parquet(out["records"])
     out["transactions"] = _write(transaction_agreement(records), output, "transactions")
     transactions = spark.read.parquet(out["transactions"])

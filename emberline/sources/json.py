@@ -96,16 +96,21 @@ def split_json_lines(lines: DataFrame, schema: T.StructType,
     Returns ``(records, quarantined)``: records hold ``schema``'s columns for
     every line that parses as one JSON object; quarantined holds the exact
     text (``value``) of every line that does not, including an object
-    followed by more text. Empty lines are in neither.
+    followed by more text. Empty lines are in neither. A field whose value
+    isn't of its type in ``schema`` is null.
     """
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    parsed = (lines
-              .filter(F.col(value_col) != "")
-              .select(F.col(value_col).alias("value"),
-                      F.from_json(F.col(value_col), with_corrupt,
-                                  {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-                      .alias("r")))
-    bad = F.col(f"r.{CORRUPT}").isNotNull() | ~is_one_object(F.col("value"))
-    records = parsed.filter(~bad).select(*[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields])
-    quarantined = parsed.filter(bad).select("value")
-    return records, quarantined
+    good = is_one_object(F.col("value"))
+    kept = lines.filter(F.col(value_col) != "").select(F.col(value_col).alias("value"))
+    records = kept.filter(good).select(F.from_json("value", schema, {"mode": "PERMISSIVE"}).alias("r")).select(
+        *[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields])
+    return records, kept.filter(~good)
+
+
+def sales_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(records, unreadable lines)`` of JSON lines of sales (column ``value``).
+    Ids may be written with a zero fraction (5.0)."""
+    exact = T.StructType([T.StructField(f.name, EXACT_AMOUNT if f.dataType == T.LongType() else f.dataType) for f in PURCHASE_SCHEMA])
+    records, unreadable = split_json_lines(lines, exact)
+    return records.select(*[
+        F.when(F.col(f.name) == F.floor(f.name), F.col(f.name).cast("bigint")).alias(f.name) if f.dataType == T.LongType()
+        else F.col(f.name) for f in PURCHASE_SCHEMA]), unreadable

@@ -1,8 +1,10 @@
-"""The input tables, from a folder of Parquet files or from the catalog."""
+"""The input tables, from a folder of Parquet files or from the catalog, and
+tables that jobs and streams have written."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,3 +24,20 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
         database = tables_dir[len(CATALOG_PREFIX):].strip()
         return spark.table(f"{database}.{name}" if database else name)
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on any storage that Spark can read."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def read_written(spark: SparkSession, path: str, schema: str, folders: Sequence[str] | None = None) -> DataFrame:
+    """The Parquet table that a job keeps at ``path``; empty if nothing has been
+    written yet. With ``folders`` (partitions, relative to ``path``) only those that
+    exist are listed and read, however many others there are."""
+    wanted = [path] if folders is None else [os.path.join(path, f) for f in folders]
+    found = [p for p in wanted if path_exists(spark, p)]
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*found)

@@ -8,7 +8,7 @@ Lines are tokenised exactly as in the batch analyses (no carriage-return
 stripping: a feed line has no line end).
 
 Per-window counts are written per micro-batch into their own ``batch_id``
-partition with dynamic partition overwrite. A micro-batch replayed after a
+partitions, below the hour that they belong to, with dynamic partition overwrite. A micro-batch replayed after a
 failure or restart replaces its own earlier output, so output is exactly
 once. A window whose lines straddle micro-batches (late lines) simply has
 several partial rows; readers add them up. Nothing is dropped for lateness
@@ -24,20 +24,29 @@ feed) to size a watermark.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberline.functions.text import tokens
 from emberline.operators.ranking import top_k_per_group
 from emberline.operators.relational import bounded_broadcast
+from emberline.operators.running import running_before
+from emberline.sources.tables import read_written
 
 FEED_SCHEMA = "seq BIGINT, arrived_at TIMESTAMP, value STRING"
 BATCH = "10 seconds"
 # Windows that are compared to find words on the rise.
 TREND = "10 minutes"
+# The silence that separates two bursts of lines.
+SILENCE = "30 seconds"
+
+_COUNTS = "batch_start timestamp, word string, count bigint, hour bigint, batch_id bigint"
+_TOP_WORDS = "batch_start timestamp, rank int, word string, count bigint, hour bigint, batch_id bigint"
+_TOTALS = "word string, count bigint, batch_id bigint"
+_STRETCHES = "first timestamp, last timestamp, lines bigint, batch_id bigint"
 
 
 def line_stream(spark: SparkSession, path: str, file_format: str = "parquet",
@@ -168,8 +177,13 @@ def feed_lateness(lines: DataFrame, width: str = BATCH, block_size: int = 1_000_
                  F.max(F.when(late, lateness)).alias("max_lateness_seconds")))
 
 
-def _replace_partition(df: DataFrame, path: str, batch_id: int, files: int | None = None) -> None:
-    # Dynamic overwrite replaces only the batch_id=<n> partition present in
+def _hour(time: str) -> Column:
+    """Whole hours since 1970, the partition of a window that starts then."""
+    return F.floor(F.unix_timestamp(time) / 3600).cast("bigint")
+
+
+def _replace_partition(df: DataFrame, path: str, batch_id: int, files: int | None = None, by: Sequence[str] = ()) -> None:
+    # Dynamic overwrite replaces only the batch_id=<n> partitions present in
     # ``df``: output this same query wrote for micro-batch n before a
     # restart replayed it. Other partitions and other data are untouched.
     if files:
@@ -177,7 +191,7 @@ def _replace_partition(df: DataFrame, path: str, batch_id: int, files: int | Non
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id")
+     .partitionBy(*by, "batch_id")
      .parquet(path))
 
 
@@ -225,43 +239,38 @@ def start_window_word_counts(stream: DataFrame, output: str, checkpoint: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = batch if watermark is not None else window_word_counts(batch, width)
-        _replace_partition(counts, output, batch_id, files_per_batch)
+        _replace_partition(counts.withColumn("hour", _hour("batch_start")), output, batch_id, files_per_batch, ["hour"])
         if top_output is not None:
             spark = batch.sparkSession
-            seen = _partial_counts(spark, output).filter(F.col("batch_id") == batch_id)
-            first, last = seen.agg(F.min("batch_start"), F.max("batch_start")).first()
-            if first is None:
-                return  # no words arrived
-            windows = (_partial_counts(spark, output).filter(F.col("batch_start").between(first, last))
-                       .join(seen.select("batch_start").distinct(), "batch_start", "left_semi")
+            touched = batch.select("batch_start" if watermark is not None else F.window("arrived_at", width).start.alias("batch_start"))
+            hours = [r.hour for r in touched.select(_hour("batch_start").alias("hour")).distinct().collect()]
+            counted = _partial_counts(spark, output, hours)
+            windows = (counted.join(counted.filter(F.col("batch_id") == batch_id).select("batch_start").distinct(), "batch_start", "left_semi")
                        .groupBy("batch_start", "word").agg(F.sum("count").cast("bigint").alias("count")))
-            _replace_partition(top_words_per_window(windows, k), top_output, batch_id, files_per_batch)
+            best = top_words_per_window(windows, k).withColumn("hour", _hour("batch_start"))
+            _replace_partition(best, top_output, batch_id, files_per_batch, ["hour"])
 
     return _start(source, handle, checkpoint, trigger or {"processingTime": BATCH})
 
 
-def read_partition(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """The rows one micro-batch wrote under ``path``; reads that partition's
-    folder only, so the cost does not grow with the number of batches."""
-    return spark.read.parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
-
-
-def _partial_counts(spark: SparkSession, path: str) -> DataFrame:
-    """All partial counts under ``path``, which may hold none yet."""
-    return spark.read.schema("batch_start timestamp, word string, count bigint, batch_id bigint").parquet(path)
+def _partial_counts(spark: SparkSession, path: str, hours: Sequence[int] | None = None) -> DataFrame:
+    """All partial counts under ``path``, which may hold none yet, or those of some
+    hours. The latter lists no other hour's files, so the cost for a micro-batch
+    doesn't grow with the age of the stream."""
+    return read_written(spark, path, _COUNTS, None if hours is None else [f"hour={h}" for h in hours])
 
 
 def read_window_top_words(spark: SparkSession, top_output: str) -> DataFrame:
     """The latest ``batch_start, rank, word, count`` that micro-batches emitted
     for each window."""
-    emitted = spark.read.parquet(top_output)
+    emitted = read_written(spark, top_output, _TOP_WORDS)
     newest = emitted.groupBy("batch_start").agg(F.max("batch_id").alias("batch_id"))
-    return emitted.join(newest, ["batch_start", "batch_id"], "left_semi").drop("batch_id")
+    return emitted.join(newest, ["batch_start", "batch_id"], "left_semi").drop("hour", "batch_id")
 
 
 def read_window_word_counts(spark: SparkSession, output: str) -> DataFrame:
     """Final ``batch_start, word, count``: partial counts added up."""
-    return (spark.read.parquet(output)
+    return (_partial_counts(spark, output)
             .groupBy("batch_start", "word")
             .agg(F.sum("count").cast("bigint").alias("count")))
 
@@ -305,10 +314,47 @@ def start_cumulative_word_count(stream: DataFrame, output: str, checkpoint: str,
 
 def read_cumulative_word_count(spark: SparkSession, output: str) -> DataFrame:
     """The latest count of each word."""
-    return (spark.read.parquet(output).groupBy("word")
+    return (read_written(spark, output, _TOTALS).groupBy("word")
             .agg(F.max_by("count", "batch_id").cast("bigint").alias("count")))
 
 
+def merge_stretches(stretches: DataFrame, silence: str = SILENCE) -> DataFrame:
+    """Bursts (``burst_start, burst_end, lines``) from stretches of lines (``first,
+    last, lines``) that may overlap: two belong together if less than ``silence``
+    lies between them."""
+    micros = F.unix_micros("first")
+    gap = F.expr(f"unix_micros(TIMESTAMP'1970-01-01 00:00:00 UTC' + INTERVAL {silence})")
+    day = F.floor(micros / 86_400_000_000)
+    # Stretches that start together are one, so that the order is total.
+    merged = stretches.groupBy("first").agg(F.max("last").alias("last"), F.sum("lines").alias("lines"))
+    behind = running_before(merged, F.unix_micros("last"), "heard", ["first"], day, how="max")
+    opening = F.when(F.col("heard").isNull() | (micros - F.col("heard") >= gap), F.col("first"))
+    started = running_before(behind.withColumn("opening", opening), F.col("opening"), "before", ["first"], day, how="max")
+    return started.groupBy(F.coalesce("opening", "before").alias("burst_start")).agg(
+        F.max("last").alias("burst_end"), F.sum("lines").cast("bigint").alias("lines"))
+
+
+def start_bursts(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
+                 silence: str = SILENCE) -> StreamingQuery:
+    """Keep what is needed to tell bursts of lines apart, read by ``read_bursts``.
+
+    Lines of one window as wide as the silence are always of one burst, so each
+    micro-batch writes a row per window: its first and last arrival and its lines.
+    A late line only adds such a row; it can join bursts whenever it comes, and no
+    state is kept in memory."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.groupBy(F.window("arrived_at", silence)).agg(
+            F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"), F.count(F.lit(1)).alias("lines"))
+        _replace_partition(rows.drop("window"), output, batch_id)
+
+    return _start(stream, handle, checkpoint, trigger or {"processingTime": BATCH})
+
+
+def read_bursts(spark: SparkSession, output: str, silence: str = SILENCE) -> DataFrame:
+    """``burst_start, burst_end, lines`` of every burst received so far."""
+    return merge_stretches(read_written(spark, output, _STRETCHES), silence)
+
+
 def start_lines_archive(stream: DataFrame, output: str, checkpoint: str,
                         trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
     """Append every received row, with its UTC ``arrival_date``, to a Parquet
@@ -321,6 +367,13 @@ def start_lines_archive(stream: DataFrame, output: str, checkpoint: str,
 
 
 # DuckDB statements over the ``feed_lines`` table, used as oracles.
+FIRST_DELIVERIES_SQL = "SELECT DISTINCT seq, arrived_at, value FROM feed_lines"
+BURSTS_SQL = """
+SELECT min(arrived_at) AS burst_start, max(arrived_at) AS burst_end, count(*) AS lines FROM (
+  SELECT arrived_at, sum(opens) OVER (ORDER BY arrived_at ROWS UNBOUNDED PRECEDING) AS burst FROM (
+    SELECT arrived_at, CASE WHEN arrived_at - lag(arrived_at) OVER (ORDER BY arrived_at) < INTERVAL '30 seconds' THEN 0 ELSE 1 END AS opens
+    FROM feed_lines)) GROUP BY burst
+"""
 _DUCKDB_FEED_TOKENS = """
 WITH arrays AS (
   SELECT time_bucket(INTERVAL '10 seconds', arrived_at AT TIME ZONE 'UTC') AS batch_start,
