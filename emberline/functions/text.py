@@ -35,6 +35,11 @@ def tokens(line: Column | str) -> Column:
     )
 
 
+def plain_words(line: Column | str) -> Column:
+    """``array<string>`` of the non-empty pieces between spaces U+0020."""
+    return F.filter(F.split(_col(line), " ", -1), lambda w: w != "")
+
+
 def characters(text: Column | str) -> Column:
     """``array<string>`` of the code points of ``text``; empty for ''.
 

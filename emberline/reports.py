@@ -17,7 +17,8 @@ from emberline.functions.timeparse import parse_date, parse_datetime
 from emberline.operators import relational
 from emberline.operators.relational import count_rows
 from emberline.plans import (
-    auction_models, auctions, call_groups, call_models, calls, jobs, occupancy, sales, words)
+    auction_models, auctions, call_groups, call_models, calls, hotspots, incidents, influence, jobs, occupancy, phrases,
+    sales, spelling, volume_breaks, words)
 from emberline.session import fresh_path
 from emberline.streaming import feed
 from emberline.sources.json import parse_purchase_lines
@@ -61,7 +62,26 @@ def calls_by_city_normalised(spark: SparkSession, d: str) -> DataFrame:
     return calls.calls_by_city(_calls(spark, d), load_table(spark, d, "city_names"))
 
 
+def call_hotspots(spark: SparkSession, d: str) -> DataFrame:
+    return hotspots.call_hotspots(_calls(spark, d))
+
+
+def call_volume_breaks(spark: SparkSession, d: str) -> DataFrame:
+    return volume_breaks.call_volume_breaks(_calls(spark, d))
+
+
+def incidents_in_period(spark: SparkSession, d: str) -> DataFrame:
+    """Every period's incidents, from daily summaries written first."""
+    summaries = fresh_path(spark, "daily-incidents")
+    incidents.write_daily_incidents(_calls(spark, d), summaries)
+    return incidents.incidents_in_periods(spark, summaries)
+
+
 # Learning from auctions and sales
+def bidder_influence(spark: SparkSession, d: str) -> DataFrame:
+    return influence.bidder_influence(_bids(spark, d))
+
+
 def auction_price_forecast(spark: SparkSession, d: str) -> DataFrame:
     return auction_models.auction_price_forecast(_bids(spark, d))
 
@@ -76,6 +96,20 @@ def sales_ledger_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 # Text corpus
+def phrase_search(spark: SparkSession, d: str, phrase: list[str] | None = None) -> DataFrame:
+    """Every place of ``phrase``, by default the most frequent word followed by the
+    second, from an index written first."""
+    index = fresh_path(spark, "word-index")
+    phrases.write_word_index(_corpus(spark, d), index)
+    words_sought = phrase or phrases.most_frequent_words(spark, index)
+    places = phrases.find_phrase(spark, index, words_sought or [""])
+    return places if phrase or len(words_sought) == 2 else places.limit(0)
+
+
+def spelling_neighbours(spark: SparkSession, d: str) -> DataFrame:
+    return spelling.spelling_neighbours(words.frequent_words(_corpus(spark, d)))
+
+
 def file_key_words(spark: SparkSession, d: str) -> DataFrame:
     return words.file_key_words(_corpus(spark, d))
 
