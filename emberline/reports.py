@@ -17,7 +17,7 @@ from emberline.functions.timeparse import parse_date, parse_datetime
 from emberline.operators import relational
 from emberline.operators.relational import count_rows
 from emberline.plans import (
-    auction_models, auctions, call_groups, call_models, calls, hotspots, incidents, influence, jobs, occupancy, phrases,
+    auction_models, auctions, call_groups, call_models, calls, hotspots, incidents, influence, jobs, occupancy, passages, phrases,
     sales, spelling, volume_breaks, words)
 from emberline.session import fresh_path
 from emberline.streaming import feed
@@ -106,6 +106,10 @@ def phrase_search(spark: SparkSession, d: str, phrase: list[str] | None = None)
     return places if phrase or len(words_sought) == 2 else places.limit(0)
 
 
+def repeated_passages(spark: SparkSession, d: str) -> DataFrame:
+    return passages.repeated_passages(phrases.numbered_words(_corpus(spark, d)))
+
+
 def spelling_neighbours(spark: SparkSession, d: str) -> DataFrame:
     return spelling.spelling_neighbours(words.frequent_words(_corpus(spark, d)))
 
