@@ -94,7 +94,7 @@ def test_influence_solves_its_equations(spark, data_root):
     bids = load_table(spark, f"{data_root}/odd", "auction_bids")
     high = {}
     for r in bids.select("bidder", "auctionid", "bid").collect():
-        if None not in r and math.isfinite(r.bid) and r.bid > 0:
+        if None not in tuple(r) and math.isfinite(r.bid) and r.bid > 0:
             high[r.bidder, r.auctionid] = max(high.get((r.bidder, r.auctionid), 0), r.bid)
     names, auctions = ({x: i for i, x in enumerate(sorted({k[side] for k in high}))} for side in (0, 1))
     h = np.zeros((len(names), len(auctions)))
