@@ -18,6 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emberline.operators.relational import group_count, top_k
 from emberline.plans import auctions, calls, words
@@ -80,11 +81,12 @@ def sales_json_job(spark: SparkSession, input_path: str, output: str) -> dict[st
     The records are written once as Parquet (``records``, lines that are not
     JSON objects keeping their text in ``_corrupt_record``) and the view is
     that table, so the text is parsed once after schema inference."""
-    records = spark.read.parquet(_write(read_json_lines(spark, input_path), output, "records"))
+    records = read_json_lines(spark, input_path)
     for name, kind in (("customerId", "bigint"), ("itemName", "string"), ("amountPaid", "double"),
                        ("transactionId", "bigint")):
         if name not in records.columns:
             records = records.withColumn(name, F.lit(None).cast(kind))
+    records = spark.read.parquet(_write(records, output, "records"))
     records.createOrReplaceTempView("sales")
     total = spark.sql("SELECT sum(amountPaid) AS total_paid FROM sales")
     listing = sales_by_item_name(records)
@@ -101,7 +103,8 @@ def quarantine_json_files(spark: SparkSession, input_path: str, clean: str, quar
     ``quarantine``). The record schema is inferred from the files; blank
     lines go to neither side."""
     inferred = read_json_lines(spark, input_path).schema
-    schema = type(inferred)([f for f in inferred.fields if f.name != CORRUPT])
+    # A table needs a column, also where no line has any key.
+    schema = type(inferred)([f for f in inferred.fields if f.name != CORRUPT]) or T.StructType().add(CORRUPT, T.StringType())
     lines = spark.read.option("lineSep", "\n").text(input_path)
     records, bad = split_json_lines(lines, schema)
     records.write.mode("errorifexists").parquet(clean)

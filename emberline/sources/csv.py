@@ -47,34 +47,35 @@ FIRE_CALLS_SCHEMA = T.StructType([
 ])
 
 
-def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+# Strings keep their spaces; a quote inside one is doubled.
+_LAYOUT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0, line_breaks: bool = True) -> DataFrame:
     """CSV files with a header line; names from the header, types inferred.
 
     Inference costs an extra pass over the files (or over a
     ``sampling_ratio`` share of them). Whole numbers that fit 32 bits become
     INT, larger ones BIGINT, fractions or mixed numbers DOUBLE, the rest
-    STRING; an empty field is null. Strings keep their spaces.
+    STRING; an empty field is null.
+
+    Quoted strings may hold line breaks, so a file is read from its start, by one
+    task. Pass ``line_breaks=False`` for large files without any: they are then
+    split over tasks.
     """
-    return (spark.read
-            .option("header", "true")
-            .option("inferSchema", "true")
-            .option("samplingRatio", str(sampling_ratio))
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .csv(path))
+    reader = spark.read.options(**_LAYOUT, multiLine=line_breaks)
+    inferred = reader.options(inferSchema=True, samplingRatio=sampling_ratio).csv(path).schema
+    numbers = (T.IntegerType, T.LongType, T.DoubleType)
+    kinds = [T.DoubleType() if isinstance(f.dataType, T.DecimalType) else f.dataType if isinstance(f.dataType, numbers) else T.StringType()
+             for f in inferred]
+    return reader.schema(T.StructType([T.StructField(f.name, kind) for f, kind in zip(inferred, kinds)])).options(inferSchema=False).csv(path)
 
 
-def read_csv_with_schema(spark: SparkSession, path: str,
-                         schema: T.StructType = FIRE_CALLS_SCHEMA) -> DataFrame:
+def read_csv_with_schema(spark: SparkSession, path: str, schema: T.StructType = FIRE_CALLS_SCHEMA, line_breaks: bool = True) -> DataFrame:
     """CSV files with a header line that is skipped; columns bound by position
-    to ``schema``'s names and types, with no inference pass."""
-    return (spark.read
-            .option("header", "true")
-            .option("enforceSchema", "true")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .schema(schema)
-            .csv(path))
+    to ``schema``'s names and types, with no inference pass. ``line_breaks`` is as
+    for ``read_csv_inferred``."""
+    return spark.read.options(**_LAYOUT, enforceSchema=True, multiLine=line_breaks).schema(schema).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, header: list[str] | None = None) -> None:
@@ -84,8 +85,4 @@ def write_csv(df: DataFrame, path: str, header: list[str] | None = None) -> None
     ``header`` renames the columns in the header line only.
     """
     out = df.toDF(*header) if header else df
-    (out.write.mode("errorifexists")
-     .option("header", "true")
-     .option("ignoreLeadingWhiteSpace", "false")
-     .option("ignoreTrailingWhiteSpace", "false")
-     .csv(path))
+    out.write.mode("errorifexists").options(**_LAYOUT).csv(path)

@@ -28,6 +28,19 @@ def test_csv_inferred_types_and_values(spark, scratch):
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
+def test_csv_strings_come_back_exactly(spark, scratch):
+    odd = ["a\nb", "a\r\nb", "\n", '"', 'a"b\n"', "\\", 'a\\"', " x ", ",", "true", "2017-01-01", "\ttab"]
+    df = spark.createDataFrame([(s, "true", "2017-01-01", "2017-01-01 10:00:00", 10 ** 12) for s in odd], "s string, t string, d string, m string, n long")
+    path = scratch("csv")
+    csv_source.write_csv(df, path)
+    for back in (csv_source.read_csv_inferred(spark, path), csv_source.read_csv_with_schema(spark, path, df.schema)):
+        assert back.dtypes == df.dtypes
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    plain = scratch("csv")
+    csv_source.write_csv(df.filter("s LIKE '%x%'"), plain)
+    assert csv_source.read_csv_inferred(spark, plain, line_breaks=False).first() == df.filter("s LIKE '%x%'").first()
+
+
 def test_csv_schema_binds_by_position(spark, scratch):
     df = spark.createDataFrame([(1, "E1")], "a int, b string")
     path = scratch("csv-schema")
