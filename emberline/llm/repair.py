@@ -17,10 +17,8 @@ from emberline.session import fresh_path
 from emberline.llm.storage import checkpoint_folder
 from emberline.sources import load_table
 
-# Tokens that share a grammar, and its growth: replacement passes, and how often
-# a pair must occur in a pass to get a rule.
+# Tokens that share a grammar, and how often a pair must occur in a pass to get a rule.
 SHARD_TOKENS = 1 << 20
-PASSES = 6
 LEAST_PAIRS = 16
 # Symbols from here on stand for rules; token ids are below.
 FIRST_RULE = 1 << 20
@@ -29,19 +27,17 @@ ARCHIVE_SCHEMA = ("part int, shard int, doc_ids array<long>, doc_tokens array<lo
                   "rule_lengths binary, symbols binary")
 
 
-def compress(ids: np.ndarray, passes: int = PASSES, least: int = LEAST_PAIRS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, least: int = LEAST_PAIRS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(rules, lengths, symbols)`` for a sequence of ids (Re-Pair).
 
     Each pass gives a new symbol to every pair of neighbours that occurs at least
     ``least`` times and replaces its occurrences; where two such pairs overlap,
-    the more frequent one goes first. ``rules[i]`` is the pair that symbol
+    the more frequent one goes first. Passes end when no pair is that frequent. ``rules[i]`` is the pair that symbol
     ``FIRST_RULE + i`` stands for and ``lengths[i]`` the number of ids it unfolds to.
     """
     symbols = ids.astype(np.uint32)
     rules, lengths, known = [np.empty((0, 2), np.uint32)], [np.empty(0, np.uint32)], 0
-    for _ in range(passes):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
         ranked = np.sort(pairs)
         starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))

@@ -26,7 +26,6 @@ def odd_texts(n: int, seed: int = 3) -> list[str | None]:
 
 def library_ids(name: str, texts) -> list[np.ndarray]:
     tokenizer = Tokenizer.from_file(vocabulary_file(name))
-    tokenizer.encode_special_tokens = True
     return [np.array(e.ids + [0], "<u4") for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
@@ -101,7 +100,7 @@ def test_grammar_round_trip():
     rng = np.random.default_rng(1)
     for _ in range(200):
         ids = rng.integers(0, int(rng.integers(1, 6)), int(rng.integers(0, 400))).astype(np.uint32)
-        rules, lengths, symbols = compress(ids, 8, int(rng.integers(2, 5)))
+        rules, lengths, symbols = compress(ids, int(rng.integers(2, 5)))
         assert unfold(rules, symbols).tolist() == ids.tolist()
         if len(ids):
             start, stop = sorted(rng.integers(0, len(ids) + 1, 2))
@@ -124,3 +123,14 @@ def test_no_documents(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pack_documents(docs).count() == 0
     write_token_archive(docs, scratch("empty"))
+
+
+def test_grammar_covers_long_repeats():
+    """A made-up passage of 3000 ids, 16 times: it ends up as few symbols."""
+    rng = np.random.default_rng(8)
+    passage = rng.integers(0, 50_000, 3000)
+    ids = np.concatenate([np.append(passage, rng.integers(0, 50_000, 2)) for _ in range(16)]).astype("<u4")
+    rules, lengths, symbols = compress(ids)
+    assert lengths.max() > 1000 and len(symbols) < 16 * 20
+    assert (unfold(rules, symbols) == ids).all()
+    assert (read_tokens(rules, lengths, symbols, 2500, 7000) == ids[2500:7000]).all()
