@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.llm.similar import map_batches, signatures, similar_components
@@ -118,6 +118,14 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group."""
-    groups = near_duplicates(docs).where("kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(groups, docs["doc_id"].eqNullSafe(groups["kept_id"]), "left_semi")
+    """``docs`` with one document of each near-duplicate group.
+
+    Of rows that repeat a ``doc_id`` one stays. Rows without one are documents of
+    their own, which stand behind those with an id; equal ones count as one.
+    """
+    text_hash = F.xxhash64(F.col("text").cast("string"))
+    own = F.coalesce(F.col("doc_id").cast("long"), text_hash.bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62))
+    kept = near_duplicates(docs.select(own.alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("own_id")).distinct()
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), own.alias("own_id"), text_hash.alias("text_hash"))
+    first = F.row_number().over(Window.partitionBy("own_id").orderBy("text_hash"))
+    return rows.join(kept, "own_id", "left_semi").withColumn("first", first).where("first = 1").select("doc.*")

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from emberline.llm.prefix import running_totals
 from emberline.llm.similar import map_batches
@@ -31,8 +28,13 @@ def _count_words(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for row, offsets, data in text_pieces(batch.column("text")):
         part = batch.slice(row, len(offsets) - 1)
         size = np.diff(find_words(offsets, data)[2])
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("source"), pa.array(size)],
-                                         ["doc_id", "source", "size"])
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("source"), part.column("row_hash"), pa.array(size)],
+                                         ["doc_id", "source", "row_hash", "size"])
+
+
+def _row_hash() -> Column:
+    """Tells apart documents that lack an id or share one."""
+    return F.xxhash64(F.col("text").cast("string"), F.col("source").cast("string"))
 
 
 def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS,
@@ -83,9 +85,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeat
     delivers its target share of words.
 
     Returns, in training order, ``doc_id, size, source_size, target, taken,
-    source, copies``. Sizes are in words. Documents of a source follow each other
-    in a fixed pseudo-random order, pass after pass, until its target is met; the
-    document at which that happens is cut there. ``copies`` lists each reading
+    source, copies, row_hash``. Sizes are in words. Documents of a source follow each other
+    in a fixed pseudo-random order, pass after pass, until its target is met.
+    Documents are read whole: the one at which the target is met only if that
+    comes nearer than leaving it out, and a long one left out makes room for those
+    behind it. ``copies`` lists each reading
     with its ``words`` and its ``position`` in the run (0 to 1), at which the
     source's weight schedule, integrated over time, demands its words. ``phases``
     holds the positive weights of equal phases for the first source, the second
@@ -97,27 +101,36 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeat
     """
     sized = saved(map_batches(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                    F.col("text").cast("string").alias("text")),
-        "doc_id long, source string, size long", _count_words))
+                    F.col("text").cast("string").alias("text"), _row_hash().alias("row_hash")),
+        "doc_id long, source string, row_hash long, size long", _count_words))
     sources = saved(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_repeats)
                     .withColumn("source_start", F.coalesce(F.sum("source_size").over(
                         Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
     numbered = sized.join(sources.select(F.col("source").alias("name"), "number"),
                           F.col("source").eqNullSafe(F.col("name"))).drop("name")
     placed = running_totals(saved(numbered.withColumn("shuffled", F.xxhash64("doc_id"))),
-                            ["number", "shuffled", "doc_id", "size"], ["size"])
+                            ["number", "shuffled", "doc_id", "row_hash"], ["size"])
     known = placed.join(sources.drop("source"), "number").withColumn(
         "before", F.col("before_size") - F.col("source_start"))
-    left = F.round("target").cast("long") - F.col("before")
-    copies = [F.struct(F.lit(p).alias("copy"), F.greatest(F.lit(0).cast("long"), F.least(
-        F.col("size"), left - F.col("source_size") * p)).alias("words")) for p in range(most_repeats)]
+    # Reading a document whole brings its source nearer to the target if at least
+    # half of it is still wanted.
+    start = lambda p: F.col("before") + F.col("source_size") * p
+    wanted = lambda at: 2 * (F.round("target").cast("long") - at)
+    left_out = F.coalesce(*[F.when((wanted(start(p)) > 0) & (wanted(start(p)) < F.col("size")), F.struct(
+        start(p).alias("at"), F.col("size").alias("size"))) for p in range(most_repeats)])
+    # One row per source, as in ``sources``.
+    gaps = known.groupBy("number").agg(F.min(left_out).alias("gap"))
+    known = known.join(F.broadcast(gaps), "number")
+    shifted = lambda p: start(p) - F.when(start(p) > F.col("gap.at"), F.col("gap.size")).otherwise(0)
+    copies = [F.struct(F.lit(p).alias("copy"), F.when(F.col("size") <= wanted(shifted(p)), F.col("size")).otherwise(0).alias("words"))
+              for p in range(most_repeats)]
     demand = lambda c: (F.col("before") + F.col("source_size") * c["copy"] + c["words"] / 2) / F.col("target")
     planned = known.withColumn("copies", F.transform(
         F.filter(F.array(*copies), lambda c: c["words"] > 0),
         lambda c: F.struct(c["copy"], c["words"], _time_of(demand(c), F.col("number"), phases).alias("position"))))
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"])
     return planned.orderBy(F.asc_nulls_last(F.get("copies", F.lit(0))["position"]), "doc_id").select(
-        "doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
+        "doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies", "row_hash")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,24 +138,14 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(load_table(spark, tables_dir, "documents"))
 
 
-@F.pandas_udf(StringType())
-def first_words(texts: pd.Series, words: pd.Series) -> pd.Series:
-    """Each text up to the end of its given number of words."""
-    def cut(text: str, n: int) -> str:
-        ends = (m.end() for m in re.finditer(r"[^\x20\x09-\x0D]+", text))
-        return text[:next((end for k, end in enumerate(ends, 1) if k == n), len(text))]
-
-    return pd.Series([cut(t, n) for t, n in zip(texts, words)])
-
-
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as the mix reads them, in training order: one row per
-    reading, with the text cut where a source's target is met."""
-    plan = mix_sources(docs).select(F.col("doc_id").alias("mix_id"), "size", F.explode("copies").alias("reading"))
-    readings = plan.select("mix_id", "reading.words", "reading.position", (F.col("reading.words") < F.col("size")).alias("is_cut"))
-    joined = docs.join(readings, docs["doc_id"] == readings["mix_id"])
-    position = readings["position"].alias("mix_position")
-    whole = joined.where(~readings["is_cut"]).select(*(docs[c] for c in docs.columns), position)
-    cut = joined.where(readings["is_cut"]).select(
-        *(first_words(docs["text"], readings["words"]).alias("text") if c == "text" else docs[c] for c in docs.columns), position)
-    return whole.unionByName(cut).orderBy("mix_position", "doc_id").drop("mix_position")
+    """The rows of ``docs`` as the mix reads them, in training order: one whole
+    document per reading. Rows may lack a ``doc_id`` or repeat one; each is read as
+    often as the mix says for it."""
+    number = F.row_number().over(Window.partitionBy("mix_id", "row_hash").orderBy("mix_id"))
+    plan = mix_sources(docs).withColumn("mix_id", F.col("doc_id")).withColumn("mix_row", number).select(
+        "mix_id", "row_hash", "mix_row", F.explode("copies").alias("reading"))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.col("doc_id").cast("long").alias("mix_id"),
+                       _row_hash().alias("row_hash")).withColumn("mix_row", number)
+    joined = rows.join(plan, rows["mix_id"].eqNullSafe(plan["mix_id"]) & (rows["row_hash"] == plan["row_hash"]) & (rows["mix_row"] == plan["mix_row"]))
+    return joined.orderBy(plan["reading.position"], rows["mix_id"]).select("doc.*")

@@ -68,6 +68,13 @@ def test_kept_documents_keep_their_columns(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _, _, k in expected(documents()) if k}
 
 
+def test_missing_and_repeated_ids_leave_one_document_each(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(None, text), (7, text), (7, text), (None, "alone and unique"), (None, "alone and unique"), (None, None), (8, "x y"), (3, None)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(7, text), (None, "alone and unique"), (None, None), (8, "x y"), (3, None)]))
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     from emberline.llm import similar
     monkeypatch.setattr(similar.deal_blocks, "__defaults__", (4, 10_000))

@@ -43,8 +43,9 @@ def test_sources_meet_their_targets(spark):
     for source, target in expected_targets(sizes).items():
         own = [r for r in found if r.source == source]
         assert all(r.target == pytest.approx(target) and r.source_size == sizes[source] for r in own)
-        assert abs(sum(r.taken for r in own) - target) <= 1
-    assert all(r.taken <= 3 * r["size"] and r.taken == sum(c.words for c in r.copies) for r in found)
+        # At most half of a long document too much or too little.
+        assert abs(sum(r.taken for r in own) - target) <= max(r["size"] for r in own) / 2
+    assert all(r.taken % (r["size"] or 1) == 0 and r.taken <= 3 * r["size"] and r.taken == sum(c.words for c in r.copies) for r in found)
     first = [r.copies[0].position for r in found if r.copies]
     assert first == sorted(first) and 0 < first[0] and first[-1] < 1
     assert not any(r.copies for r in found[len(first):])
@@ -60,7 +61,7 @@ def test_curriculum_follows_the_schedule(spark):
     assert early == {"a": 1500, "b": 500}
 
 
-def test_mixed_documents_repeat_and_cut(spark):
+def test_mixed_documents_are_whole(spark):
     rows = documents(60)
     docs = spark.createDataFrame(rows, SCHEMA)
     plan = {r.doc_id: sorted(c.words for c in r.copies) for r in mix_sources(docs).collect()}
@@ -68,11 +69,21 @@ def test_mixed_documents_repeat_and_cut(spark):
     assert mixed.columns == docs.columns
     texts = {r[0]: r[1] for r in rows}
     for r in mixed.collect():
-        assert texts[r.doc_id].startswith(r.text)
+        assert texts[r.doc_id] == r.text
         taken.setdefault(r.doc_id, []).append(len(WORD.findall(r.text)))
     assert {k: sorted(v) for k, v in taken.items()} == {k: v for k, v in plan.items() if v}
 
 
+def test_missing_and_repeated_ids(spark):
+    """Each row is read as often as planned for it, none n times n."""
+    rows = [(None, f"a {i % 3}", "en", "s", 0, "", "") for i in range(9)] + [(5, "b c", "en", "s", 0, "", "")] * 4
+    docs = spark.createDataFrame(rows, SCHEMA)
+    taken = sum(r.taken for r in mix_sources(docs).collect())
+    mixed = mixed_documents(docs).collect()
+    assert taken == 26 == sum(len(r.text.split()) for r in mixed)
+    assert sorted(map(str, map(tuple, mixed))) == sorted(map(str, rows))
+
+
 def test_shards_are_contiguous_and_even(spark):
     rows = documents()
     found = balanced_shards(spark.createDataFrame(rows, SCHEMA).repartition(5), 7).collect()
