@@ -13,6 +13,7 @@ from emberline.llm.prefix import running_totals
 from emberline.llm.similar import map_batches
 from emberline.llm.storage import saved
 from emberline.llm.textarrays import find_words, text_pieces
+from emberline.operators.relational import bounded_broadcast
 from emberline.sources import load_table
 
 # Weights of the sources in code point order, repeated.
@@ -110,7 +111,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeat
                           F.col("source").eqNullSafe(F.col("name"))).drop("name")
     placed = running_totals(saved(numbered.withColumn("shuffled", F.xxhash64("doc_id"))),
                             ["number", "shuffled", "doc_id", "row_hash"], ["size"])
-    known = placed.join(sources.drop("source"), "number").withColumn(
+    known = placed.join(bounded_broadcast(sources.drop("source")), "number").withColumn(
         "before", F.col("before_size") - F.col("source_start"))
     # Reading a document whole brings its source nearer to the target if at least
     # half of it is still wanted.
@@ -120,7 +121,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeat
         start(p).alias("at"), F.col("size").alias("size"))) for p in range(most_repeats)])
     # One row per source, as in ``sources``.
     gaps = known.groupBy("number").agg(F.min(left_out).alias("gap"))
-    known = known.join(F.broadcast(gaps), "number")
+    known = known.join(bounded_broadcast(gaps), "number")
     shifted = lambda p: start(p) - F.when(start(p) > F.col("gap.at"), F.col("gap.size")).otherwise(0)
     copies = [F.struct(F.lit(p).alias("copy"), F.when(F.col("size") <= wanted(shifted(p)), F.col("size")).otherwise(0).alias("words"))
               for p in range(most_repeats)]
