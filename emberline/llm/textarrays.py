@@ -34,6 +34,14 @@ def mix64(values: np.ndarray) -> np.ndarray:
     return out
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order. Sorting beats numpy's own hash table here."""
+    ranked = np.sort(values, axis=None)
+    fresh = np.ones(len(ranked), bool)
+    fresh[1:] = ranked[1:] != ranked[:-1]
+    return ranked[fresh]
+
+
 def text_pieces(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into ``(first row, offsets, bytes)``; row ``i`` of a
     piece is ``bytes[offsets[i]:offsets[i + 1]]``. NULL reads as empty."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm.similar import map_batches
 from emberline.llm.storage import saved
-from emberline.llm.textarrays import find_words, hash_words, lower_ascii, text_pieces
+from emberline.llm.textarrays import distinct, find_words, hash_words, lower_ascii, text_pieces
 from emberline.sources import load_table
 
 # Labelled texts that the model is fitted on, at most about so many.
@@ -77,13 +77,13 @@ class FactorizationMachine:
 
 def distinct_columns(text: np.ndarray, columns: np.ndarray, texts: int, terms: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct known terms, and their bounds."""
-    found = np.unique(text.astype(np.int64) * terms + columns)
+    found = distinct(text.astype(np.int64) * terms + columns)
     return found % terms, np.searchsorted(found, np.arange(texts + 1, dtype=np.int64) * terms)
 
 
 def telling_terms(text: np.ndarray, term: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Terms whose share of toxic and of other texts differs most, in standard errors."""
-    pairs = np.unique(text.astype(np.int64) << TERM_BITS | term)
+    pairs = distinct(text.astype(np.int64) << TERM_BITS | term)
     text, term = pairs >> TERM_BITS, pairs & ((1 << TERM_BITS) - 1)
     toxic = np.bincount(term, labels[text], 1 << TERM_BITS)
     all_ = np.bincount(term, minlength=1 << TERM_BITS)
@@ -142,18 +142,21 @@ def fit_terms(terms: np.ndarray, text: np.ndarray, term: np.ndarray, labels: np.
             sizes = bounds[some + 1] - bounds[some]
             ends = np.concatenate([[0], np.cumsum(sizes)])
             own = columns[np.repeat(bounds[some] - ends[:-1], sizes) + np.arange(ends[-1])]
-            raw, sums = model.raw(own, ends)
+            known = np.zeros(len(terms), bool)
+            known[own] = True
+            used = np.flatnonzero(known)
+            # Which text has which term: terms are distinct within a text.
+            has = np.zeros((len(some), len(used)), np.float32)
+            has[np.repeat(np.arange(len(some)), sizes), (np.cumsum(known) - 1)[own]] = 1
+            factors = model.factors[used]
+            sums = has @ factors.astype(np.float32)
+            raw = model.bias + has @ (model.weights[used] - 0.5 * (factors ** 2).sum(axis=1)).astype(np.float32) + 0.5 * (sums ** 2).sum(axis=1)
             slope = (1 / (1 + np.exp(-np.clip(raw, -35, 35))) - labels[some]) / len(some)
             past_bias += slope.sum() ** 2
             model.bias -= rate * slope.sum() / np.sqrt(past_bias)
-            if not len(own):
-                continue  # no text of this batch has a known term
-            each = np.repeat(slope, sizes)
-            used, inverse = np.unique(own, return_inverse=True)
-            step = np.bincount(inverse, each, len(used)) + decay * model.weights[used]
-            pull = each[:, None] * (np.repeat(sums, sizes, axis=0) - model.factors[own])
-            turn = np.stack([np.bincount(inverse, pull[:, f], len(used)) for f in range(FACTORS)], axis=1)
-            turn += decay * model.factors[used]
+            pull = has.T @ np.column_stack([slope, slope[:, None] * sums]).astype(np.float32)
+            step = pull[:, 0] + decay * model.weights[used]
+            turn = pull[:, 1:] - pull[:, :1] * factors + decay * factors
             past_weights[used] += step ** 2
             past_factors[used] += turn ** 2
             model.weights[used] -= rate * step / np.sqrt(past_weights[used])
@@ -184,7 +187,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS)
     def features(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for row, terms, first in hashed_terms(batch.column("text")):
             part = batch.slice(row, len(first) - 1)
-            own = [np.unique(terms[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]
+            own = [distinct(terms[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays([part.column("label_id"), part.column("toxic"), pa.array(own, pa.binary())],
                                              ["label_id", "toxic", "terms"])
 
