@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.llm.similar import map_batches, signatures, similar_components
+from emberline.llm.similar import map_batches, pack_sketches, signatures, similar_components
 from emberline.llm.storage import saved
 from emberline.llm.textarrays import find_words, hash_words, lower_ascii, mix64, shingle_sets, text_pieces
 from emberline.sources import load_table
@@ -41,24 +41,31 @@ def document_shingles(texts: pa.Array, words: int) -> Iterator[tuple[int, np.nda
         yield (row, *shingle_sets(hash_words(data, starts, ends), first, words))
 
 
-def _describe(words: int, bands: int, rows: int):
+def describe(words: int, bands: int, rows: int) -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+    """A step over batches of ``doc_id, text`` that gives each text's number of
+    shingles, two digests of their set, its bands and its sketch."""
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for row, values, bounds in document_shingles(batch.column("text"), words):
             size = np.diff(bounds)
             full = np.flatnonzero(size)
             digest = np.zeros((2, len(size)), np.uint64)
             keys = np.empty((0, bands), np.int64)
+            packed = np.full(len(size), None, object)
             if len(full):
                 cuts = bounds[full]
                 digest[0, full] = np.add.reduceat(mix64(values), cuts)
                 digest[1, full] = np.add.reduceat(mix64(values ^ np.uint64(0x5851F42D4C957F2D)), cuts)
                 ring = (values >> np.uint64(32)).astype(np.uint32)
-                keys = signatures(ring, np.append(cuts, len(ring)), bands, rows, circulant_hash)
+                # Sketches are packed 32 numbers at a time; the rest stays 0 in all of them.
+                sketch = np.zeros((len(full), -(-bands * rows // 32) * 32), np.uint8)
+                keys = signatures(ring, np.append(cuts, len(ring)), bands, rows, circulant_hash, sketch)
+                packed[full] = [x.tobytes() for x in pack_sketches(sketch)]
             ends = np.concatenate([[0], np.cumsum(size > 0) * bands]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(row, len(size)), pa.array(size), pa.array(digest[0].view(np.int64)),
-                 pa.array(digest[1].view(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel()))],
-                ["doc_id", "n_shingles", "digest_1", "digest_2", "bands"])
+                 pa.array(digest[1].view(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.astype(np.int32).ravel())),
+                 pa.array(packed, pa.binary())],
+                ["doc_id", "n_shingles", "digest_1", "digest_2", "bands", "sketch"])
 
     return work
 
@@ -71,7 +78,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, bands: i
     linked when their sets of distinct ``words``-word shingles have a Jaccard
     similarity of at least ``percent``/100; ``component_id`` is the smallest id
     that links reach, and ``kept`` marks that document. Circulant MinHash bands
-    propose pairs, full sets decide.
+    propose pairs, sketches drop most chance ones, full sets decide.
 
     A text with fewer words is one shingle. A NULL, empty or blank text has
     none and is linked to nothing: it keeps its own id and is kept. Documents
@@ -83,10 +90,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, bands: i
     """
     described = saved(map_batches(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")),
-        "doc_id long, n_shingles long, digest_1 long, digest_2 long, bands array<long>",
-        _describe(words, bands, rows)))
+        "doc_id long, n_shingles long, digest_1 long, digest_2 long, bands array<int>, sketch binary",
+        describe(words, bands, rows)))
     classes = saved(described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest_1", "digest_2").agg(
-        F.min("doc_id").alias("item"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")))
+        F.min("doc_id").alias("item"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"),
+        F.first("sketch").alias("sketch")))
 
     def sets_of(members: DataFrame) -> DataFrame:
         def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -106,7 +114,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, bands: i
     linked = similar_components(classes, sets_of, percent)
     named = classes.join(linked.withColumnRenamed("node", "item"), "item", "left").select(
         "digest_1", "digest_2", F.coalesce("component", "item").alias("class_component"))
-    found = described.drop("bands").join(named, ["digest_1", "digest_2"], "left")
+    found = described.drop("bands", "sketch").join(named, ["digest_1", "digest_2"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("class_component")).otherwise(F.col("doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.col("component_id").eqNullSafe(F.col("doc_id")))

@@ -4,10 +4,9 @@ confirmed on the full sets.
 Three steps keep the work near the size of the input, however large a group of
 near copies grows:
 
-1. Items that share a band are chained to the smallest item of that band, and
-   the chains are closed into candidate groups. Only item ids move. Where
-   unlike items often share a band, short sketches are compared first, so that
-   such chances don't chain most items into one group.
+1. Items that share a band and have alike sketches are chained, and the chains
+   are closed into candidate groups. Without the sketches, items that share a
+   band by chance would chain most items into one group.
 2. The sets of items in candidate groups are compared exactly, in blocks of a
    bounded size: a group that fits one block is one task's work, a larger one
    is dealt over all pairs of its blocks. A block returns at most one row per
@@ -25,8 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberline.llm.components import connected_components
-from emberline.llm.storage import saved
+from emberline.operators.components import connected_components
 
 # Bounds of one block: items, and elements of all their sets.
 BLOCK_ITEMS = 512
@@ -195,31 +193,19 @@ def alike_links(items: DataFrame) -> DataFrame:
     return dealt.repartition("run").sortWithinPartitions("run").mapInArrow(work, "item long, lead long")
 
 
-def candidate_groups(items: DataFrame) -> DataFrame:
-    """``node, component`` of items (``item``, ``bands``) chained by equal band keys
-    and, where they have a ``sketch``, only if these are alike."""
-    if "sketch" in items.columns:
-        return connected_components(alike_links(items))
-    keyed = items.select("item", F.explode("bands").alias("band"))
-    shared = saved(keyed.groupBy("band").agg(F.min("item").alias("lead"), F.max("item").alias("last"))
-                   .where("lead < last").select("band", "lead"))
-    return connected_components(keyed.join(shared, "band").where("item != lead").select("item", "lead"))
-
-
 def similar_components(items: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int,
                        read_sets: Callable[[list[bytes]], list[np.ndarray]] | None = None) -> DataFrame:
     """``node, component`` for every item linked to another: the component is the
     smallest item that links of Jaccard similarity >= ``percent``/100 reach.
 
-    ``items`` has ``item`` (integer), ``size`` (elements) and ``bands`` (64-bit
-    keys); it is read several times, so pass a saved table. ``sets_of`` adds
-    ``elements`` (binary: distinct unsigned 64-bit hashes) to the rows it gets,
-    which have ``item``, ``component`` and ``tiles``. ``items`` may also have the
-    packed ``sketch`` that ``signatures`` gives; its ``bands`` are then 32-bit.
+    ``items`` has ``item`` (integer), ``size`` (elements), ``bands`` (32-bit keys)
+    and the packed ``sketch`` that ``signatures`` gives; it is read several times,
+    so pass a saved table. ``sets_of`` adds ``elements`` (binary: distinct unsigned 64-bit hashes) to the rows it gets,
+    which have ``item``, ``component`` and ``tiles``.
     With ``read_sets``, ``elements`` may be anything shorter from which it makes
     the arrays of distinct values.
     """
-    grouped = candidate_groups(items).withColumnRenamed("node", "item")
+    grouped = connected_components(alike_links(items)).withColumnRenamed("node", "item")
     members = deal_blocks(items.select("item", "size").join(grouped, "item"), "component", "item", "size")
     tiled = sets_of(members.select("item", "component", "tiles")).select(
         "item", "component", F.explode("tiles").alias("tile"), "elements")

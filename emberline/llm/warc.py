@@ -19,7 +19,8 @@ from emberline.sources import load_table
 
 # Shorter payloads are stored again rather than referred to.
 LEAST_REVISIT_BYTES = 1000
-RECORDS_PER_FILE = 5000
+# A file closes after the record that brings it to so many bytes.
+FILE_BYTES = 32 << 20
 
 _MEMBER = b"\x1f\x8b\x08"
 # A gzip member without content. It separates the records' members, and readers skip it.
@@ -32,14 +33,15 @@ RECORD_SCHEMA = ("path string, start long, end long, quarantined string, record_
 
 
 def write_warc(pages: DataFrame, path: str, date: str | None = None,
-               least_revisit_bytes: int = LEAST_REVISIT_BYTES) -> None:
+               least_revisit_bytes: int = LEAST_REVISIT_BYTES, file_bytes: int = FILE_BYTES) -> None:
     """Write one record per row of ``pages`` (``page_id, url, html``) as compressed
     WARC files in the new folder ``path``.
 
     Payloads are the pages in UTF-8 (NULL: empty). Of pages with equal payloads of
     at least ``least_revisit_bytes``, the one with the largest id is a response
     and the others are revisits that refer to it. ``date`` is the capture time,
-    by default now. Each record is a gzip member of its own. Spark's text writer
+    by default now. Each record is a gzip member of its own, and a file closes after
+    the record that brings it to ``file_bytes``. Spark's text writer
     stores the bytes, so the files can lie on any storage it reaches.
     """
     when = date or datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -49,8 +51,7 @@ def write_warc(pages: DataFrame, path: str, date: str | None = None,
     first = saved(rows.where(F.octet_length("html") >= least_revisit_bytes).groupBy("digest").agg(
         F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "first"))
 
-    def members(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        out = []
+    def members(batch: pa.RecordBatch) -> Iterator[bytes]:
         for row in batch.to_pylist():
             payload = row["html"].encode()
             revisit = row["first"] is not None and row["first"] != row["page_id"]
@@ -63,12 +64,23 @@ def write_warc(pages: DataFrame, path: str, date: str | None = None,
             if revisit:
                 head += [f"WARC-Refers-To: <urn:page:{row['first']}>", f"WARC-Profile: {_SAME_PAYLOAD}"]
             packer = zlib.compressobj(6, zlib.DEFLATED, 31)
-            out.append(packer.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush())
-        yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["member"])
-
-    map_batches(rows.join(first, "digest", "left"), "member binary", members).select(
-        F.col("member").cast("string").alias("value")).write.option("lineSep", _EMPTY_MEMBER).option(
-        "encoding", "ISO-8859-1").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+            yield packer.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
+
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for member in members(batch):
+                held.append(member)
+                size += len(member)
+                if size >= file_bytes:
+                    yield pa.RecordBatch.from_arrays([pa.array([b"".join(held)], pa.binary())], ["file"])
+                    held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array([b"".join(held)], pa.binary())], ["file"])
+
+    rows.join(first, "digest", "left").mapInArrow(files, "file binary").select(
+        F.col("file").cast("string").alias("value")).write.option("lineSep", _EMPTY_MEMBER).option(
+        "encoding", "ISO-8859-1").option("maxRecordsPerFile", 1).text(path)
 
 
 def parse_record(data: bytes, at: int) -> tuple[int, dict]:

@@ -5,8 +5,8 @@ import random
 
 import pytest
 
-from emberline.llm.minhash import drop_near_duplicates, near_duplicates
-from emberline.llm.similar import similar_within
+from emberline.llm.minhash import BANDS, ROWS, describe, drop_near_duplicates, near_duplicates
+from emberline.llm.similar import alike_links, map_batches, similar_within
 from emberline.llm.textarrays import find_words, hash_words, text_pieces
 from emberline.sources import load_table
 from tests.llm.brute import WORD, components, shingles
@@ -90,6 +90,17 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {tuple(r) for r in found.collect()} == expected(rows)
 
 
+def test_unlike_documents_with_a_common_footer_are_no_candidates(spark):
+    """A third of each text's shingles comes from the footer."""
+    rng = random.Random(4)
+    footer = " ".join(f"footer{i}" for i in range(24))
+    rows = [(i, " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(40)) + " " + footer) for i in range(1500)]
+    docs = spark.createDataFrame([*rows, (2000, rows[0][1] + " more")], "doc_id long, text string")
+    items = map_batches(docs, "doc_id long, n_shingles long, digest_1 long, digest_2 long, bands array<int>, sketch binary",
+                        describe(5, BANDS, ROWS)).withColumnRenamed("doc_id", "item")
+    assert {tuple(sorted(r)) for r in alike_links(items).collect()} == {(0, 2000)}
+
+
 @pytest.mark.parametrize("piece", [1, 50, 1 << 20])
 def test_words_of_pieces(piece):
     import pyarrow as pa

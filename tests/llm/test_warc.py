@@ -90,3 +90,12 @@ def test_no_pages(spark, scratch):
     path = scratch("warc")
     write_warc(spark.createDataFrame([], "page_id long, url string, html string"), path)
     assert read_warc(spark, path).count() == 0
+
+
+def test_files_close_by_their_bytes(spark, scratch):
+    path, rng = scratch("warc"), random.Random(2)
+    pages = [(i, "u", rng.randbytes(5000).hex()) for i in range(60)]
+    write_warc(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), path, file_bytes=50_000)
+    sizes = [os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.startswith("part-")]
+    assert len(sizes) >= 6 and max(sizes) < 60_000
+    assert read_warc(spark, path).where("quarantined IS NULL").count() == 60
