@@ -28,13 +28,25 @@ _RECORDS = f"{_COLUMNS}, agrees boolean, part bigint, version string"
 _COMMITS = "version string, part bigint"
 
 
-def _current_parts(spark: SparkSession, store: str) -> dict[int, str]:
+def current_parts(spark: SparkSession, store: str) -> dict[int, str]:
     """The version that counts of every part. There is one part per
     ``PART_TRANSACTIONS`` numbers, so this stays small."""
     commits = read_written(spark, os.path.join(store, "commits"), _COMMITS)
     return {r.part: r.version for r in commits.filter("part IS NOT NULL").groupBy("part").agg(F.max("version").alias("version")).collect()}
 
 
+def next_version(spark: SparkSession, store: str) -> str:
+    """A name for the next version, which sorts behind all that are committed."""
+    last = read_written(spark, os.path.join(store, "commits"), _COMMITS).agg(F.max("version")).first()[0]
+    return f"{int((last or '0').split('-')[0]) + 1:09d}-{uuid.uuid4().hex[:8]}"
+
+
+def commit_parts(spark: SparkSession, store: str, version: str, parts: list[int]) -> None:
+    """Make ``version`` count for ``parts``."""
+    (spark.createDataFrame([(version, p) for p in [*parts, None]], _COMMITS).coalesce(1)
+     .write.mode("append").parquet(os.path.join(store, "commits")))
+
+
 def _read_parts(spark: SparkSession, store: str, parts: dict[int, str]) -> DataFrame:
     return read_written(spark, os.path.join(store, "records"), _RECORDS, [f"part={p}/version={v}" for p, v in parts.items()])
 
@@ -55,9 +67,7 @@ def add_sales(lines: DataFrame, store: str, part_transactions: int = PART_TRANSA
     """
     spark = lines.sparkSession
     records, unreadable = sales_records(lines)
-    commits = read_written(spark, os.path.join(store, "commits"), _COMMITS)
-    number = int((commits.agg(F.max("version")).first()[0] or "0").split("-")[0]) + 1
-    version = f"{number:09d}-{uuid.uuid4().hex[:8]}"
+    version = next_version(spark, store)
     side = lambda df, name: df.write.mode("errorifexists").parquet(os.path.join(store, name, f"version={version}"))
     side(unreadable, "quarantine")
     side(records.filter("transactionId IS NULL"), "unassigned")
@@ -68,25 +78,24 @@ def add_sales(lines: DataFrame, store: str, part_transactions: int = PART_TRANSA
     lot = spark.read.schema(f"{_COLUMNS}, part bigint").parquet(arrived)
     touched = [r.part for r in lot.select("part").distinct().collect()]
 
-    current = _current_parts(spark, store)
+    current = current_parts(spark, store)
     before = _read_parts(spark, store, {p: current[p] for p in touched if p in current})
     merged = before.select(*FIELDS, "part").unionByName(lot).distinct()
     counts = merged.groupBy("transactionId").agg((F.count(F.lit(1)) == 1).alias("agrees"))
     (merged.join(counts, "transactionId").withColumn("version", F.lit(version)).select(*FIELDS, "agrees", "part", "version")
      .repartition("part").write.mode("append").partitionBy("part", "version").parquet(os.path.join(store, "records")))
-    (spark.createDataFrame([(version, p) for p in [*touched, None]], _COMMITS).coalesce(1)
-     .write.mode("append").parquet(os.path.join(store, "commits")))
+    commit_parts(spark, store, version, touched)
     return touched
 
 
 def read_ledger(spark: SparkSession, store: str) -> DataFrame:
     """Each transaction once whose records, over all lots, agree in every field."""
-    return _read_parts(spark, store, _current_parts(spark, store)).filter("agrees").select(*FIELDS)
+    return _read_parts(spark, store, current_parts(spark, store)).filter("agrees").select(*FIELDS)
 
 
 def read_review(spark: SparkSession, store: str) -> DataFrame:
     """The distinct records of contradicted transactions, and every record without one."""
-    contradicted = _read_parts(spark, store, _current_parts(spark, store)).filter("NOT agrees").select(*FIELDS)
+    contradicted = _read_parts(spark, store, current_parts(spark, store)).filter("NOT agrees").select(*FIELDS)
     return contradicted.unionByName(_read_committed(spark, store, "unassigned", _COLUMNS))
 
 

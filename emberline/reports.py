@@ -17,7 +17,7 @@ from emberline.functions.timeparse import parse_date, parse_datetime
 from emberline.operators import relational
 from emberline.operators.relational import count_rows
 from emberline.plans import (
-    auction_models, auctions, call_groups, call_models, calls, hotspots, incidents, influence, jobs, occupancy, passages, phrases,
+    auction_models, auctions, call_groups, call_models, calls, hotspots, incidents, influence, item_prices, jobs, occupancy, passages, phrases,
     sales, spelling, volume_breaks, words)
 from emberline.session import fresh_path
 from emberline.streaming import feed
@@ -86,6 +86,10 @@ def auction_price_forecast(spark: SparkSession, d: str) -> DataFrame:
     return auction_models.auction_price_forecast(_bids(spark, d))
 
 
+def auction_and_sale_prices(spark: SparkSession, d: str) -> DataFrame:
+    return item_prices.auction_and_sale_prices(_bids(spark, d), sales_ledger_job(spark, d))
+
+
 def items_bought_together(spark: SparkSession, d: str) -> DataFrame:
     return sales.items_bought_together(_records(spark, d))
 

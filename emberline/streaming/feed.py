@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emberline.functions.text import tokens
 from emberline.operators.ranking import top_k_per_group
-from emberline.operators.relational import bounded_broadcast
+from emberline.operators.relational import bounded_broadcast, stored
 from emberline.operators.running import running_before
 from emberline.sources.tables import read_written
 
@@ -46,6 +46,7 @@ SILENCE = "30 seconds"
 _COUNTS = "batch_start timestamp, word string, count bigint, hour bigint, batch_id bigint"
 _TOP_WORDS = "batch_start timestamp, rank int, word string, count bigint, hour bigint, batch_id bigint"
 _TOTALS = "word string, count bigint, batch_id bigint"
+_NEW_WORDS = "word string, first_seen timestamp, count bigint, batch_id bigint"
 _STRETCHES = "first timestamp, last timestamp, lines bigint, batch_id bigint"
 
 
@@ -318,6 +319,30 @@ def read_cumulative_word_count(spark: SparkSession, output: str) -> DataFrame:
             .agg(F.max_by("count", "batch_id").cast("bigint").alias("count")))
 
 
+def start_new_words(stream: DataFrame, known: DataFrame, output: str, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Collect the words of the stream that the lines of ``known`` (column ``line``)
+    don't contain, read by ``read_new_words``.
+
+    The known words are stored once, at the start. A micro-batch reduces its lines to
+    one row per word before it looks them up, and writes a partial first time and
+    count for each new one, so late and repeated lines need no state."""
+    vocabulary = stored(known.select(F.explode(tokens("line")).alias("word")).distinct())
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        heard = batch.select("arrived_at", F.explode(tokens("value")).alias("word")).where("word <> ''").groupBy("word").agg(
+            F.min("arrived_at").alias("first_seen"), F.count(F.lit(1)).alias("count"))
+        _replace_partition(heard.join(vocabulary, "word", "left_anti"), output, batch_id)
+
+    return _start(stream, handle, checkpoint, trigger or {"processingTime": BATCH})
+
+
+def read_new_words(spark: SparkSession, output: str) -> DataFrame:
+    """``word, first_seen, count`` of every new word received so far."""
+    return read_written(spark, output, _NEW_WORDS).groupBy("word").agg(
+        F.min("first_seen").alias("first_seen"), F.sum("count").cast("bigint").alias("count"))
+
+
 def merge_stretches(stretches: DataFrame, silence: str = SILENCE) -> DataFrame:
     """Bursts (``burst_start, burst_end, lines``) from stretches of lines (``first,
     last, lines``) that may overlap: two belong together if less than ``silence``
@@ -383,6 +408,13 @@ WITH arrays AS (
   FROM feed_lines
 ), toks AS (SELECT batch_start, unnest(t) AS word FROM arrays)
 """
+# Also over ``corpus_lines``, whose lines may end in a carriage return.
+NEW_WORDS_SQL = """
+WITH known AS (SELECT DISTINCT unnest(string_split(regexp_replace(value, '\\r$', ''), ' ')) AS word FROM corpus_lines),
+heard AS (SELECT arrived_at AT TIME ZONE 'UTC' AS arrived_at, unnest(string_split(value, ' ')) AS word FROM feed_lines)
+SELECT word, min(arrived_at) AS first_seen, count(*) AS count FROM heard
+WHERE word <> '' AND word NOT IN (SELECT word FROM known WHERE word IS NOT NULL) GROUP BY 1
+"""
 RISING_WORDS_SQL = _DUCKDB_FEED_TOKENS + """
 , counts AS (SELECT time_bucket(INTERVAL '10 minutes', batch_start) AS window_start, word, count(*) AS count
              FROM toks GROUP BY 1, 2),

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from emberline import reports
-from emberline.plans import auctions, calls, sales, words
+from emberline.plans import auctions, calls, item_prices, sales, words
 from emberline.streaming import feed
 
 TABLES = ["fire_calls", "auction_bids", "purchase_json", "corpus_lines", "feed_lines", "city_names"]
@@ -69,6 +69,7 @@ CASES = {
     "file_key_words": (reports.file_key_words, words.FILE_KEY_WORDS_SQL),
     "items_bought_together": (reports.items_bought_together, sales.ITEMS_BOUGHT_TOGETHER_SQL),
     "sales_ledger_job": (reports.sales_ledger_job, sales.SALES_LEDGER_SQL),
+    "auction_and_sale_prices": (reports.auction_and_sale_prices, item_prices.AUCTION_AND_SALE_PRICES_SQL),
     "project": (reports.project, reports.PROJECT_SQL),
     "filter_sql": (reports.filter_sql, reports.FILTER_SQL_SQL),
     "filter_columns": (reports.filter_columns, reports.FILTER_COLUMNS_SQL),
@@ -135,6 +136,17 @@ def test_matches_duckdb(spark, tables, name):
     assert canon(got) == canon(want)
 
 
+def test_new_words_match_duckdb(spark, tables, scratch):
+    folder, con = tables
+    source, out = scratch("feed"), scratch("new-words")
+    spark.read.parquet(f"{folder}/feed_lines.parquet").repartition(4).write.parquet(source)
+    known = words.corpus_lines(spark.read.parquet(f"{folder}/corpus_lines.parquet"))
+    feed.start_new_words(feed.line_stream(spark, source, max_files_per_trigger=2), known, out, scratch("checkpoint"),
+                         {"availableNow": True}).awaitTermination()
+    got = feed.read_new_words(spark, out).toPandas()
+    assert len(got) and canon(got) == canon(con.execute(feed.NEW_WORDS_SQL).df())
+
+
 @pytest.mark.parametrize("name", sorted(STREAM_SQL_CHECKS))
 def test_window_counts_match_duckdb(spark, tables, name):
     folder, con = tables
