@@ -13,6 +13,7 @@ from emberline.llm.similar import map_batches, pack_sketches, signatures, simila
 from emberline.llm.storage import saved
 from emberline.llm.textarrays import find_words, hash_words, lower_ascii, mix64, shingle_sets, text_pieces
 from emberline.sources import load_table
+from emberline.sources.tables import WorkingTables
 
 # 24 bands of 4 coordinates: a pair at similarity 0.75 shares a band with
 # probability 0.9999, one at 0.2 with 0.04.
@@ -111,7 +112,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, bands: i
         return map_batches(texts.join(members, "item"),
                            "item long, component long, tiles array<int>, elements binary", work)
 
-    linked = similar_components(classes, sets_of, percent)
+    with WorkingTables(docs.sparkSession) as tables:
+        linked = similar_components(classes, sets_of, percent, tables)
     named = classes.join(linked.withColumnRenamed("node", "item"), "item", "left").select(
         "digest_1", "digest_2", F.coalesce("component", "item").alias("class_component"))
     found = described.drop("bands", "sketch").join(named, ["digest_1", "digest_2"], "left")
