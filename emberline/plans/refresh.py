@@ -49,13 +49,17 @@ def update_table(export: DataFrame, store: str, key: str, parts: int = PARTS) ->
     change = (F.when(F.col("old_part").isNull(), "added").when(F.col("new_part").isNull(), "removed")
               .when(differing != "", "changed"))
     path = os.path.join(store, "changes", f"version={version}")
-    (old.join(new, F.col("old_key").eqNullSafe(F.col("new_key")), "full")
-     .select(F.coalesce("new_key", "old_key").alias(key), change.alias("change"),
-             F.when(change == "changed", differing).alias("changed_columns"), F.coalesce("new_part", "old_part").alias("part"))
-     .where("change IS NOT NULL").write.parquet(path))
+    if current_parts(spark, store):
+        found = old.join(new, F.col("old_key").eqNullSafe(F.col("new_key")), "full").select(
+            F.coalesce("new_key", "old_key").alias(key), change.alias("change"),
+            F.when(change == "changed", differing).alias("changed_columns"), F.coalesce("new_part", "old_part").alias("part"))
+    else:  # nothing to compare with
+        found = arrived.select(F.col(f"`{key}`"), F.lit("added").alias("change"), F.lit(None).cast("string").alias("changed_columns"), "part")
+    found.where("change IS NOT NULL").write.parquet(path)
     changes = spark.read.parquet(path)
     touched = [r.part for r in changes.select("part").distinct().collect()]
-    (arrived.where(F.col("part").isin(touched)).withColumn("version", F.lit(version)).repartition("part")
+    # Each task writes a file per part: moving all records to join these files would cost more than the comparison.
+    (arrived.where(F.col("part").isin(touched)).withColumn("version", F.lit(version))
      .write.mode("append").partitionBy("part", "version").parquet(os.path.join(store, "records")))
     commit_parts(spark, store, version, touched)
     return changes.drop("part")

@@ -40,3 +40,11 @@ def test_only_parts_with_a_difference_are_written(spark, scratch):
     assert sorted(versions) == [1] * 7 + [2]
     assert update_table(export(5).limit(0), store, "id", 8).count() == 300
     assert read_table(spark, store, export(5).schema).count() == 0
+
+
+def test_records_are_written_by_the_tasks_that_read_them(spark, scratch):
+    """No task gathers a part, so storing an export moves no records."""
+    store = scratch("store")
+    update_table(spark.range(0, 3000, 1, 3).selectExpr("cast(id AS string) id", "'x' AS note"), store, "id", 2)
+    files = [f for _, _, names in os.walk(os.path.join(store, "records")) for f in names if f.endswith(".parquet")]
+    assert len(files) == 3 * 2
