@@ -1,5 +1,6 @@
 """Phrases, passages and spellings against plain searches. All texts are made up."""
 
+import os
 import random
 
 import duckdb
@@ -8,6 +9,7 @@ import pytest
 from emberline import reports
 from emberline.plans import phrases, spelling
 from emberline.plans.passages import repeated_passages
+from emberline.session import shared_dir
 
 
 def corpus(spark, files):
@@ -40,6 +42,16 @@ def test_repeated_passages(spark):
     assert repeated_passages(alone).collect() == []
 
 
+def test_passages_leave_little_on_disk(spark):
+    words = [(path, i, f"word{i}") for path in "ab" for i in range(1, 4001)]
+    folder = shared_dir(spark).removeprefix("file:")
+    size = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files)
+    before = size()
+    found = repeated_passages(spark.createDataFrame(words, "path string, word_no long, word string"))
+    assert size() - before < 4 * sum(len(w) + 1 for _, _, w in words)
+    assert [(r.path, r.word_no, r.words, r.files) for r in found.orderBy("path").collect()] == [("a", 1, 4000, 2), ("b", 1, 4000, 2)]
+
+
 def test_phrases_run_over_lines_but_not_files(spark, scratch, monkeypatch):
     monkeypatch.setattr(phrases, "BLOCK_LINES", 2)
     files = {"a": ["x  y", "", " x", "x x ", "y\tz x"], "b": ["y x"], "c": ["   "]}
