@@ -15,6 +15,7 @@ from emberline.llm.similar import map_batches
 from emberline.llm.tokens import batches_of_text, vocabulary_file, word_encoder
 from emberline.session import fresh_path
 from emberline.llm.storage import checkpoint_folder
+from emberline.operators.relational import bounded_broadcast
 from emberline.sources import load_table
 
 # Tokens that share a grammar, and how often a pair must occur in a pass to get a rule.
@@ -27,6 +28,17 @@ ARCHIVE_SCHEMA = ("part int, shard int, doc_ids array<long>, doc_tokens array<lo
                   "rule_lengths binary, symbols binary")
 
 
+def _in_order(pairs: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """``pairs`` (numbers of so many bits) sorted, and the place that each had."""
+    room = len(pairs).bit_length()
+    if bits + room > 64:
+        order = np.argsort(pairs)
+        return pairs[order], order
+    # One sort of plain numbers, with the place in the low bits, is several times faster.
+    ranked = np.sort(pairs << np.uint64(room) | np.arange(len(pairs), dtype=np.uint64))
+    return ranked >> np.uint64(room), (ranked & np.uint64((1 << room) - 1)).astype(np.int64)
+
+
 def compress(ids: np.ndarray, least: int = LEAST_PAIRS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(rules, lengths, symbols)`` for a sequence of ids (Re-Pair).
 
@@ -34,40 +46,52 @@ def compress(ids: np.ndarray, least: int = LEAST_PAIRS) -> tuple[np.ndarray, np.
     ``least`` times and replaces its occurrences; where two such pairs overlap,
     the more frequent one goes first. Passes end when no pair is that frequent. ``rules[i]`` is the pair that symbol
     ``FIRST_RULE + i`` stands for and ``lengths[i]`` the number of ids it unfolds to.
+
+    A pair that was rare stays rare unless it has a new symbol, so each pass looks
+    only at the places where the last one found a frequent pair or made a new one.
     """
     symbols = ids.astype(np.uint32)
-    rules, lengths, known = [np.empty((0, 2), np.uint32)], [np.empty(0, np.uint32)], 0
-    while len(symbols) > 1:
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        ranked = np.sort(pairs)
+    rules, lengths = [np.empty((0, 2), np.uint32)], np.empty(0, np.uint32)
+    places = np.arange(len(symbols) - 1)
+    while len(places):
+        width = int(symbols.max()).bit_length()
+        ranked, order = _in_order(symbols[places].astype(np.uint64) << np.uint64(width) | symbols[places + 1], 2 * width)
         starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-        often = np.diff(np.append(starts, len(ranked)))
-        chosen, often = ranked[starts][often >= least], often[often >= least]
-        if not len(chosen):
+        count = np.diff(np.append(starts, len(ranked)))
+        often = np.flatnonzero(count >= least)
+        if not len(often):
             break
-        # Rank by frequency; a pair's rank is unique, so neighbours never tie
+        # Score by frequency; a pair's score is unique, so neighbours never tie
         # unless they are the same pair of equal symbols.
-        rank = np.empty(len(chosen), np.int64)
-        rank[np.argsort(often, kind="stable")] = np.arange(1, len(chosen) + 1)
-        at = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        score = np.where(chosen[at] == pairs, rank[at], 0)
-        padded = np.concatenate([[0], score, [0]])
-        take = (score > 0) & (score >= padded[2:])
-        run_start = np.maximum.accumulate(np.where(score != padded[:-2], np.arange(len(score)), 0))
-        take &= (score > padded[:-2]) | ((np.arange(len(score)) - run_start) % 2 == 0) & (score == padded[:-2])
-        places = np.flatnonzero(take)
-        places = places[np.concatenate([[True], np.diff(places) > 1])] if len(places) else places
-        used, number = np.unique(at[places], return_inverse=True)
-        new = np.stack([chosen[used] >> np.uint64(32), chosen[used] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
-        earlier = np.concatenate(lengths)
+        by_score = often[np.argsort(count[often], kind="stable")]
+        score_of = np.zeros(len(starts), np.int32)
+        score_of[by_score] = np.arange(1, len(often) + 1)
+        score = np.empty(len(places), np.int32)
+        score[order] = np.repeat(score_of, count)
+        places, score = places[score > 0], score[score > 0]
+        near = np.diff(places) == 1
+        before, after = np.append(0, score[:-1] * near), np.append(score[1:] * near, 0)
+        at = np.arange(len(score))
+        in_run = at - np.maximum.accumulate(np.where(score != before, at, 0))
+        take = (score >= after) & ((score > before) | (score == before) & (in_run % 2 == 0))
+        taken, score = places[take], score[take]
+        apart = np.append(True, np.diff(taken) > 1)
+        taken, pair = taken[apart], by_score[score[apart] - 1]
+        used = np.zeros(len(starts), bool)
+        used[pair] = True
+        new = ranked[starts[used]]
+        new = np.stack([new >> np.uint64(width), new & np.uint64((1 << width) - 1)], axis=1).astype(np.uint32)
         size = np.ones(new.shape, np.uint32)
-        size[new >= FIRST_RULE] = earlier[new[new >= FIRST_RULE] - FIRST_RULE]
+        size[new >= FIRST_RULE] = lengths[new[new >= FIRST_RULE] - FIRST_RULE]
+        symbols[taken] = FIRST_RULE + len(lengths) + np.cumsum(used)[pair] - 1
         rules.append(new)
-        lengths.append(size.sum(axis=1, dtype=np.uint32))
-        symbols[places] = (FIRST_RULE + known + number).astype(np.uint32)
-        symbols = np.delete(symbols, places + 1)
-        known += len(new)
-    return np.concatenate(rules), np.concatenate(lengths), symbols
+        lengths = np.append(lengths, size.sum(axis=1, dtype=np.uint32))
+        stays, again = np.ones(len(symbols), bool), np.zeros(len(symbols), bool)
+        stays[taken + 1] = False
+        again[places] = again[taken] = again[np.maximum(taken - 1, 0)] = True
+        symbols, again = symbols[stays], again[stays]
+        places = np.flatnonzero(again[:-1])
+    return np.concatenate(rules), lengths, symbols
 
 
 def unfold(rules: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -159,7 +183,8 @@ def read_token_archive(spark: SparkSession, path: str) -> DataFrame:
                  pa.array([data[a * 4:b * 4] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.binary())],
                 ["doc_id", "start", "ids"])
 
-    return map_batches(shards.join(starts, ["part", "shard"]), "doc_id long, start long, ids binary", decode)
+    # The starts are small; joined this way, the archive itself isn't shuffled.
+    return map_batches(shards.join(bounded_broadcast(starts), ["part", "shard"]), "doc_id long, start long, ids binary", decode)
 
 
 def archived_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -119,12 +120,32 @@ def test_archive_round_trip(spark, scratch):
     assert not ids
 
 
+def test_reading_does_not_shuffle_the_archive(spark, scratch):
+    path = scratch("archive")
+    write_token_archive(documents(spark)[1], path, shard_tokens=2000)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large archive
+    try:
+        plan = read_token_archive(spark, path)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_no_documents(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pack_documents(docs).count() == 0
     write_token_archive(docs, scratch("empty"))
 
 
+def test_grammar_leaves_no_frequent_pair():
+    rng = np.random.default_rng(4)
+    for _ in range(200):
+        ids = rng.integers(0, int(rng.integers(1, 9)), int(rng.integers(2, 400))).astype("<u4")
+        symbols = compress(ids, 4)[2]
+        assert max(Counter(zip(symbols[:-1].tolist(), symbols[1:].tolist())).values(), default=0) < 4
+
+
 def test_grammar_covers_long_repeats():
     """A made-up passage of 3000 ids, 16 times: it ends up as few symbols."""
     rng = np.random.default_rng(8)
